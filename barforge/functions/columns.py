@@ -130,14 +130,17 @@ def pct_change(new: Column, base: Column) -> Column:
 
 
 def first_by_time(value: str, ts: str = "ts", skip_nulls: bool = True) -> Column:
-    """Value of the earliest row; with ``skip_nulls`` the earliest row whose value is not NULL."""
-    v = F.col(value)
-    pair = F.struct(F.col(ts).alias("t"), v.alias("v"))
-    return F.min(F.when(v.isNotNull(), pair) if skip_nulls else pair)["v"]
+    """Value of the earliest row; with ``skip_nulls`` the earliest row whose value is not NULL.
+
+    ``min_by`` keeps a fixed-width (value, time) buffer, so the aggregation
+    stays a hash aggregate with a partial step before the shuffle; a NULL
+    ordering key is ignored, which is how NULL values are skipped.
+    """
+    v, t = F.col(value), F.col(ts)
+    return F.min_by(v, F.when(v.isNotNull(), t) if skip_nulls else t)
 
 
 def last_by_time(value: str, ts: str = "ts", skip_nulls: bool = True) -> Column:
     """Value of the latest row; with ``skip_nulls`` the latest row whose value is not NULL."""
-    v = F.col(value)
-    pair = F.struct(F.col(ts).alias("t"), v.alias("v"))
-    return F.max(F.when(v.isNotNull(), pair) if skip_nulls else pair)["v"]
+    v, t = F.col(value), F.col(ts)
+    return F.max_by(v, F.when(v.isNotNull(), t) if skip_nulls else t)

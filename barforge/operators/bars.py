@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from barforge.functions.columns import (
     AFTERHOURS_END,
@@ -25,18 +26,18 @@ BAR_COLUMNS = ("ticker", "ts", "open", "high", "low", "close", "volume", "year")
 def dedup_first_in_file_order(bars: DataFrame, keep_seq: bool = False) -> DataFrame:
     """One bar per (ticker, ts): the row with the smallest (seq_file, seq_row).
 
-    Written as a hash aggregation over ``min(struct(seq_file, seq_row, ...))``
-    rather than a window: the partial aggregate runs before the shuffle, so
-    repeated rows are combined map-side, and the key (ticker, minute) is too
-    fine to be skewed even when one ticker holds a large share of the rows.
-    Rows equal in (seq_file, seq_row) are copies, and ties are broken by the
-    remaining fields, so the choice is deterministic.
+    ``row_number() = 1`` over (ticker, ts) ordered by file order plans as a
+    window group limit: a partial limit runs before the shuffle, so repeated
+    rows are dropped map-side, and only one sort follows the exchange.  The
+    key (ticker, minute) is too fine to be skewed even when one ticker holds a
+    large share of the rows.  Rows equal in (seq_file, seq_row) are copies;
+    the measures break any remaining tie, so the choice is deterministic.
     """
-    fields = ["seq_file", "seq_row", *OHLCV_COLUMNS, "year"]
-    first = F.min(F.struct(*[F.col(c) for c in fields])).alias("first")
-    out = bars.groupBy("ticker", "ts").agg(first)
-    keep = fields if keep_seq else [c for c in fields if not c.startswith("seq_")]
-    return out.select("ticker", "ts", *[F.col(f"first.{c}").alias(c) for c in keep])
+    order = [F.col("seq_file"), F.col("seq_row"), *[F.col(c).asc_nulls_last() for c in OHLCV_COLUMNS]]
+    first = Window.partitionBy("ticker", "ts").orderBy(*order)
+    out = bars.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+    keep = ["ticker", "ts", *OHLCV_COLUMNS, "year"] + (["seq_file", "seq_row"] if keep_seq else [])
+    return out.select(*keep)
 
 
 def dedup_counts(bars: DataFrame) -> DataFrame:
