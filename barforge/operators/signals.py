@@ -447,3 +447,32 @@ def split_continuity(daily: DataFrame, factors: DataFrame, sessions: int = 5, ma
     return agg.where((F.col("_nb") > 0) & (F.col("_na") > 0)).select(
         "ticker", "date", "close_before", "close_after", "volume_before", "volume_after", jump.alias("price_jump")
     )
+
+
+def mornings_known_then(raw_bars: DataFrame, adjusted_bars: DataFrame, cutoff: str = "10:00") -> DataFrame:
+    """Per ticker-day morning features as a scan on that day would see them.
+
+    On day d no split after d is known, so d's own bars carry factor 1: price
+    levels, volumes and the surge come from the bars only rounded.  The
+    relative volume is a ratio of the day's volume to earlier days' volumes,
+    in which any split factor common to both cancels, so it can be taken from
+    volumes adjusted with every split.  Together these give, for every date
+    at once, what a scan run at that date's cutoff computes.
+    """
+    surge = morning_surge(raw_bars, cutoff)
+    retr = retracement(raw_bars, cutoff)
+    adj = morning_surge(adjusted_bars, cutoff).select("ticker", "date", F.col("morning_volume").alias("adj_volume"))
+    return surge.join(retr, ["ticker", "date"], "left").join(adj, ["ticker", "date"], "left")
+
+
+def selection_from_mornings(mornings: DataFrame, fundamentals: DataFrame, quotes: DataFrame, catalysts: DataFrame,
+                            k: int = 10) -> DataFrame:
+    """Daily selection from a table of per ticker-day morning features (see :func:`mornings_known_then`)."""
+    surge = mornings.select("ticker", "date", "day_open", "price_cutoff", "p_surge", "morning_volume", "morning_high")
+    rel = relative_volume(mornings.select("ticker", "date", F.col("adj_volume").alias("morning_volume"))).select(
+        "ticker", "date", "v_rel"
+    )
+    retr = mornings.select("ticker", "date", "retrace_pct", "below_open")
+    screens = momentum_screens(screen_features(surge, rel, retr, fundamentals))
+    risk = risk_filters(surge, rel, quotes, catalysts)
+    return daily_selection(risk, screens, k)
