@@ -33,3 +33,71 @@ def scan_minute_bars(raw: DataFrame, keep_null_ts: bool = False) -> DataFrame:
 def filter_years(bars: DataFrame, years=(2024,)) -> DataFrame:
     """Keep bars whose source path year is in ``years``; bars without a path year are dropped."""
     return bars.where(F.col("year").isin([int(y) for y in years]))
+
+
+# Column types of a raw minute file as the writers produce them.
+RAW_TYPES = {
+    "src_file": "string",
+    "src_row": "int",
+    "landed_at": "timestamp",
+    "ticker": "string",
+    "ts": "timestamp",
+    "open": "double",
+    "high": "double",
+    "low": "double",
+    "close": "double",
+    "volume": "double",
+    "year": "int",
+}
+
+
+def union_by_name(frames, types: dict[str, str] | None = None) -> DataFrame:
+    """Stack groups of raw files into one table, aligning columns by name.
+
+    Each frame is one group of files that share a footer schema (read with
+    ``spark.read.parquet`` per group, so no group needs a schema merge that
+    fails on long-versus-double drift).  Known columns are cast to their
+    canonical type with ``try_cast`` (an unreadable value becomes NULL rather
+    than failing the job); a column a group lacks is NULL of that type.
+    Columns outside ``types`` are kept after the known ones, typed as in the
+    first group that has them and cast to string where groups disagree.
+    The result is a plain ``UNION ALL``: no row is dropped or merged.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("union_by_name needs at least one frame")
+    types = dict(RAW_TYPES if types is None else types)
+    extra: dict[str, str] = {}
+    for df in frames:
+        for f in df.schema.fields:
+            if f.name in types:
+                continue
+            t = f.dataType.simpleString()
+            if f.name not in extra:
+                extra[f.name] = t
+            elif extra[f.name] != t:
+                extra[f.name] = "string"
+    out_types = {**types, **extra}
+
+    def aligned(df: DataFrame) -> DataFrame:
+        have = set(df.columns)
+        return df.select(
+            *[
+                (F.col(c).try_cast(t) if c in have else F.lit(None).cast(t)).alias(c)
+                for c, t in out_types.items()
+            ]
+        )
+
+    out = aligned(frames[0])
+    for df in frames[1:]:
+        out = out.unionByName(aligned(df))
+    return out
+
+
+def read_file_groups(spark, groups) -> DataFrame:
+    """Read each list of Parquet paths with its own schema and stack them by name.
+
+    ``groups`` holds path lists whose files share a schema (for example one
+    list per footer schema found by the conformance check).
+    """
+    return union_by_name([spark.read.parquet(*paths) for paths in groups if paths])
