@@ -476,3 +476,120 @@ def selection_from_mornings(mornings: DataFrame, fundamentals: DataFrame, quotes
     screens = momentum_screens(screen_features(surge, rel, retr, fundamentals))
     risk = risk_filters(surge, rel, quotes, catalysts)
     return daily_selection(risk, screens, k)
+
+
+def _grid_index(value: Column, thresholds) -> Column:
+    """How many of the ascending ``thresholds`` lie strictly below ``value`` (0 when NULL)."""
+    return sum((ok(value > F.lit(float(t))).cast("int") for t in thresholds), F.lit(0))
+
+
+def threshold_search(
+    surge: DataFrame,
+    rel: DataFrame,
+    daily: DataFrame,
+    surges=tuple(float(s) for s in range(1, 16)),
+    multiples=tuple(1.0 + 0.5 * k for k in range(19)),
+    holdout_fraction: float = 0.25,
+    min_signals: int = 5,
+) -> DataFrame:
+    """Score every (surge, relative-volume) threshold pair on history and pick the best one.
+
+    A ticker-day signals at (s, m) when ``p_surge > s`` and ``v_rel > m``; its
+    outcome is the return from the cutoff price to the day's close.  The
+    latest ``holdout_fraction`` of dates is held out: pairs are ranked on the
+    earlier dates (mean return, then hit rate, among pairs with at least
+    ``min_signals`` signals) and the held-out columns show how the choice
+    does on later dates it was not chosen on.
+
+    The search never joins rows with grid points.  Each ticker-day falls into
+    one cell (date, i, j), where i and j count the thresholds it clears; the
+    cell table is bounded by dates x grid size whatever the row count.  The
+    counts at (s_i, m_j) are then suffix sums over cells with larger indexes,
+    taken with two running windows over the dense grid.
+    """
+    spark = surge.sparkSession
+    surges, multiples = sorted(float(s) for s in surges), sorted(float(m) for m in multiples)
+    rows = surge.join(rel.select("ticker", "date", "v_rel"), ["ticker", "date"], "left").join(
+        daily.select("ticker", "date", F.col("close").alias("exit")), ["ticker", "date"], "left"
+    )
+    scored = rows.select(
+        "date",
+        _grid_index(F.col("p_surge"), surges).alias("i"),
+        _grid_index(F.col("v_rel"), multiples).alias("j"),
+        forward_return(F.col("price_cutoff"), F.col("exit")).alias("ret"),
+    )
+    cells = (
+        scored.where((F.col("i") > 0) & (F.col("j") > 0))
+        .groupBy("date", "i", "j")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("ret") > 0).alias("hits"),
+            F.count("ret").alias("priced"),
+            F.coalesce(F.sum("ret"), F.lit(0.0)).alias("ret_sum"),
+        )
+    )
+    # one row per distinct date (bounded by the calendar): the latest share of dates is held out
+    dates = rows.select("date").where(F.col("date").isNotNull()).distinct()
+    ordered = dates.withColumn("_pr", F.percent_rank().over(Window.orderBy("date")))
+    cut = 1.0 - float(holdout_fraction)
+    periods = ordered.select("date", F.when(F.col("_pr") >= F.lit(cut), "test").otherwise("train").alias("period"))
+    per_cell = (
+        cells.join(F.broadcast(periods), "date")
+        .groupBy("period", "i", "j")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "hits", "priced", "ret_sum")])
+    )
+    dense = spark.createDataFrame(
+        [(p, i, j) for p in ("train", "test") for i in range(1, len(surges) + 1) for j in range(1, len(multiples) + 1)],
+        "period string, i int, j int",
+    )
+    # per_cell has at most one row per dense grid point, so its broadcast size is bounded by the grid
+    filled = dense.join(F.broadcast(per_cell), ["period", "i", "j"], "left").na.fill(0, ["n", "hits", "priced", "ret_sum"])
+    by_j = Window.partitionBy("period", "i").orderBy(F.col("j").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    by_i = Window.partitionBy("period", "j").orderBy(F.col("i").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    measures = ("n", "hits", "priced", "ret_sum")
+    suffix = filled.select("period", "i", "j", *[F.sum(c).over(by_j).alias(c) for c in measures])
+    suffix = suffix.select("period", "i", "j", *[F.sum(c).over(by_i).alias(c) for c in measures])
+
+    def side(p: str, c: str) -> Column:
+        return F.sum(F.when(F.col("period") == p, F.col(c)))
+
+    wide = suffix.groupBy("i", "j").agg(
+        *[side(p, c).alias(f"{p}_{c}") for p in ("train", "test") for c in measures]
+    )
+    surge_of = F.element_at(F.array(*[F.lit(s) for s in surges]), F.col("i"))
+    multiple_of = F.element_at(F.array(*[F.lit(m) for m in multiples]), F.col("j"))
+    out = wide.select(
+        surge_of.alias("surge"),
+        multiple_of.alias("multiple"),
+        *[
+            expr
+            for p in ("train", "test")
+            for expr in (
+                F.col(f"{p}_n").cast("bigint").alias(f"{p}_signals"),
+                F.try_divide(F.col(f"{p}_hits").cast("double"), F.col(f"{p}_n").cast("double")).alias(f"{p}_hit_rate"),
+                F.try_divide(F.col(f"{p}_ret_sum"), F.col(f"{p}_priced").cast("double")).alias(f"{p}_mean_return"),
+            )
+        ],
+    )
+    eligible = (F.col("train_signals") >= min_signals) & F.col("train_mean_return").isNotNull()
+    # means are compared at 1e-9 so that equal signal sets summed in another order tie exactly
+    order = Window.orderBy(
+        (~eligible).cast("int"),
+        F.round("train_mean_return", 9).desc_nulls_last(),
+        F.round("train_hit_rate", 9).desc_nulls_last(),
+        "surge",
+        "multiple",
+    )
+    ranked = out.withColumn("_r", F.row_number().over(order))
+    return ranked.select(
+        "surge",
+        "multiple",
+        "train_signals",
+        "train_hit_rate",
+        "train_mean_return",
+        "test_signals",
+        "test_hit_rate",
+        "test_mean_return",
+        F.when(eligible, F.col("_r")).cast("int").alias("rank"),
+        (eligible & (F.col("_r") == 1)).alias("best"),
+    )

@@ -124,6 +124,13 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return sig.threshold_sweep(inp.surge(), inp.rel(), inp.daily)
 
 
+def threshold_search(spark: SparkSession, root: str, holdout_fraction: float = 0.25, min_signals: int = 5) -> DataFrame:
+    """Every surge and relative-volume threshold pair scored on earlier dates and checked on held-out later ones."""
+    inp = Inputs(spark, root)
+    return sig.threshold_search(inp.surge(), inp.rel(), inp.daily, holdout_fraction=holdout_fraction,
+                                min_signals=min_signals)
+
+
 def entry_exit_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Mean return of the basic screen for each entry and exit time."""
     inp = Inputs(spark, root)
@@ -367,6 +374,41 @@ FROM grid g LEFT JOIN sig ON sig.surge = g.surge AND sig.multiple = g.multiple
 GROUP BY g.surge, g.multiple
 """
 
+THRESHOLD_SEARCH_SQL = SIGNALS_CTE + """
+, grid AS (SELECT CAST(s AS DOUBLE) AS surge, 1.0 + 0.5 * k AS multiple FROM range(1, 16) a(s), range(0, 19) b(k)),
+obs AS (
+  SELECT s.date, s.p_surge, r.v_rel, CASE WHEN s.price_cutoff > 0 THEN (d.close / s.price_cutoff - 1) * 100 END AS ret
+  FROM surge s LEFT JOIN rel r USING (ticker, date) LEFT JOIN daily_adj d USING (ticker, date)
+),
+dts AS (SELECT date, percent_rank() OVER (ORDER BY date) AS pr FROM (SELECT DISTINCT date FROM obs WHERE date IS NOT NULL)),
+lab AS (SELECT o.*, CASE WHEN t.pr >= 0.75 THEN 'test' ELSE 'train' END AS period FROM obs o JOIN dts t USING (date)),
+passed AS (SELECT g.surge, g.multiple, l.period, l.ret FROM grid g JOIN lab l ON l.p_surge > g.surge AND l.v_rel > g.multiple),
+m AS (
+  SELECT g.surge, g.multiple,
+         count(p.period) FILTER (WHERE p.period = 'train') AS train_signals,
+         count(*) FILTER (WHERE p.period = 'train' AND p.ret > 0) AS train_hits,
+         avg(p.ret) FILTER (WHERE p.period = 'train') AS train_mean_return,
+         count(p.period) FILTER (WHERE p.period = 'test') AS test_signals,
+         count(*) FILTER (WHERE p.period = 'test' AND p.ret > 0) AS test_hits,
+         avg(p.ret) FILTER (WHERE p.period = 'test') AS test_mean_return
+  FROM grid g LEFT JOIN passed p ON p.surge = g.surge AND p.multiple = g.multiple
+  GROUP BY g.surge, g.multiple
+),
+r AS (
+  SELECT *, train_hits * 1.0 / NULLIF(train_signals, 0) AS train_hit_rate, test_hits * 1.0 / NULLIF(test_signals, 0) AS test_hit_rate,
+         train_signals >= 5 AND train_mean_return IS NOT NULL AS eligible
+  FROM m
+),
+o AS (
+  SELECT *, row_number() OVER (ORDER BY CASE WHEN eligible THEN 0 ELSE 1 END, round(train_mean_return, 9) DESC NULLS LAST,
+                                        round(train_hit_rate, 9) DESC NULLS LAST, surge, multiple) AS rn
+  FROM r
+)
+SELECT surge, multiple, train_signals, train_hit_rate, train_mean_return, test_signals, test_hit_rate, test_mean_return,
+       CASE WHEN eligible THEN CAST(rn AS INTEGER) END AS rank, eligible AND rn = 1 AS best
+FROM o
+"""
+
 ENTRY_EXIT_SWEEP_SQL = SIGNALS_CTE + """
 , basic AS (SELECT ticker, date FROM screens WHERE rule = 'basic'),
 entries AS (SELECT * FROM (VALUES ('09:45'), ('10:00'), ('10:15'), ('10:30')) e(entry)),

@@ -79,6 +79,7 @@ CASES = [
     (scan.daily_selection, scan.DAILY_SELECTION_SQL),
     (scan.threshold_sweep, scan.THRESHOLD_SWEEP_SQL),
     (scan.entry_exit_sweep, scan.ENTRY_EXIT_SWEEP_SQL),
+    (scan.threshold_search, scan.THRESHOLD_SEARCH_SQL),
     (scan.split_volume_check, scan.SPLIT_VOLUME_CHECK_SQL),
 ]
 
