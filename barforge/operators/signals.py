@@ -483,6 +483,19 @@ def _grid_index(value: Column, thresholds) -> Column:
     return sum((ok(value > F.lit(float(t))).cast("int") for t in thresholds), F.lit(0))
 
 
+def holdout_periods(rows: DataFrame, holdout_fraction: float = 0.25) -> DataFrame:
+    """(date, period): the latest ``holdout_fraction`` of the distinct dates of ``rows`` is 'test', the rest 'train'.
+
+    A date is held out when its percent rank among the distinct dates is at
+    least 1 - ``holdout_fraction``.  The window runs over one row per distinct
+    date, a table bounded by the calendar, not by the number of rows.
+    """
+    dates = rows.select("date").where(F.col("date").isNotNull()).distinct()
+    ordered = dates.withColumn("_pr", F.percent_rank().over(Window.orderBy("date")))
+    cut = 1.0 - float(holdout_fraction)
+    return ordered.select("date", F.when(F.col("_pr") >= F.lit(cut), "test").otherwise("train").alias("period"))
+
+
 def threshold_search(
     surge: DataFrame,
     rel: DataFrame,
@@ -528,11 +541,7 @@ def threshold_search(
             F.coalesce(F.sum("ret"), F.lit(0.0)).alias("ret_sum"),
         )
     )
-    # one row per distinct date (bounded by the calendar): the latest share of dates is held out
-    dates = rows.select("date").where(F.col("date").isNotNull()).distinct()
-    ordered = dates.withColumn("_pr", F.percent_rank().over(Window.orderBy("date")))
-    cut = 1.0 - float(holdout_fraction)
-    periods = ordered.select("date", F.when(F.col("_pr") >= F.lit(cut), "test").otherwise("train").alias("period"))
+    periods = holdout_periods(rows, holdout_fraction)
     per_cell = (
         cells.join(F.broadcast(periods), "date")
         .groupBy("period", "i", "j")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.columns import REGULAR_START, hhmm_seconds
 from barforge.operators import bars as bar_ops
+from barforge.operators import continuation as cont
 from barforge.operators import signals as sig
 from barforge.operators import splits as split_ops
 from barforge.plans.adjust import CLEAN_BARS_CTE, adjust_minute_bars, clean_bars, clean_split_table
@@ -131,6 +132,19 @@ def threshold_search(spark: SparkSession, root: str, holdout_fraction: float = 0
                                 min_signals=min_signals)
 
 
+def continuation_examples(spark: SparkSession, root: str, min_surge: float = 2.0) -> DataFrame:
+    """Screened ticker-days with their cutoff features and whether the surge held into the session close."""
+    inp = Inputs(spark, root)
+    session = bar_ops.regular_session_ohlcv(inp.adjusted.drop("date", "sod", "minute_of_day"))
+    return cont.continuation_examples(inp.features(), sig.gap_up(inp.daily), session, inp.quotes, inp.catalysts,
+                                      min_surge)
+
+
+def continuation_model(spark: SparkSession, root: str, min_surge: float = 2.0, holdout_fraction: float = 0.25) -> DataFrame:
+    """Probability that each screened morning surge continues into the close, fitted on earlier dates."""
+    return cont.fit_and_score(continuation_examples(spark, root, min_surge), holdout_fraction)
+
+
 def entry_exit_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Mean return of the basic screen for each entry and exit time."""
     inp = Inputs(spark, root)

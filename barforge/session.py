@@ -44,3 +44,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value
+
+
+def materialize(df):
+    """Cut the lineage of a table that several jobs read.
+
+    Writes a reliable checkpoint into the session's shared checkpoint folder
+    when one is named; otherwise persists to memory and disk, which Spark
+    rebuilds from lineage if an executor is lost.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
