@@ -132,6 +132,53 @@ def retracement(bars: DataFrame, cutoff: str = "10:00") -> DataFrame:
     return agg.select("ticker", "date", retrace.alias("retrace_pct"), F.coalesce("below_open", F.lit(False)).alias("below_open"))
 
 
+def morning_features(bars: DataFrame, cutoff: str = "10:00") -> DataFrame:
+    """Surge and retracement columns of every ticker-day from one pass over its morning bars.
+
+    Equal to :func:`morning_surge` joined with :func:`retracement`, but the
+    morning bars are shuffled once on (ticker, date): the two whole-day
+    windows (high, open, then the time of the peak) and the final
+    aggregation share that partitioning, so no second exchange is planned.
+    """
+    w = morning_window(bars, cutoff)
+    day = Window.partitionBy("ticker", "date")
+    o = F.col("open")
+    stage1 = w.select(
+        "ticker",
+        "date",
+        "ts",
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume",
+        F.max("high").over(day).alias("_high"),
+        F.min(F.when(o.isNotNull(), F.struct(F.col("ts").alias("t"), o.alias("v")))).over(day)["v"].alias("_open"),
+    )
+    stage2 = stage1.withColumn("_peak", F.min(F.when(F.col("high") == F.col("_high"), F.col("ts"))).over(day))
+    below = ok((F.col("ts") > F.col("_peak")) & (F.col("low") < F.col("_open")))
+    agg = stage2.groupBy("ticker", "date").agg(
+        first_by_time("open").alias("day_open"),
+        last_by_time("close").alias("price_cutoff"),
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("morning_volume"),
+        F.max("high").alias("morning_high"),
+        F.max(below).alias("below_open"),
+    )
+    gain = F.col("morning_high") - F.col("day_open")
+    retrace = F.when(gain > 0, (F.col("morning_high") - F.col("price_cutoff")) / gain * F.lit(100.0))
+    return agg.select(
+        "ticker",
+        "date",
+        "day_open",
+        "price_cutoff",
+        pct_change(F.col("price_cutoff"), F.col("day_open")).alias("p_surge"),
+        "morning_volume",
+        "morning_high",
+        retrace.alias("retrace_pct"),
+        F.coalesce("below_open", F.lit(False)).alias("below_open"),
+    )
+
+
 def technical_context(daily: DataFrame, short: int = 50, long: int = 200, lookback: int = 252) -> DataFrame:
     """Moving averages of close, a breakout flag and a new-high flag per daily bar."""
     order = Window.partitionBy("ticker").orderBy("date")

@@ -39,15 +39,24 @@ class Inputs:
         self.fundamentals = read_table(spark, root, "fundamentals")
         self.quotes = read_table(spark, root, "quotes")
         self.catalysts = read_table(spark, root, "catalysts")
+        self._mornings: dict[str, DataFrame] = {}
+
+    def mornings(self, cutoff: str = "10:00") -> DataFrame:
+        """Per ticker-day morning table, built once per cutoff so every feature shares one plan."""
+        if cutoff not in self._mornings:
+            self._mornings[cutoff] = sig.morning_features(self.adjusted, cutoff)
+        return self._mornings[cutoff]
 
     def surge(self, cutoff: str = "10:00") -> DataFrame:
-        return sig.morning_surge(self.adjusted, cutoff)
+        return self.mornings(cutoff).select(
+            "ticker", "date", "day_open", "price_cutoff", "p_surge", "morning_volume", "morning_high"
+        )
 
     def rel(self, cutoff: str = "10:00") -> DataFrame:
         return sig.relative_volume(self.surge(cutoff))
 
     def retr(self, cutoff: str = "10:00") -> DataFrame:
-        return sig.retracement(self.adjusted, cutoff)
+        return self.mornings(cutoff).select("ticker", "date", "retrace_pct", "below_open")
 
     def features(self, cutoff: str = "10:00") -> DataFrame:
         return sig.screen_features(self.surge(cutoff), self.rel(cutoff), self.retr(cutoff), self.fundamentals)
@@ -64,12 +73,13 @@ class Inputs:
 
 def morning_surge(spark: SparkSession, root: str, cutoff: str = "10:00") -> DataFrame:
     """Per ticker and session: gain from the open to the cutoff and the morning volume."""
-    return Inputs(spark, root).surge(cutoff)
+    # alone, the surge needs no per-bar window: a hash aggregate with a map-side partial step suffices
+    return sig.morning_surge(Inputs(spark, root).adjusted, cutoff)
 
 
 def relative_volume(spark: SparkSession, root: str) -> DataFrame:
     """Morning volume against the ticker's previous ten mornings."""
-    return Inputs(spark, root).rel()
+    return sig.relative_volume(sig.morning_surge(Inputs(spark, root).adjusted))
 
 
 def gap_up(spark: SparkSession, root: str) -> DataFrame:
