@@ -182,18 +182,18 @@ def adjustment_state(
         & (F.col("b_date") <= hi)
         & (F.col("b_date") != F.col("date"))
     )
-    left = ratios
-    right = day_close
-    if has_at_most(ratios, max_broadcast_rows):
-        joined = F.broadcast(left).join(right, cond, "left")
-    else:
-        joined = left.join(right, cond, "left")
+    # splits are broadcast (size checked) into an inner band join, so the
+    # ticker-day closes are not shuffled; splits without nearby bars come back
+    # through the equi left join on (ticker, date) below
+    side = F.broadcast(ratios) if has_at_most(ratios, max_broadcast_rows) else ratios
+    near = day_close.join(side, cond, "inner")
     before = F.col("b_date") < F.col("date")
     after = F.col("b_date") > F.col("date")
-    agg = joined.groupBy("ticker", "date", "ratio").agg(
+    sides = near.groupBy("ticker", "date").agg(
         (F.sum(F.when(before, F.col("sum_close"))) / F.sum(F.when(before, F.col("n_close")))).alias("before"),
         (F.sum(F.when(after, F.col("sum_close"))) / F.sum(F.when(after, F.col("n_close")))).alias("after"),
     )
+    agg = ratios.join(sides, ["ticker", "date"], "left")
     observed = F.when(F.col("after") > 0, F.col("before") / F.col("after"))
     agg = agg.withColumn("observed", observed)
     o, r = F.col("observed"), F.col("ratio")
