@@ -144,3 +144,34 @@ def last_by_time(value: str, ts: str = "ts", skip_nulls: bool = True) -> Column:
     """Value of the latest row; with ``skip_nulls`` the latest row whose value is not NULL."""
     v, t = F.col(value), F.col(ts)
     return F.max_by(v, F.when(v.isNotNull(), t) if skip_nulls else t)
+
+
+def lenient_timestamp(c: str | Column, dtype: str, unit: str = "ns") -> Column:
+    """A bar time stored as any type, as a UTC instant; values that do not parse become NULL.
+
+    ``dtype`` is the stored Spark type (``df.dtypes``).  Strings are parsed
+    with ``try_to_timestamp`` (a value without a zone means UTC, since the
+    session clock is UTC).  Integers count ``unit`` (ns, us, ms or s) since the
+    epoch; nanoseconds are truncated to whole microseconds with integer
+    arithmetic, so no precision is lost through a double.  A naive
+    ``timestamp_ntz`` means UTC.
+    """
+    col = col_of(c)
+    if dtype == "timestamp":
+        return col
+    if dtype in ("timestamp_ntz", "date"):
+        return col.cast("timestamp")
+    if dtype == "string":
+        return F.try_to_timestamp(F.trim(col))
+    if dtype in ("bigint", "int", "smallint", "tinyint") or dtype.startswith("decimal") or dtype in ("double", "float"):
+        n = F.when(~F.isnan(col.cast("double")), col).try_cast("bigint") if dtype in ("double", "float") else col.try_cast("bigint")
+        if unit == "ns":
+            return F.timestamp_micros(((n - F.pmod(n, F.lit(1000))) / F.lit(1000)).cast("bigint"))
+        if unit == "us":
+            return F.timestamp_micros(n)
+        if unit == "ms":
+            return F.timestamp_millis(n)
+        if unit == "s":
+            return F.timestamp_seconds(n)
+        raise ValueError(f"unknown time unit {unit!r}")
+    return F.lit(None).cast("timestamp")

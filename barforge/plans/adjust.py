@@ -20,7 +20,7 @@ from barforge.operators import splits as split_ops
 from barforge.session import EXCHANGE_TZ, ensure_utc
 from barforge.sinks import parquet as sink
 from barforge.sources import minute as minute_src
-from barforge.sources.tables import path_exists, read_table
+from barforge.sources.tables import path_exists, read_table, table_exists
 
 ADJUSTED_COLUMNS = ("ticker", "ts", "open", "high", "low", "close", "volume", "year")
 DAILY_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "year")
@@ -47,8 +47,15 @@ def clean_bars(spark: SparkSession, root: str, keep_seq: bool = False) -> DataFr
     return bar_ops.dedup_first_in_file_order(scanned_bars(spark, root), keep_seq=keep_seq)
 
 
-def clean_split_table(spark: SparkSession, root: str) -> DataFrame:
-    return split_ops.clean_splits(read_table(spark, root, "split_events"))
+def clean_split_table(spark: SparkSession, root: str, from_feed_if_missing: bool = False) -> DataFrame:
+    """Clean split events of the split table.
+
+    A missing split table is an error, unless ``from_feed_if_missing``: then
+    the events come from the saved feed pages instead.
+    """
+    if table_exists(spark, root, "split_events") or not from_feed_if_missing:
+        return split_ops.clean_splits(read_table(spark, root, "split_events"))
+    return split_ops.clean_split_rows(split_ops.flatten_split_pages(read_table(spark, root, "split_pages")))
 
 
 def adjust_minute_bars(bars: DataFrame, clean: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions.columns import OHLCV_COLUMNS, nan_to_null, path_ticker, path_year
+from barforge.functions.columns import OHLCV_COLUMNS, lenient_timestamp, nan_to_null, path_ticker, path_year
 
 CANONICAL_COLUMNS = ("ticker", "ts", "open", "high", "low", "close", "volume", "year")
 
@@ -51,7 +51,7 @@ RAW_TYPES = {
 }
 
 
-def union_by_name(frames, types: dict[str, str] | None = None) -> DataFrame:
+def union_by_name(frames, types: dict[str, str] | None = None, time_unit: str = "ns") -> DataFrame:
     """Stack groups of raw files into one table, aligning columns by name.
 
     Each frame is one group of files that share a footer schema (read with
@@ -59,8 +59,10 @@ def union_by_name(frames, types: dict[str, str] | None = None) -> DataFrame:
     fails on long-versus-double drift).  Known columns are cast to their
     canonical type with ``try_cast`` (an unreadable value becomes NULL rather
     than failing the job); a column a group lacks is NULL of that type.
-    Columns outside ``types`` are kept after the known ones, typed as in the
-    first group that has them and cast to string where groups disagree.
+    Timestamp columns stored as text or as integers (``time_unit`` since the
+    epoch) are parsed as UTC instants.  Columns outside ``types`` are kept
+    after the known ones, typed as in the first group that has them and cast
+    to string where groups disagree.
     The result is a plain ``UNION ALL``: no row is dropped or merged.
     """
     frames = list(frames)
@@ -79,11 +81,16 @@ def union_by_name(frames, types: dict[str, str] | None = None) -> DataFrame:
                 extra[f.name] = "string"
     out_types = {**types, **extra}
 
+    def convert(c: str, stored: str, t: str):
+        if t == "timestamp":
+            return lenient_timestamp(c, stored, time_unit)
+        return F.col(c).try_cast(t)
+
     def aligned(df: DataFrame) -> DataFrame:
-        have = set(df.columns)
+        have = dict(df.dtypes)
         return df.select(
             *[
-                (F.col(c).try_cast(t) if c in have else F.lit(None).cast(t)).alias(c)
+                (convert(c, have[c], t) if c in have else F.lit(None).cast(t)).alias(c)
                 for c, t in out_types.items()
             ]
         )

@@ -31,3 +31,30 @@ def test_aligns_by_name_and_widens_types(spark):
 def test_single_group_is_unchanged(spark):
     a = spark.createDataFrame([("AAA", None, 1.0, 2.0)], "ticker string, ts timestamp, close double, volume double")
     assert union_by_name([a], TYPES).collect() == a.collect()
+
+
+def test_times_of_any_stored_type_become_utc_instants(spark):
+    want = dt.datetime(2024, 3, 1, 14, 31)
+    ns = int((want - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000_000 + 999
+    a = spark.createDataFrame([("AAA", want)], "ticker string, ts timestamp")
+    b = spark.createDataFrame([("BBB", ns)], "ticker string, ts bigint")
+    c = spark.createDataFrame([("CCC", " 2024-03-01 14:31:00 "), ("DDD", "not a time")], "ticker string, ts string")
+    d = spark.createDataFrame([("EEE", want)], "ticker string, ts timestamp_ntz")
+    out = union_by_name([a, b, c, d], {"ticker": "string", "ts": "timestamp"})
+    got = {r.ticker: r.ts for r in out.collect()}
+    assert got == {"AAA": want, "BBB": want, "CCC": want, "DDD": None, "EEE": want}
+
+
+def test_splits_fall_back_to_the_feed_only_when_asked(spark, odd, scratch):
+    import os
+
+    import pytest
+
+    from barforge.plans import adjust
+
+    folder = os.path.join(scratch, "feed-only")
+    spark.read.parquet(os.path.join(odd, "split_pages.parquet")).write.parquet(os.path.join(folder, "split_pages.parquet"))
+    with pytest.raises(Exception):
+        adjust.clean_split_table(spark, folder).collect()
+    got = adjust.clean_split_table(spark, folder, from_feed_if_missing=True)
+    assert sorted(got.collect()) == sorted(adjust.ingest_split_feed(spark, odd).collect())
