@@ -40,6 +40,27 @@ def dedup_first_in_file_order(bars: DataFrame, keep_seq: bool = False) -> DataFr
     return out.select(*keep)
 
 
+def dedup_by_exchange_day(bars: DataFrame, tz: str = EXCHANGE_TZ, keep_seq: bool = False) -> DataFrame:
+    """:func:`dedup_first_in_file_order`, shuffled once on (ticker, exchange date), keeping ``date``.
+
+    The bars are hash-partitioned by (ticker, date) and deduplicated within
+    (ticker, date, ts), which is the same grouping as (ticker, ts) because the
+    date is a function of ts.  The output stays partitioned by (ticker, date),
+    so the daily rollups and per-day windows that follow reuse this one
+    exchange instead of shuffling every bar a second time (after a
+    (ticker, ts) shuffle a ticker-day is spread over many partitions and a
+    map-side partial rollup barely shrinks it).  A ticker-day holds at most
+    1,440 minutes times the copies delivered of each, so the key stays fine
+    enough even for a ticker with a large share of all rows.
+    """
+    dated = bars.withColumn("date", exchange_date("ts", tz)).repartition("ticker", "date")
+    order = [F.col("seq_file"), F.col("seq_row"), *[F.col(c).asc_nulls_last() for c in OHLCV_COLUMNS]]
+    first = Window.partitionBy("ticker", "date", "ts").orderBy(*order)
+    out = dated.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+    keep = ["ticker", "ts", *OHLCV_COLUMNS, "year", "date"] + (["seq_file", "seq_row"] if keep_seq else [])
+    return out.select(*keep)
+
+
 def dedup_counts(bars: DataFrame) -> DataFrame:
     """Per ticker: bars kept by :func:`dedup_first_in_file_order` and rows removed."""
     per_minute = bars.groupBy("ticker", "ts").agg(F.count(F.lit(1)).alias("n"))
@@ -51,13 +72,13 @@ def dedup_counts(bars: DataFrame) -> DataFrame:
 
 def with_exchange_clock(bars: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     """Add the exchange ``date``, ``minute_of_day`` and ``sod`` (seconds of day)."""
-    return bars.withColumns(
-        {
-            "date": exchange_date("ts", tz),
-            "minute_of_day": minute_of_day("ts", tz),
-            "sod": seconds_of_day("ts", tz),
-        }
-    )
+    # an existing date column is kept, so a partitioning on it survives
+    clock = {
+        "date": exchange_date("ts", tz),
+        "minute_of_day": minute_of_day("ts", tz),
+        "sod": seconds_of_day("ts", tz),
+    }
+    return bars.withColumns({k: v for k, v in clock.items() if k not in bars.columns})
 
 
 def exchange_date_columns(bars: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
@@ -112,7 +133,8 @@ def regular_session_ohlcv(bars: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     open and close are those of the first and last bar even when NULL; volume
     is NULL when every bar's volume is NULL.
     """
-    dated = regular_hours(bars, tz=tz).withColumn("date", exchange_date("ts", tz))
+    regular = regular_hours(bars, tz=tz)
+    dated = regular if "date" in regular.columns else regular.withColumn("date", exchange_date("ts", tz))
     return dated.groupBy("ticker", "date").agg(
         first_by_time("open", skip_nulls=False).alias("open"),
         F.max("high").alias("high"),

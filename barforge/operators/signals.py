@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barforge.functions.columns import (
+    REGULAR_END,
     REGULAR_START,
     any_true,
     first_by_time,
@@ -179,6 +180,25 @@ def morning_features(bars: DataFrame, cutoff: str = "10:00") -> DataFrame:
     )
 
 
+def day_outcomes(bars: DataFrame, days: DataFrame, cutoff: str = "10:00", session_end: int = REGULAR_END) -> DataFrame:
+    """Per (ticker, date) of ``days``: what happened after the cutoff, up to the session end (inclusive).
+
+    ``session_close`` is the close of the latest bar in [cutoff, end] with a
+    close; ``low_after`` and ``high_after`` are the extremes over those bars.
+    The bars are semi-joined to the candidate days on (ticker, date), the key
+    clean bars are already partitioned by, so only the candidate side moves
+    (or adaptive execution broadcasts it when it measures small).
+    """
+    clocked = bars if "sod" in bars.columns else with_exchange_clock(bars)
+    after = clocked.where((F.col("sod") >= hhmm_seconds(cutoff)) & (F.col("sod") <= session_end))
+    picked = after.join(days.select("ticker", "date"), ["ticker", "date"], "left_semi")
+    return picked.groupBy("ticker", "date").agg(
+        last_by_time("close").alias("session_close"),
+        F.min("low").alias("low_after"),
+        F.max("high").alias("high_after"),
+    )
+
+
 def technical_context(daily: DataFrame, short: int = 50, long: int = 200, lookback: int = 252) -> DataFrame:
     """Moving averages of close, a breakout flag and a new-high flag per daily bar."""
     order = Window.partitionBy("ticker").orderBy("date")

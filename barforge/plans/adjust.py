@@ -43,8 +43,12 @@ def scanned_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, root: str, keep_seq: bool = False) -> DataFrame:
-    """Deduplicated canonical bars: first row per (ticker, ts) in file order."""
-    return bar_ops.dedup_first_in_file_order(scanned_bars(spark, root), keep_seq=keep_seq)
+    """Deduplicated canonical bars with their exchange date: first row per (ticker, ts) in file order.
+
+    The bars come out partitioned by (ticker, date); see
+    :func:`barforge.operators.bars.dedup_by_exchange_day`.
+    """
+    return bar_ops.dedup_by_exchange_day(scanned_bars(spark, root), keep_seq=keep_seq)
 
 
 def clean_split_table(spark: SparkSession, root: str, from_feed_if_missing: bool = False) -> DataFrame:
@@ -58,13 +62,19 @@ def clean_split_table(spark: SparkSession, root: str, from_feed_if_missing: bool
     return split_ops.clean_split_rows(split_ops.flatten_split_pages(read_table(spark, root, "split_pages")))
 
 
-def adjust_minute_bars(bars: DataFrame, clean: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
-    """Deduplicated bars + clean splits -> split-adjusted bars (ticker, ts, OHLCV, year)."""
-    dated = bars.withColumn("date", exchange_date("ts", tz))
+def adjust_minute_bars(bars: DataFrame, clean: DataFrame, tz: str = EXCHANGE_TZ, keep_date: bool = False) -> DataFrame:
+    """Deduplicated bars + clean splits -> split-adjusted bars (ticker, ts, OHLCV, year[, date]).
+
+    An exchange ``date`` already on the bars is used as it is (and kept with
+    ``keep_date``), so a partitioning of the bars by (ticker, date) carries
+    through to the rollups.
+    """
+    dated = bars if "date" in bars.columns else bars.withColumn("date", exchange_date("ts", tz))
     with_factor = split_ops.attach_split_factor(dated, split_ops.split_factors(clean))
     adjusted = split_ops.adjust_prices(with_factor)
     return adjusted.select(
-        "ticker", "ts", "open", "high", "low", "close", "volume", F.year("date").alias("year")
+        "ticker", "ts", "open", "high", "low", "close", "volume", F.year("date").alias("year"),
+        *(["date"] if keep_date else []),
     )
 
 
@@ -121,7 +131,7 @@ def merge_split_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_split_factor(spark: SparkSession, root: str) -> DataFrame:
     """Each clean bar with the factor of its ticker's first split after the bar's New York date."""
-    dated = clean_bars(spark, root).withColumn("date", exchange_date("ts"))
+    dated = clean_bars(spark, root)
     factors = split_ops.split_factors(clean_split_table(spark, root))
     return split_ops.attach_split_factor(dated, factors).select("ticker", "ts", "date", "post_factor")
 
@@ -133,7 +143,8 @@ def adjusted_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def adjusted_daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Split-adjusted minute bars rolled up to one bar per ticker and New York date."""
-    return bar_ops.daily_ohlcv(adjusted_minute_bars(spark, root)).select(*DAILY_COLUMNS)
+    adjusted = adjust_minute_bars(clean_bars(spark, root), clean_split_table(spark, root), keep_date=True)
+    return bar_ops.daily_ohlcv(adjusted).select(*DAILY_COLUMNS)
 
 
 def daily_ohlcv_unadjusted(spark: SparkSession, root: str) -> DataFrame:
@@ -146,10 +157,16 @@ def regular_session_ohlcv(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.regular_session_ohlcv(clean_bars(spark, root))
 
 
+def adjusted_session_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Split-adjusted regular-hours (09:30-16:00) daily bars with minute counts, on the same terms as
+    :func:`regular_session_ohlcv`; the session close that intraday signals are measured against."""
+    adjusted = adjust_minute_bars(clean_bars(spark, root), clean_split_table(spark, root), keep_date=True)
+    return bar_ops.regular_session_ohlcv(adjusted)
+
+
 def adjustment_state_check(spark: SparkSession, root: str) -> DataFrame:
     """Per split, whether the stored bars around it already look split-adjusted."""
-    dated = clean_bars(spark, root).withColumn("date", exchange_date("ts"))
-    return split_ops.adjustment_state(dated, clean_split_table(spark, root))
+    return split_ops.adjustment_state(clean_bars(spark, root), clean_split_table(spark, root))
 
 
 # ---------------------------------------------------------------------------
@@ -196,9 +213,8 @@ def run_adjusted_minute_bars(
     version = version or _dt.date.today().isoformat()
     scanned = minute_src.scan_minute_bars(raw_bars)
     clean = split_ops.clean_splits(raw_splits)
-    bars = bar_ops.dedup_first_in_file_order(scanned.where(F.col("year").isNotNull()))
-    dated = bars.withColumn("date", exchange_date("ts"))
-    verdict = split_ops.adjustment_verdict(split_ops.adjustment_state(dated, clean)).first()
+    bars = bar_ops.dedup_by_exchange_day(scanned.where(F.col("year").isNotNull()))
+    verdict = split_ops.adjustment_verdict(split_ops.adjustment_state(bars, clean)).first()
     if verdict["abort"] and not override_guard:
         raise AlreadyAdjustedError(
             f"{verdict['adjusted']} splits look adjusted against {verdict['unadjusted']} unadjusted"
@@ -323,6 +339,14 @@ FROM bars WHERE t BETWEEN TIME '09:30:00' AND TIME '16:00:00'
 GROUP BY ticker, d
 """
 
+ADJUSTED_SESSION_SQL = CLEAN_BARS_CTE + """
+SELECT ticker, d AS date,
+       arg_min_null(open, ts) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, ts) AS close, sum(volume) AS volume, count(*) AS minute_count
+FROM adjusted WHERE t BETWEEN TIME '09:30:00' AND TIME '16:00:00'
+GROUP BY ticker, d
+"""
+
 SCANNED_BARS_SQL = CLEAN_BARS_CTE + """
 SELECT ticker, ts, open, high, low, close, volume, year, seq_file, seq_row FROM scan
 """

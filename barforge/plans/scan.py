@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.columns import REGULAR_START, hhmm_seconds
+from barforge.functions.columns import REGULAR_START, hhmm_seconds, pct_change
 from barforge.operators import bars as bar_ops
 from barforge.operators import continuation as cont
 from barforge.operators import signals as sig
@@ -34,8 +34,8 @@ class Inputs:
         self.spark, self.root = spark, root
         self.bars = bars if bars is not None else clean_bars(spark, root)
         self.splits = splits if splits is not None else clean_split_table(spark, root)
-        self.adjusted = bar_ops.with_exchange_clock(adjust_minute_bars(self.bars, self.splits))
-        self.daily = bar_ops.daily_ohlcv(self.adjusted.drop("date", "sod", "minute_of_day"))
+        self.adjusted = bar_ops.with_exchange_clock(adjust_minute_bars(self.bars, self.splits, keep_date=True))
+        self.daily = bar_ops.daily_ohlcv(self.adjusted.drop("sod", "minute_of_day"))
         self.fundamentals = read_table(spark, root, "fundamentals")
         self.quotes = read_table(spark, root, "quotes")
         self.catalysts = read_table(spark, root, "catalysts")
@@ -142,10 +142,42 @@ def threshold_search(spark: SparkSession, root: str, holdout_fraction: float = 0
                                 min_signals=min_signals)
 
 
+def scan_outcomes(spark: SparkSession, root: str, cutoff: str = "10:00", k: int = 10) -> DataFrame:
+    """Every risk-filtered morning candidate with its selection rank and what the rest of its session did.
+
+    Returns the move from the cutoff price to the session close, and the
+    worst drawdown and best run-up after the cutoff, all in percent of the
+    cutoff price.  ``rank`` is NULL for candidates the daily selection did
+    not pick.
+    """
+    inp = Inputs(spark, root)
+    risk = inp.risk(cutoff).select("ticker", "date", "p_surge")
+    picks = inp.selection(cutoff, k).select("ticker", "date", "rank")
+    price = inp.surge(cutoff).select("ticker", "date", "price_cutoff")
+    after = sig.day_outcomes(inp.adjusted, risk, cutoff)
+    j = (
+        risk.join(picks, ["ticker", "date"], "left")
+        .join(price, ["ticker", "date"], "left")
+        .join(after, ["ticker", "date"], "left")
+    )
+    p = F.col("price_cutoff")
+    return j.select(
+        "ticker",
+        "date",
+        "rank",
+        "p_surge",
+        "price_cutoff",
+        "session_close",
+        pct_change(F.col("session_close"), p).alias("ret_close"),
+        pct_change(F.col("low_after"), p).alias("max_drawdown"),
+        pct_change(F.col("high_after"), p).alias("max_runup"),
+    )
+
+
 def continuation_examples(spark: SparkSession, root: str, min_surge: float = 2.0) -> DataFrame:
     """Screened ticker-days with their cutoff features and whether the surge held into the session close."""
     inp = Inputs(spark, root)
-    session = bar_ops.regular_session_ohlcv(inp.adjusted.drop("date", "sod", "minute_of_day"))
+    session = bar_ops.regular_session_ohlcv(inp.adjusted.drop("sod", "minute_of_day"))
     return cont.continuation_examples(inp.features(), sig.gap_up(inp.daily), session, inp.quotes, inp.catalysts,
                                       min_surge)
 
@@ -383,6 +415,29 @@ SELECT ticker, date, CAST(row_number() OVER (PARTITION BY date ORDER BY p_surge
 FROM cand QUALIFY rank <= 10
 """
 
+SCAN_OUTCOMES_SQL = SIGNALS_CTE + """
+, rules AS (SELECT ticker, date, list_sort(list_distinct(list(rule))) AS rules FROM screens GROUP BY ticker, date),
+cand AS (SELECT k.ticker, k.date, k.p_surge FROM risk_kept k JOIN rules r USING (ticker, date)),
+sel AS (
+  SELECT ticker, date, CAST(row_number() OVER (PARTITION BY date ORDER BY p_surge DESC NULLS LAST, ticker) AS INTEGER) AS rank
+  FROM cand QUALIFY rank <= 10
+),
+aft AS (
+  SELECT ticker, d AS date, arg_max(close, ts) FILTER (WHERE close IS NOT NULL) AS session_close,
+         min(low) AS low_after, max(high) AS high_after
+  FROM adjusted WHERE t >= TIME '10:00:00' AND t <= TIME '16:00:00'
+  GROUP BY ticker, d
+)
+SELECT k.ticker, k.date, s.rank, k.p_surge, su.price_cutoff, a.session_close,
+       CASE WHEN su.price_cutoff > 0 THEN (a.session_close / su.price_cutoff - 1) * 100 END AS ret_close,
+       CASE WHEN su.price_cutoff > 0 THEN (a.low_after / su.price_cutoff - 1) * 100 END AS max_drawdown,
+       CASE WHEN su.price_cutoff > 0 THEN (a.high_after / su.price_cutoff - 1) * 100 END AS max_runup
+FROM risk_kept k
+LEFT JOIN sel s ON s.ticker = k.ticker AND s.date = k.date
+LEFT JOIN surge su ON su.ticker = k.ticker AND su.date = k.date
+LEFT JOIN aft a ON a.ticker = k.ticker AND a.date = k.date
+"""
+
 THRESHOLD_SWEEP_SQL = SIGNALS_CTE + """
 , grid AS (SELECT s AS surge, m AS multiple FROM (VALUES (3.0), (5.0), (7.0), (10.0)) a(s), (VALUES (1.5), (2.0), (3.0), (5.0)) b(m)),
 sig AS (

@@ -76,8 +76,8 @@ def history_of(spark: SparkSession, history_path: str, keys: list[tuple[str, int
 
 def rebuild_daily(history_rows: DataFrame, clean_splits: DataFrame) -> DataFrame:
     """Adjusted daily bars of the given history rows (all rows of each affected ticker-year)."""
-    bars = bar_ops.dedup_first_in_file_order(history_rows.drop("d_year", "batch"))
-    return bar_ops.daily_ohlcv(adjust_minute_bars(bars, clean_splits)).select(*DAILY_COLUMNS)
+    bars = bar_ops.dedup_by_exchange_day(history_rows.drop("d_year", "batch"))
+    return bar_ops.daily_ohlcv(adjust_minute_bars(bars, clean_splits, keep_date=True)).select(*DAILY_COLUMNS)
 
 
 def refresh_batch(

@@ -28,6 +28,7 @@ CASES = [
     (adjust.adjusted_daily_bars, adjust.DAILY_FROM_ADJUSTED_SQL),
     (adjust.daily_ohlcv_unadjusted, adjust.DAILY_UNADJUSTED_SQL),
     (adjust.regular_session_ohlcv, adjust.REGULAR_SESSION_SQL),
+    (adjust.adjusted_session_bars, adjust.ADJUSTED_SESSION_SQL),
     (adjust.adjustment_state_check, adjust.ADJUSTMENT_STATE_SQL),
     (validate.trading_calendar, validate.TRADING_CALENDAR_SQL),
     (validate.top_tickers, validate.TOP_TICKERS_SQL),
@@ -77,6 +78,7 @@ CASES = [
     (scan.staged_funnel, scan.STAGED_FUNNEL_SQL),
     (scan.risk_filters, scan.RISK_FILTERS_SQL),
     (scan.daily_selection, scan.DAILY_SELECTION_SQL),
+    (scan.scan_outcomes, scan.SCAN_OUTCOMES_SQL),
     (scan.threshold_sweep, scan.THRESHOLD_SWEEP_SQL),
     (scan.entry_exit_sweep, scan.ENTRY_EXIT_SWEEP_SQL),
     (scan.threshold_search, scan.THRESHOLD_SEARCH_SQL),
