@@ -90,16 +90,46 @@ def read_minute_tree(spark: SparkSession, root: str, compacted_root: str | None
 
     Reads ``compacted_root`` instead of ``root`` when it exists.  Unreadable
     files are left out here; :func:`file_schemas` lists them (NULL key).
-    Only the distinct schema keys (a handful) and, per key, its file paths
-    reach the driver; Spark's file index holds the same paths for any read.
+    The file paths and their schema keys reach the driver once, as Spark's
+    file index would hold the same paths for any read of the tree.
     """
     base = compacted_root if compacted_root and path_exists(spark, compacted_root) else root
-    keys = file_schemas(list_data_files(spark, base)).where(F.col("schema_key").isNotNull())
-    groups = [r["schema_key"] for r in keys.select("schema_key").distinct().collect()]
+    keyed = file_schemas(list_data_files(spark, base)).where(F.col("schema_key").isNotNull())
+    # each footer is read once; the (path, key) pairs are grouped here
+    groups: dict[str, list[str]] = {}
+    for r in keyed.collect():
+        groups.setdefault(r["schema_key"], []).append(r["path"])
     if not groups:
         raise FileNotFoundError(f"no readable Parquet data files under {base}")
-    frames = []
-    for key in sorted(groups):
-        paths = [r["path"] for r in keys.where(F.col("schema_key") == key).select("path").collect()]
-        frames.append(_read_group(spark, paths))
-    return union_by_name(frames)
+    return union_by_name([_read_group(spark, groups[k]) for k in sorted(groups)])
+
+
+def footer_issues(schemas: DataFrame) -> DataFrame:
+    """(id, issue, detail) per file from its footer, in the shape of the row-level conformance check.
+
+    ``unreadable``: the footer could not be read.  ``no_ts``: no ``ts``
+    column.  ``no_ticker``: neither a ``ticker`` column nor a ``ticker=``
+    folder.  ``missing_columns``: OHLCV columns the file lacks, listed in
+    ``detail``.  Only footers are read, so the check costs one small read
+    per file whatever the file sizes.
+    """
+    from barforge.functions.columns import OHLCV_COLUMNS, path_ticker
+
+    key = F.col("schema_key")
+    names = F.coalesce(F.transform(F.split(key, ";"), lambda x: F.split(x, ":")[0]), F.array().cast("array<string>"))
+    readable = key.isNotNull()
+    missing = F.array_except(F.array(*[F.lit(c) for c in OHLCV_COLUMNS]), names)
+
+    def issue(cond, name, detail=F.lit("")):
+        return F.when(cond, F.struct(F.lit(name).alias("issue"), detail.alias("detail")))
+
+    found = F.array_compact(
+        F.array(
+            issue(~readable, "unreadable"),
+            issue(readable & ~F.array_contains(names, "ts"), "no_ts"),
+            issue(readable & ~F.array_contains(names, "ticker") & path_ticker("path").isNull(), "no_ticker"),
+            issue(readable & (F.size(missing) > 0), "missing_columns", F.concat_ws(",", missing)),
+        )
+    )
+    # one pass over the footers: every file's issues are exploded from one array
+    return schemas.select(F.col("path").alias("id"), F.explode(found).alias("i")).select("id", "i.issue", "i.detail")

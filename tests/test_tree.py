@@ -100,3 +100,17 @@ def test_prefers_the_compacted_copy(spark, raw_tree, scratch):
     assert again.count() == 6
     missing = tree.read_minute_tree(spark, raw_tree, compacted_root=os.path.join(scratch, "not-there"))
     assert missing.count() == 7
+
+
+def test_footer_issues(spark, raw_tree):
+    from barforge.sources.tree import footer_issues
+
+    got = {
+        (r.id.split("/ticker=")[1], r.issue, r.detail)
+        for r in footer_issues(tree.file_schemas(tree.list_data_files(spark, raw_tree))).collect()
+    }
+    assert got == {
+        ("CCC/year=2024/part-00000.parquet", "unreadable", ""),
+        ("0700/year=2023/part-00000.parquet", "missing_columns", "high,low"),
+        ("BBB/year=bad/data.parquet", "missing_columns", "open,high,low"),
+    }
