@@ -218,7 +218,7 @@ def inputs_known_by(spark: SparkSession, root: str, date: _dt.date, cutoff: str
     known = clocked.where((F.col("date") < d) | ((F.col("date") == d) & (F.col("sod") < hhmm_seconds(cutoff))))
     # Only morning-window bars feed the scan; the rest is dropped before the shuffle.
     known = known.where((F.col("sod") >= REGULAR_START) & (F.col("sod") < hhmm_seconds(cutoff)))
-    bars = bar_ops.dedup_first_in_file_order(known.drop("date", "sod", "minute_of_day"))
+    bars = bar_ops.dedup_by_exchange_day(known.drop("date", "sod", "minute_of_day"))
     splits = clean_split_table(spark, root).where(F.col("date") <= d)
     inp = Inputs(spark, root, bars=bars, splits=splits)
     inp.fundamentals = inp.fundamentals.where(F.col("as_of") <= d)
