@@ -40,23 +40,27 @@ def dedup_first_in_file_order(bars: DataFrame, keep_seq: bool = False) -> DataFr
     return out.select(*keep)
 
 
-def dedup_by_exchange_day(bars: DataFrame, tz: str = EXCHANGE_TZ, keep_seq: bool = False) -> DataFrame:
-    """:func:`dedup_first_in_file_order`, shuffled once on (ticker, exchange date), keeping ``date``.
-
-    The bars are hash-partitioned by (ticker, date) and deduplicated within
-    (ticker, date, ts), which is the same grouping as (ticker, ts) because the
-    date is a function of ts.  The output stays partitioned by (ticker, date),
-    so the daily rollups and per-day windows that follow reuse this one
-    exchange instead of shuffling every bar a second time (after a
-    (ticker, ts) shuffle a ticker-day is spread over many partitions and a
-    map-side partial rollup barely shrinks it).  A ticker-day holds at most
-    1,440 minutes times the copies delivered of each, so the key stays fine
-    enough even for a ticker with a large share of all rows.
+def dedup_by_exchange_day(bars: DataFrame, tz: str = EXCHANGE_TZ, keep_seq: bool = False, day_buckets: int = 16) -> DataFrame:
+    """:func:`dedup_first_in_file_order` with one shuffle that the daily rollups build on; keeps ``date``.
+
+    Bars are hash-partitioned by (ticker, exchange date, minute bucket), where
+    the bucket is a hash of ``ts`` modulo ``day_buckets``, and deduplicated
+    within (ticker, date, bucket, ts): the same grouping as (ticker, ts),
+    because date and bucket are functions of ts.  Every (ticker, date,
+    bucket) group then sits whole in one partition, so a rollup by (ticker,
+    date) moves one partial row per group instead of shuffling the bars again
+    (after a plain (ticker, ts) shuffle a ticker-day is spread over many
+    partitions and the partial rollup barely shrinks it).  The bucket spreads
+    each ticker-day over ``day_buckets`` tasks, so a day flooded with copies
+    from many overlapping files does not land in a single task.
     """
-    dated = bars.withColumn("date", exchange_date("ts", tz)).repartition("ticker", "date")
+    dated = bars.withColumn("date", exchange_date("ts", tz)).withColumn(
+        "_bucket", F.pmod(F.xxhash64("ts"), F.lit(int(day_buckets)))
+    )
+    spread = dated.repartition("ticker", "date", "_bucket")
     order = [F.col("seq_file"), F.col("seq_row"), *[F.col(c).asc_nulls_last() for c in OHLCV_COLUMNS]]
-    first = Window.partitionBy("ticker", "date", "ts").orderBy(*order)
-    out = dated.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+    first = Window.partitionBy("ticker", "date", "_bucket", "ts").orderBy(*order)
+    out = spread.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
     keep = ["ticker", "ts", *OHLCV_COLUMNS, "year", "date"] + (["seq_file", "seq_row"] if keep_seq else [])
     return out.select(*keep)
 

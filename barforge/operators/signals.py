@@ -526,10 +526,9 @@ def mornings_known_then(raw_bars: DataFrame, adjusted_bars: DataFrame, cutoff: s
     volumes adjusted with every split.  Together these give, for every date
     at once, what a scan run at that date's cutoff computes.
     """
-    surge = morning_surge(raw_bars, cutoff)
-    retr = retracement(raw_bars, cutoff)
+    feats = morning_features(raw_bars, cutoff)
     adj = morning_surge(adjusted_bars, cutoff).select("ticker", "date", F.col("morning_volume").alias("adj_volume"))
-    return surge.join(retr, ["ticker", "date"], "left").join(adj, ["ticker", "date"], "left")
+    return feats.join(adj, ["ticker", "date"], "left")
 
 
 def selection_from_mornings(mornings: DataFrame, fundamentals: DataFrame, quotes: DataFrame, catalysts: DataFrame,

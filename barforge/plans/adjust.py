@@ -45,7 +45,8 @@ def scanned_bars(spark: SparkSession, root: str) -> DataFrame:
 def clean_bars(spark: SparkSession, root: str, keep_seq: bool = False) -> DataFrame:
     """Deduplicated canonical bars with their exchange date: first row per (ticker, ts) in file order.
 
-    The bars come out partitioned by (ticker, date); see
+    The bars come out partitioned by (ticker, date, minute bucket), so daily
+    rollups shuffle only partial rows; see
     :func:`barforge.operators.bars.dedup_by_exchange_day`.
     """
     return bar_ops.dedup_by_exchange_day(scanned_bars(spark, root), keep_seq=keep_seq)
@@ -66,8 +67,8 @@ def adjust_minute_bars(bars: DataFrame, clean: DataFrame, tz: str = EXCHANGE_TZ,
     """Deduplicated bars + clean splits -> split-adjusted bars (ticker, ts, OHLCV, year[, date]).
 
     An exchange ``date`` already on the bars is used as it is (and kept with
-    ``keep_date``), so a partitioning of the bars by (ticker, date) carries
-    through to the rollups.
+    ``keep_date``), so the rollups group on the very column the bars were
+    partitioned by.
     """
     dated = bars if "date" in bars.columns else bars.withColumn("date", exchange_date("ts", tz))
     with_factor = split_ops.attach_split_factor(dated, split_ops.split_factors(clean))

@@ -50,10 +50,10 @@ def rebuild_mornings(history_rows: DataFrame, clean_splits: DataFrame, cutoff: s
     window = history_rows.where(
         (seconds_of_day("ts") >= REGULAR_START) & (seconds_of_day("ts") < hhmm_seconds(cutoff))
     ).drop("d_year", "batch")
-    bars = bar_ops.dedup_first_in_file_order(window)
+    bars = bar_ops.dedup_by_exchange_day(window)
     no_splits = clean_splits.limit(0)
-    raw = bar_ops.with_exchange_clock(adjust_minute_bars(bars, no_splits))
-    adjusted = bar_ops.with_exchange_clock(adjust_minute_bars(bars, clean_splits))
+    raw = bar_ops.with_exchange_clock(adjust_minute_bars(bars, no_splits, keep_date=True))
+    adjusted = bar_ops.with_exchange_clock(adjust_minute_bars(bars, clean_splits, keep_date=True))
     return sig.mornings_known_then(raw, adjusted, cutoff).withColumn("year", F.year("date"))
 
 
