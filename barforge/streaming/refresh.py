@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.columns import exchange_date
 from barforge.operators import bars as bar_ops
+from barforge.operators.splits import split_factors
 from barforge.plans.adjust import DAILY_COLUMNS, adjust_minute_bars
 from barforge.sinks import parquet as sink
 from barforge.sources.minute import scan_minute_bars
@@ -102,11 +103,56 @@ def refresh_batch(
     return len(keys)
 
 
-def seed(spark: SparkSession, raw_done: DataFrame, clean_splits: DataFrame, history_path: str, out_path: str) -> None:
-    """Start from rows already processed by an earlier run (files in the ledger): history and output."""
+def seed(spark: SparkSession, raw_done: DataFrame, clean_splits: DataFrame, history_path: str, out_path: str,
+         factors_path: str | None = None) -> None:
+    """Start from rows already processed by an earlier run (files in the ledger): history and output.
+
+    With ``factors_path`` the split factors used are saved, so a later split
+    change can be detected (see :func:`refresh_changed_splits`).
+    """
     if path_exists(spark, history_path):
         return
     refresh_batch(spark, raw_done, -1, clean_splits, history_path, out_path, None)
+    if factors_path:
+        split_factors(clean_splits).select("ticker", "change_dt", "post_factor").write.mode("overwrite").parquet(factors_path)
+
+
+def changed_split_tickers(current: DataFrame, saved: DataFrame) -> DataFrame:
+    """Tickers whose (split date, factor) rows differ between two factor tables."""
+    cols = ["ticker", "change_dt", "post_factor"]
+    a, b = current.select(*cols), saved.select(*cols)
+    return a.exceptAll(b).unionByName(b.exceptAll(a)).select("ticker").distinct()
+
+
+def refresh_changed_splits(
+    spark: SparkSession, clean_splits: DataFrame, history_path: str, out_path: str, factors_path: str
+) -> int:
+    """Re-adjust every output partition of the tickers whose split factors changed since the last run.
+
+    A split that becomes known later changes the factor of every earlier bar
+    of its ticker, in every year.  The factors the output was built with are
+    kept at ``factors_path``; the tickers whose factors differ now are rebuilt
+    from the history, and the current factors are saved.  Returns the number
+    of (ticker, year) partitions rewritten.
+    """
+    current = split_factors(clean_splits).select("ticker", "change_dt", "post_factor")
+    rewritten = 0
+    if path_exists(spark, history_path):
+        saved_schema = "ticker string, change_dt date, post_factor double"
+        saved = (
+            spark.read.schema(saved_schema).parquet(factors_path)
+            if path_exists(spark, factors_path)
+            else spark.createDataFrame([], saved_schema)
+        )
+        changed = changed_split_tickers(current, saved)
+        hist_keys = spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select("ticker", "d_year").distinct()
+        keys = touched_partitions(hist_keys.join(changed, "ticker", "left_semi"))
+        if keys:
+            daily = rebuild_daily(history_of(spark, history_path, keys), clean_splits)
+            sink.write_partitioned(daily, out_path, ("ticker", "year"), mode="overwrite")
+            rewritten = len(keys)
+    current.write.mode("overwrite").parquet(factors_path)
+    return rewritten
 
 
 def start_refresh(
@@ -119,12 +165,17 @@ def start_refresh(
     ledger_path: str | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    factors_path: str | None = None,
 ):
     """Start the refresh stream over Parquet files arriving in ``landing_path``.
 
     Files are taken oldest first, ``max_files_per_trigger`` per micro-batch.
     With ``available_now`` the query processes what has landed and stops.
+    With ``factors_path``, tickers whose split factors changed since the last
+    run are re-adjusted first (see :func:`refresh_changed_splits`).
     """
+    if factors_path:
+        refresh_changed_splits(spark, clean_splits, history_path, out_path, factors_path)
     stream = (
         spark.readStream.schema(RAW_MINUTE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -147,4 +198,4 @@ def read_output(spark: SparkSession, out_path: str) -> DataFrame:
 
 def layout(base: str) -> dict:
     """Conventional sub-folders of one refresh deployment under ``base``."""
-    return {k: os.path.join(base, k) for k in ("history", "daily", "checkpoint", "ledger")}
+    return {k: os.path.join(base, k) for k in ("history", "daily", "checkpoint", "ledger", "factors")}
