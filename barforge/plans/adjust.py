@@ -199,9 +199,18 @@ def run_adjusted_minute_bars(
     override_guard: bool = False,
     ledger_path: str | None = None,
     fail_on_errors: bool = True,
+    years=None,
 ) -> dict:
     """Adjust raw minute bars and write them as snapshot ``version``.
 
+    With ``years``, only those output years are written.  Source files are
+    filed by their path year, which may be the UTC year, while output years
+    are New York years, so a late evening on 31 December sits in the next
+    source year.  The neighbouring source years are therefore read as well,
+    and an output year is always rebuilt from every bar that belongs to it;
+    a run over one year never replaces another year's partition with a few
+    stray bars.  Only files of the requested source years count as processed.
+
     1. Refuse to run when the bars around most conclusive splits already look
        adjusted (unless ``override_guard``).
     2. Write the adjusted bars partitioned by ticker and year, replacing only
@@ -213,6 +222,12 @@ def run_adjusted_minute_bars(
     ensure_utc(spark)
     version = version or _dt.date.today().isoformat()
     scanned = minute_src.scan_minute_bars(raw_bars)
+    processed = scanned
+    if years is not None:
+        wanted = sorted({int(y) for y in years})
+        around = sorted({y + d for y in wanted for d in (-1, 0, 1)})
+        scanned = scanned.where(F.col("year").isin(around))
+        processed = scanned.where(F.col("year").isin(wanted))
     clean = split_ops.clean_splits(raw_splits)
     bars = bar_ops.dedup_by_exchange_day(scanned.where(F.col("year").isNotNull()))
     verdict = split_ops.adjustment_verdict(split_ops.adjustment_state(bars, clean)).first()
@@ -222,12 +237,14 @@ def run_adjusted_minute_bars(
         )
     factors = split_ops.split_factors(clean)
     adjusted = adjust_minute_bars(bars, clean)
+    if years is not None:
+        adjusted = adjusted.where(F.col("year").isin(wanted))
     path = sink.version_path(out_root, version)
     sink.write_partitioned(adjusted, path)
     clean.write.mode("overwrite").parquet(os.path.join(path, "_splits"))
     factors.write.mode("overwrite").parquet(os.path.join(path, "_factors"))
     sink.commit_version(spark, out_root, version, note="adjusted minute bars")
-    status = file_status(scanned)
+    status = file_status(processed)
     errors = status.where(F.col("status") == "ERROR").count()
     if ledger_path:
         append_ledger(status.where(F.col("status") == "OK").select("path"), ledger_path)

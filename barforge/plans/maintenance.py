@@ -74,7 +74,13 @@ def compact_minute_files(spark: SparkSession, root: str) -> DataFrame:
     return file_ops.compactable_rows(_raw(spark, root))
 
 
-def run_compaction(spark: SparkSession, raw: DataFrame, out_root: str, overwrite: bool = False) -> dict:
+def _nested(a: str, b: str) -> bool:
+    a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"
+    return a.startswith(b) or b.startswith(a)
+
+
+def run_compaction(spark: SparkSession, raw: DataFrame, out_root: str, overwrite: bool = False,
+                   source_root: str | None = None) -> dict:
     """Rewrite raw minute rows as one zstd Parquet file per (ticker, year) partition.
 
     Partitions already present under ``out_root`` are skipped unless
@@ -83,8 +89,12 @@ def run_compaction(spark: SparkSession, raw: DataFrame, out_root: str, overwrite
     execution splits a partition far above the advisory size (a ticker with a
     large share of all rows) into several files rather than one huge task.
     Only the partitions written are replaced.  Afterwards every written
-    partition is read back and checked against its input row count.
+    partition is read back and checked against its input row count.  The
+    output never goes into the tree being read: an ``out_root`` inside
+    ``source_root`` (or the other way round) is refused.
     """
+    if source_root and _nested(out_root, source_root):
+        raise ValueError(f"compaction output {out_root} overlaps the source tree {source_root}")
     ensure_utc(spark)
     rows = file_ops.compactable_rows(raw)
     done = None

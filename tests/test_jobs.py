@@ -104,3 +104,37 @@ def test_morning_scan_ignores_later_data(spark, sf001, scratch):
     # rerunning the date replaces only that date
     scan.run_morning_scan(spark, sf001, os.path.join(scratch, "picks"), day)
     assert spark.read.parquet(os.path.join(scratch, "picks")).count() == got.count()
+
+
+def test_year_runs_read_neighbouring_source_years(spark, scratch):
+    import datetime as dt
+
+    from barforge.streaming.refresh import RAW_MINUTE_SCHEMA
+
+    landed = dt.datetime(2025, 1, 2)
+    # made-up bars: the 2024 file holds a bar of New York's 31 December 2023 (02:00 UTC on 1 January)
+    rows = [
+        ("ticker=AAA/year=2023/part-00000.parquet", 0, landed, "AAA", dt.datetime(2023, 6, 1, 14, 30), 10.0, 10.0, 10.0, 10.0, 100.0, 2023),
+        ("ticker=AAA/year=2024/part-00000.parquet", 0, landed, "AAA", dt.datetime(2024, 1, 1, 2, 0), 11.0, 11.0, 11.0, 11.0, 100.0, 2024),
+        ("ticker=AAA/year=2024/part-00000.parquet", 1, landed, "AAA", dt.datetime(2024, 6, 3, 14, 30), 12.0, 12.0, 12.0, 12.0, 100.0, 2024),
+    ]
+    raw = spark.createDataFrame(rows, RAW_MINUTE_SCHEMA)
+    splits = spark.createDataFrame([], "ticker string, execution_date string, split_to double, split_from double")
+    out = os.path.join(scratch, "by_year")
+    first = adjust.run_adjusted_minute_bars(spark, raw, splits, out, version="v1", years=[2023])
+    assert sorted(r.path for r in first["status"].collect()) == ["ticker=AAA/year=2023/part-00000.parquet"]
+    second = adjust.run_adjusted_minute_bars(spark, raw, splits, out, version="v1", years=[2024])
+    assert sorted(r.path for r in second["status"].collect()) == ["ticker=AAA/year=2024/part-00000.parquet"]
+    snap = sink.read_snapshot(spark, out, schema=adjust.MINUTE_SNAPSHOT_SCHEMA)
+    by_year = sorted((r.year, r.close) for r in snap.collect())
+    assert by_year == [(2023, 10.0), (2023, 11.0), (2024, 12.0)]
+
+
+def test_compaction_refuses_to_write_into_its_source(spark, scratch):
+    raw = spark.createDataFrame([], "src_file string, ts timestamp, open double, high double, low double, "
+                                     "close double, volume double")
+    src = os.path.join(scratch, "raw")
+    with pytest.raises(ValueError):
+        maintenance.run_compaction(spark, raw, os.path.join(src, "compacted"), source_root=src)
+    with pytest.raises(ValueError):
+        maintenance.run_compaction(spark, raw, scratch, source_root=src)
