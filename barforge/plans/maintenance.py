@@ -229,3 +229,32 @@ SELECT NULLIF(regexp_extract(src_file, '(^|/)ticker=([^/]*)/', 2), '') AS ticker
 FROM minute_bars
 WHERE NULLIF(regexp_extract(src_file, '(^|/)year=([0-9]+)/', 2), '') IS NOT NULL
 """
+
+
+def run_compaction_in_batches(spark: SparkSession, raw_root: str, out_root: str, tickers_per_batch: int = 500,
+                              overwrite: bool = False) -> dict:
+    """Compact a raw tree a batch of ticker folders at a time.
+
+    Only the top level of the tree is listed up front; each batch lists and
+    reads its own folders (see :func:`barforge.sources.tree.read_minute_tree`),
+    so the driver never holds the listing of the whole tree.  Partitions
+    already compacted are skipped unless ``overwrite``, so an interrupted run
+    resumes where it stopped.
+    """
+    from barforge.sources.tree import list_ticker_folders, read_minute_tree
+
+    folders = list_ticker_folders(spark, raw_root)
+    totals = {"batches": 0, "empty_batches": 0, "files_read": 0, "partitions_written": 0}
+    for i in range(0, len(folders), int(tickers_per_batch)):
+        totals["batches"] += 1
+        try:
+            raw = read_minute_tree(spark, folders[i:i + int(tickers_per_batch)])
+        except FileNotFoundError:
+            # ticker folders without a readable data file: nothing to compact in this batch
+            totals["empty_batches"] += 1
+            continue
+        res = run_compaction(spark, raw, out_root, overwrite=overwrite, source_root=raw_root)
+        totals["files_read"] += res["files_read"]
+        totals["partitions_written"] += res["partitions_written"]
+    totals["reduction"] = totals["files_read"] / max(totals["partitions_written"], 1)
+    return totals

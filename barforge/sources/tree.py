@@ -33,13 +33,24 @@ from barforge.sources.minute import union_by_name
 from barforge.sources.tables import path_exists
 
 
-def list_data_files(spark: SparkSession, root: str) -> DataFrame:
-    """(path, size_bytes, modified_at) of every non-empty Parquet data file under ``root``."""
+def list_ticker_folders(spark: SparkSession, root: str) -> list[str]:
+    """The ``ticker=`` folders directly under ``root``, sorted (one directory listing, no recursion)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(
+        st.getPath().toString() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().startswith("ticker=")
+    )
+
+
+def list_data_files(spark: SparkSession, root) -> DataFrame:
+    """(path, size_bytes, modified_at) of every non-empty Parquet data file under ``root`` (a path or a list)."""
+    roots = [root] if isinstance(root, str) else list(root)
     listed = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
-        .load(root)
+        .load(roots)
         .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
     )
     return listed.where(is_data_file_name("path") & (F.col("size_bytes") > 0))
@@ -85,8 +96,8 @@ def _read_group(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def read_minute_tree(spark: SparkSession, root: str, compacted_root: str | None = None) -> DataFrame:
-    """Raw minute rows of a file tree, in the shape of the raw minute table.
+def read_minute_tree(spark: SparkSession, root, compacted_root: str | None = None) -> DataFrame:
+    """Raw minute rows of a file tree (or of a list of its folders), in the shape of the raw minute table.
 
     Reads ``compacted_root`` instead of ``root`` when it exists.  Unreadable
     files are left out here; :func:`file_schemas` lists them (NULL key).

@@ -10,6 +10,7 @@ import pytest
 from barforge.plans import maintenance
 from barforge.sources import minute as minute_src
 from barforge.sources import tree
+from tests.compare import assert_same_rows, spark_rows
 
 T0 = dt.datetime(2024, 3, 1, 14, 31)
 
@@ -114,3 +115,18 @@ def test_footer_issues(spark, raw_tree):
         ("0700/year=2023/part-00000.parquet", "missing_columns", "high,low"),
         ("BBB/year=bad/data.parquet", "missing_columns", "open,high,low"),
     }
+
+
+def test_batched_compaction_matches_one_pass(spark, raw_tree, scratch):
+    one = os.path.join(scratch, "one-pass")
+    batched = os.path.join(scratch, "batched")
+    maintenance.run_compaction(spark, tree.read_minute_tree(spark, raw_tree), one)
+    res = maintenance.run_compaction_in_batches(spark, raw_tree, batched, tickers_per_batch=1)
+    assert (res["batches"], res["empty_batches"]) == (4, 1)
+    assert res["partitions_written"] == 2
+    cols = "ts timestamp, open double, high double, low double, close double, volume double, ticker string, year int"
+    a = spark_rows(spark.read.schema(cols).parquet(one))
+    assert len(a) == 6
+    assert_same_rows(spark_rows(spark.read.schema(cols).parquet(batched)), a)
+    again = maintenance.run_compaction_in_batches(spark, raw_tree, batched, tickers_per_batch=2)
+    assert again["partitions_written"] == 0
