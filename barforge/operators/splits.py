@@ -66,9 +66,20 @@ def clean_split_rows(normalized: DataFrame) -> DataFrame:
     return out.withColumn("split_step", F.lit(1.0) / (F.col("split_to") / F.col("split_from")))
 
 
-def clean_splits(raw: DataFrame) -> DataFrame:
-    """Raw split events (any column case, any date alias) -> ticker, date, split_to, split_from, split_step."""
-    return clean_split_rows(normalize_split_schema(raw))
+def clean_splits(raw: DataFrame, distinct: bool = False, as_of=None) -> DataFrame:
+    """Raw split events (any column case, any date alias) -> ticker, date, split_to, split_from, split_step.
+
+    By default a repeated row counts again (it compounds), as the feed
+    delivers it.  ``distinct`` keeps one row per (ticker, date, split_to,
+    split_from); ``as_of`` drops splits dated after that date, for
+    adjusting history as it was known then.
+    """
+    out = clean_split_rows(normalize_split_schema(raw))
+    if as_of is not None:
+        out = out.where(F.col("date") <= F.lit(as_of).cast("date"))
+    if distinct:
+        out = out.dropDuplicates(["ticker", "date", "split_to", "split_from"])
+    return out
 
 
 def flatten_split_pages(pages: DataFrame) -> DataFrame:
