@@ -18,7 +18,7 @@ from barforge.operators import continuation as cont
 from barforge.operators import signals as sig
 from barforge.operators import splits as split_ops
 from barforge.plans.adjust import CLEAN_BARS_CTE, adjust_minute_bars, clean_bars, clean_split_table
-from barforge.session import ensure_utc
+from barforge.session import ensure_utc, materialize
 from barforge.sinks import parquet as sink
 from barforge.sources import minute as minute_src
 from barforge.sources.tables import read_table
@@ -42,9 +42,16 @@ class Inputs:
         self._mornings: dict[str, DataFrame] = {}
 
     def mornings(self, cutoff: str = "10:00") -> DataFrame:
-        """Per ticker-day morning table, built once per cutoff so every feature shares one plan."""
+        """Per ticker-day morning table, built once per cutoff and materialized.
+
+        Surge, relative volume, retracement, screens and risk filters all read
+        it; column pruning gives each of them a slightly different plan, so
+        without materializing every consumer would scan and shuffle the minute
+        bars again.  The table has one row per ticker-day, far smaller than
+        the bars (see :func:`barforge.session.materialize`).
+        """
         if cutoff not in self._mornings:
-            self._mornings[cutoff] = sig.morning_features(self.adjusted, cutoff)
+            self._mornings[cutoff] = materialize(sig.morning_features(self.adjusted, cutoff))
         return self._mornings[cutoff]
 
     def surge(self, cutoff: str = "10:00") -> DataFrame:
