@@ -17,6 +17,8 @@ from barforge.functions.columns import (
     OHLCV_COLUMNS,
     PRICE_COLUMNS,
     any_true,
+    first_by_time,
+    last_by_time,
     nan_to_null,
     ohlc_inconsistent,
     path_ticker,
@@ -356,6 +358,43 @@ def minute_gaps(regular_bars: DataFrame, max_gap_minutes: float = 2.0, across_da
     return gaps.groupBy("ticker").agg(F.count(F.lit(1)).alias("gap_count"), F.max("gap").alias("max_gap_minutes"))
 
 
+def regular_day_summary(regular_bars: DataFrame, max_gap_minutes: float = 2.0) -> DataFrame:
+    """Per ticker and exchange date of regular-hours bars: the session rollup and that day's gaps.
+
+    The rollup columns equal :func:`barforge.operators.bars.regular_session_ohlcv`;
+    ``gap_count`` and ``max_gap`` count and measure the steps of more than
+    ``max_gap_minutes`` between consecutive bars of the day, as
+    :func:`minute_gaps` does.  The ``lag`` window and the aggregate both
+    group by (ticker, date), so the bars are shuffled once for both.  The
+    result has one row per ticker-day, so the reconciliation and the gap
+    check can share it instead of each reading the bars.
+    """
+    dated = with_exchange_clock(regular_bars)
+    w = Window.partitionBy("ticker", "date").orderBy("ts")
+    micros = F.unix_micros("ts")
+    step = (micros - F.lag(micros).over(w)) / F.lit(60_000_000.0)
+    big = F.col("_step") > max_gap_minutes
+    return dated.withColumn("_step", step).groupBy("ticker", "date").agg(
+        first_by_time("open", skip_nulls=False).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        last_by_time("close", skip_nulls=False).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("minute_count"),
+        F.count_if(big).alias("gap_count"),
+        F.max(F.when(big, F.col("_step"))).alias("max_gap"),
+    )
+
+
+def gaps_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`minute_gaps` (within days) from a :func:`regular_day_summary` table."""
+    return (
+        summary.where(F.col("gap_count") > 0)
+        .groupBy("ticker")
+        .agg(F.sum("gap_count").alias("gap_count"), F.max("max_gap").alias("max_gap_minutes"))
+    )
+
+
 def reconcile_minute_daily(regular_daily: DataFrame, daily: DataFrame, since=RECONCILE_FROM, tol: float = 0.01) -> DataFrame:
     """Regular-session rollups of minute bars against vendor daily bars, one row per vendor row."""
     m = regular_daily.select(

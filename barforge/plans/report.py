@@ -20,7 +20,7 @@ from barforge.operators import bars as bar_ops
 from barforge.operators import files as file_ops
 from barforge.operators import quality as q
 from barforge.plans.adjust import clean_bars
-from barforge.session import ensure_utc
+from barforge.session import ensure_utc, materialize
 from barforge.sources.tables import read_table
 
 
@@ -44,13 +44,25 @@ class Checks:
         self.listing = read_table(spark, root, "file_listing")
         self.raw = read_table(spark, root, "minute_bars")
         self.bars = clean_bars(spark, root)
+        self._summary = None
+
+    def regular_days(self) -> DataFrame:
+        """The regular-hours rollup and gaps per ticker-day, built once and shared by every check."""
+        if self._summary is None:
+            self._summary = materialize(q.regular_day_summary(bar_ops.regular_hours(self.bars)))
+        return self._summary
+
+    def recon(self) -> DataFrame:
+        return q.reconcile_minute_daily(self.regular_days().drop("gap_count", "max_gap"), self.daily)
+
+    def gaps(self) -> DataFrame:
+        return q.gaps_from_summary(self.regular_days())
 
     def groups(self) -> dict[str, DataFrame]:
         """One-row summaries of the nine groups."""
-        regular = bar_ops.regular_hours(self.bars)
-        gaps = q.minute_gaps(regular)
+        gaps = self.gaps()
         quality = q.minute_quality(self.raw)
-        recon = q.reconcile_minute_daily(bar_ops.regular_session_ohlcv(self.bars), self.daily)
+        recon = self.recon()
         sessions = q.session_counts(self.bars)
         life = q.ticker_lifecycle(self.daily)
         return {
@@ -90,10 +102,8 @@ class Checks:
         }
 
     def verdict(self) -> DataFrame:
-        regular = bar_ops.regular_hours(self.bars)
-        recon = q.reconcile_minute_daily(bar_ops.regular_session_ohlcv(self.bars), self.daily)
-        return q.health_verdict(q.date_coverage(self.daily, self.days, self.as_of), recon,
-                                q.volume_integrity(self.daily), q.minute_gaps(regular))
+        return q.health_verdict(q.date_coverage(self.daily, self.days, self.as_of), self.recon(),
+                                q.volume_integrity(self.daily), self.gaps())
 
     def findings(self) -> dict[str, DataFrame]:
         """Bounded lists for the report (each at most ten rows)."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barforge.operators import bars as bar_ops
 from barforge.operators import quality as q
 from barforge.plans.adjust import CLEAN_BARS_CTE, clean_bars
-from barforge.session import ensure_utc
+from barforge.session import ensure_utc, materialize
 from barforge.sources.tables import read_table
 
 
@@ -184,10 +184,11 @@ def quote_spreads(spark: SparkSession, root: str) -> DataFrame:
 def health_verdict(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Overall data health with every triggered reason."""
     daily, days = _daily(spark, root), _days(spark, root)
-    bars = clean_bars(spark, root)
+    # one pass over the regular-hours bars feeds both the reconciliation and the gap check
+    summary = materialize(q.regular_day_summary(bar_ops.regular_hours(clean_bars(spark, root))))
     coverage = q.date_coverage(daily, days, as_of)
-    recon = q.reconcile_minute_daily(bar_ops.regular_session_ohlcv(bars), daily)
-    gaps = q.minute_gaps(bar_ops.regular_hours(bars))
+    recon = q.reconcile_minute_daily(summary.drop("gap_count", "max_gap"), daily)
+    gaps = q.gaps_from_summary(summary)
     return q.health_verdict(coverage, recon, q.volume_integrity(daily), gaps)
 
 

@@ -59,3 +59,17 @@ def test_nested_report_is_one_row_with_bounded_findings(spark, folder, scratch):
     back = spark.read.json(out)
     assert back.count() == 1
     assert "summary" in back.columns
+
+
+def test_day_summary_matches_the_single_checks(spark, folder):
+    from barforge.operators import bars as bar_ops
+    from barforge.operators import quality as q
+    from barforge.plans.adjust import clean_bars
+    from tests.compare import assert_same_rows, spark_rows
+
+    bars = clean_bars(spark, folder)
+    regular = bar_ops.regular_hours(bars)
+    summary = q.regular_day_summary(regular)
+    assert_same_rows(spark_rows(q.gaps_from_summary(summary)), spark_rows(q.minute_gaps(regular)))
+    rollup = summary.select("ticker", "date", "open", "high", "low", "close", "volume", "minute_count")
+    assert_same_rows(spark_rows(rollup), spark_rows(bar_ops.regular_session_ohlcv(bars)))
