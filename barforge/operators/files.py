@@ -127,31 +127,37 @@ def run_summary(listing: DataFrame, ledger: DataFrame | None, raw: DataFrame) ->
 
 
 def schema_conformance(raw: DataFrame, listing: DataFrame) -> DataFrame:
-    """One row per issue found in the raw files: no_ts, no_ticker, bad_year, empty_file, no_rows."""
-    per_file = raw.groupBy(F.col("src_file").alias("id")).agg(
+    """One row per issue found in the raw files: no_ts, no_ticker, bad_year, empty_file, no_rows.
+
+    The raw rows are aggregated once per file, the listing is read once,
+    and the two meet in one full outer join on the path; every file's
+    issues are then exploded from one array, so neither table is read once
+    per kind of issue.
+    """
+    per_file = raw.groupBy(F.col("src_file").alias("path")).agg(
         F.count_if(F.col("ts").isNull()).alias("null_ts"),
         F.count_if(F.col("ticker").isNull()).alias("null_ticker"),
+        F.lit(True).alias("has_rows"),
     )
-    no_ts = per_file.where(F.col("null_ts") > 0).select(
-        "id", F.lit("no_ts").alias("issue"), F.col("null_ts").cast("string").alias("detail")
-    )
-    no_ticker = per_file.where(F.col("null_ticker") > 0).select(
-        "id", F.lit("no_ticker").alias("issue"), F.col("null_ticker").cast("string").alias("detail")
-    )
-    files = parsed_listing(listing).where(F.col("is_data"))
-    bad_year = files.where(F.col("year").isNull()).select(
-        F.col("path").alias("id"), F.lit("bad_year").alias("issue"), F.coalesce(F.col("year_segment"), F.lit("")).alias("detail")
+    files = parsed_listing(listing).where(F.col("is_data")).select(
+        "path", "size_bytes", "year", "year_segment", F.lit(True).alias("listed")
     )
-    empty = files.where(F.col("size_bytes") == 0).select(
-        F.col("path").alias("id"), F.lit("empty_file").alias("issue"), F.lit("").alias("detail")
-    )
-    present = raw.select(F.col("src_file").alias("path")).distinct()
-    no_rows = (
-        files.where(F.col("size_bytes") > 0)
-        .join(present, "path", "left_anti")
-        .select(F.col("path").alias("id"), F.lit("no_rows").alias("issue"), F.lit("").alias("detail"))
+    j = per_file.join(files, "path", "full_outer")
+    listed = F.coalesce(F.col("listed"), F.lit(False))
+
+    def issue(cond, name, detail=F.lit("")):
+        return F.when(cond, F.struct(F.lit(name).alias("issue"), detail.alias("detail")))
+
+    found = F.array_compact(
+        F.array(
+            issue(F.col("null_ts") > 0, "no_ts", F.col("null_ts").cast("string")),
+            issue(F.col("null_ticker") > 0, "no_ticker", F.col("null_ticker").cast("string")),
+            issue(listed & F.col("year").isNull(), "bad_year", F.coalesce(F.col("year_segment"), F.lit(""))),
+            issue(listed & (F.col("size_bytes") == 0), "empty_file"),
+            issue(listed & (F.col("size_bytes") > 0) & F.col("has_rows").isNull(), "no_rows"),
+        )
     )
-    return no_ts.unionByName(no_ticker).unionByName(bad_year).unionByName(empty).unionByName(no_rows)
+    return j.select(F.col("path").alias("id"), F.explode(found).alias("i")).select("id", "i.issue", "i.detail")
 
 
 def late_arrivals(raw: DataFrame, lag_hours: float = 48.0) -> DataFrame:
