@@ -386,6 +386,39 @@ def regular_day_summary(regular_bars: DataFrame, max_gap_minutes: float = 2.0) -
     )
 
 
+def all_day_summary(bars: DataFrame, max_gap_minutes: float = 2.0) -> DataFrame:
+    """:func:`regular_day_summary` plus bars per non-regular session, from one pass over every bar.
+
+    Regular-hours columns aggregate the 09:30-16:00 bars only (the gap step
+    runs from the previous regular bar of the day); ``premarket``,
+    ``afterhours`` and ``overnight`` count the other bars.  Days without a
+    regular bar have ``minute_count`` 0.
+    """
+    clocked = with_exchange_clock(bars)
+    reg = session_name() == "regular"
+    before = Window.partitionBy("ticker", "date").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    micros = F.unix_micros("ts")
+    prev_regular = F.last(F.when(reg, micros), ignorenulls=True).over(before)
+    x = clocked.select(
+        "ticker", "date", "ts", "open", "high", "low", "close", "volume",
+        reg.alias("_reg"), session_name().alias("_session"),
+        F.when(reg, (micros - prev_regular) / F.lit(60_000_000.0)).alias("_step"),
+    )
+    r = F.col("_reg")
+    big = F.col("_step") > max_gap_minutes
+    return x.groupBy("ticker", "date").agg(
+        F.min_by(F.col("open"), F.when(r, F.col("ts"))).alias("open"),
+        F.max(F.when(r, F.col("high"))).alias("high"),
+        F.min(F.when(r, F.col("low"))).alias("low"),
+        F.max_by(F.col("close"), F.when(r, F.col("ts"))).alias("close"),
+        F.sum(F.when(r, F.col("volume"))).alias("volume"),
+        F.count_if(r).alias("minute_count"),
+        F.count_if(big).alias("gap_count"),
+        F.max(F.when(big, F.col("_step"))).alias("max_gap"),
+        *[F.count_if(F.col("_session") == s).alias(s) for s in ("premarket", "afterhours", "overnight")],
+    )
+
+
 def gaps_from_summary(summary: DataFrame) -> DataFrame:
     """:func:`minute_gaps` (within days) from a :func:`regular_day_summary` table."""
     return (

@@ -46,12 +46,15 @@ class Checks:
         self.bars = clean_bars(spark, root)
         self._summary = None
 
-    def regular_days(self) -> DataFrame:
-        """The regular-hours rollup and gaps per ticker-day, built once and shared by every check."""
+    def days_summary(self) -> DataFrame:
+        """Per ticker-day: regular-hours rollup, gaps and other-session bar counts, built once for every check."""
         if self._summary is None:
-            self._summary = materialize(q.regular_day_summary(bar_ops.regular_hours(self.bars)))
+            self._summary = materialize(q.all_day_summary(self.bars))
         return self._summary
 
+    def regular_days(self) -> DataFrame:
+        return self.days_summary().where(F.col("minute_count") > 0)
+
     def recon(self) -> DataFrame:
         return q.reconcile_minute_daily(self.regular_days().drop("gap_count", "max_gap"), self.daily)
 
@@ -63,7 +66,6 @@ class Checks:
         gaps = self.gaps()
         quality = q.minute_quality(self.raw)
         recon = self.recon()
-        sessions = q.session_counts(self.bars)
         life = q.ticker_lifecycle(self.daily)
         return {
             "file_completeness": file_ops.file_completeness(self.listing),
@@ -93,10 +95,11 @@ class Checks:
                 q.listing_status(self.daily), q.lifecycle_buckets(self.daily),
                 life.agg(F.avg("days_active").alias("mean_days_active")),
             ),
-            "trading_hours": sessions.agg(
-                *[F.coalesce(F.sum(F.when(F.col("session") == s, F.col("bars"))), F.lit(0)).alias(s)
-                  for s in ("premarket", "afterhours", "overnight")],
-                F.countDistinct("ticker").alias("tickers_outside_regular"),
+            "trading_hours": self.days_summary().agg(
+                *[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in ("premarket", "afterhours", "overnight")],
+                F.countDistinct(
+                    F.when(F.col("premarket") + F.col("afterhours") + F.col("overnight") > 0, F.col("ticker"))
+                ).alias("tickers_outside_regular"),
             ),
             "data_freshness": attach_row(q.data_freshness(self.daily, self.as_of), q.stale_tickers(self.daily)),
         }

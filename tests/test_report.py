@@ -73,3 +73,23 @@ def test_day_summary_matches_the_single_checks(spark, folder):
     assert_same_rows(spark_rows(q.gaps_from_summary(summary)), spark_rows(q.minute_gaps(regular)))
     rollup = summary.select("ticker", "date", "open", "high", "low", "close", "volume", "minute_count")
     assert_same_rows(spark_rows(rollup), spark_rows(bar_ops.regular_session_ohlcv(bars)))
+
+
+def test_all_day_summary_matches_the_single_checks(spark, folder):
+    from pyspark.sql import functions as F
+
+    from barforge.operators import bars as bar_ops
+    from barforge.operators import quality as q
+    from barforge.plans.adjust import clean_bars
+    from tests.compare import assert_same_rows, spark_rows
+
+    bars = clean_bars(spark, folder)
+    summary = q.all_day_summary(bars)
+    regular = summary.where(F.col("minute_count") > 0)
+    assert_same_rows(spark_rows(q.gaps_from_summary(regular)), spark_rows(q.minute_gaps(bar_ops.regular_hours(bars))))
+    rollup = regular.select("ticker", "date", "open", "high", "low", "close", "volume", "minute_count")
+    assert_same_rows(spark_rows(rollup), spark_rows(bar_ops.regular_session_ohlcv(bars)))
+    sessions = q.session_counts(bars).groupBy("ticker").pivot("session", ["premarket", "afterhours", "overnight"]).sum("bars")
+    per_ticker = summary.groupBy("ticker").agg(*[F.sum(s).alias(s) for s in ("premarket", "afterhours", "overnight")])
+    per_ticker = per_ticker.where(F.col("premarket") + F.col("afterhours") + F.col("overnight") > 0)
+    assert_same_rows(spark_rows(per_ticker), spark_rows(sessions.na.fill(0)))
