@@ -38,7 +38,8 @@ COMMON_SHARE = 1e-6
 ADDED = 0.1
 END = np.uint64(0x5851F42D4C957F2D)
 PAIR = np.uint64(0x9FB21C651E98DF25)
-TOKENS_AT_ONCE = 2_500_000
+TOKENS_AT_ONCE = 1_500_000
+PROBED_AT_ONCE = 100_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -134,6 +135,10 @@ class LanguageModel:
 
     def rounded_counts(self, ngrams: np.ndarray) -> np.ndarray:
         """Counts from the filter, rounded down to a step; 0 for n-grams that it does not hold."""
+        parts = [self.probe(ngrams[i : i + PROBED_AT_ONCE]) for i in range(0, len(ngrams), PROBED_AT_ONCE)]
+        return np.concatenate([np.zeros(0, np.int64), *parts])
+
+    def probe(self, ngrams: np.ndarray) -> np.ndarray:
         found, left, step = np.zeros(len(ngrams), np.int64), np.arange(len(ngrams)), self.least_step
         while len(left) and step <= len(STEPS):
             at = segment_of(ngrams[left])[:, None] * self.width + filter_places(ngrams[left], step, self.width)
@@ -185,12 +190,13 @@ def fit_language_model(counts: DataFrame) -> LanguageModel:
             for pair, ngrams, n in zip(*(batch[k].to_pylist() for k in ("pair", "ngrams", "counts"))):
                 ngrams, n = np.frombuffer(ngrams, np.uint64), np.frombuffer(n, np.int64)
                 top = np.searchsorted(STEPS, n, "right")
-                times = np.maximum(top - least + 1, 0)
-                keys = np.repeat(ngrams, times)
-                at = segment_of(keys)[:, None] * width + filter_places(keys, runs(times) + least, width)
                 owned, segment = np.unique(segment_of(ngrams), return_inverse=True)
                 bits = np.zeros((len(owned), width), bool)
-                bits[np.repeat(segment, times)[:, None], at % width] = True
+                for i in range(0, len(ngrams), PROBED_AT_ONCE):
+                    some = slice(i, i + PROBED_AT_ONCE)
+                    times = np.maximum(top[some] - least + 1, 0)
+                    places = filter_places(np.repeat(ngrams[some], times), runs(times) + least, width)
+                    bits[np.repeat(segment[some], times)[:, None], places] = True
                 common = (n >= most_common) & (not pair)
                 packed = [owned.astype(np.int32), np.packbits(bits, axis=1, bitorder="little"), ngrams[common], n[common]]
                 yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in packed], names=["segments", "bits", "words", "counts"])
