@@ -8,6 +8,8 @@ thus holds the sources close to their targets.  A source that runs out starts ag
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ BLOCK_WORDS = 128
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
 PARTS = 4096
-SLOTS_A_PART = 65536
+SLOT_BITS = 16
+SLOTS_A_PART = 1 << SLOT_BITS
 
 
 def word_count(text: str) -> Column:
@@ -53,19 +56,22 @@ def source_targets(sized: DataFrame) -> DataFrame:
 
 def schedule(spark: SparkSession, sources: DataFrame) -> DataFrame:
     """slot, source place, and the block and round that the slot takes from the source."""
-    so_far = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    bounds = sources.where("target > 0").withColumn("upto", F.sum("target").over(so_far)).withColumn("total", F.sum("target").over(Window.partitionBy()))
-    edges = bounds.agg(
-        F.array_sort(F.collect_list(F.struct((F.col("upto") / F.col("total")).alias("upto"), "place", F.ceil(F.col("source_size") / BLOCK_WORDS).alias("blocks")))).alias("edges"),
-        F.coalesce(F.ceil(F.max("total") / BLOCK_WORDS), F.lit(0)).alias("slots"),
-    )
-    parts = edges.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("slots") / SLOTS_A_PART) - 1, F.lit(0)))))
-    first = F.col("part") * SLOTS_A_PART
-    slots = parts.repartition("part").withColumn("slot", F.explode(F.sequence(first, F.least(first + SLOTS_A_PART, "slots") - 1))).where((F.col("slot") >= first) & (F.col("slot") < F.col("slots")))
+    rows = [r for r in sources.orderBy("place").collect() if r["target"] > 0]  # a row for each source
+    total, edges, upto = sum(r["target"] for r in rows), [], 0.0
+    for r in rows:
+        upto += r["target"]
+        blocks = -(-r["source_size"] // BLOCK_WORDS)
+        edges.append(F.struct(F.lit(2.0 if r is rows[-1] else upto / total).alias("upto"), F.lit(r["place"]).alias("place"), F.lit(blocks).cast("long").alias("blocks")))
+    count = math.ceil(total / BLOCK_WORDS)
+    slots = spark.range(0, count, 1, count // (4 * SLOTS_A_PART) + 1).withColumnRenamed("id", "slot")
+    if not rows:
+        edges = [F.struct(F.lit(2.0).alias("upto"), F.lit(0).alias("place"), F.lit(1).cast("long").alias("blocks"))]
+    part = F.shiftright("slot", SLOT_BITS)
     # the part's own offset first: the product of a large slot number would lose its fraction
-    point = (F.col("part") * (SLOTS_A_PART * GOLDEN % 1) % 1 + (F.col("slot") - first) * GOLDEN) % 1
-    taken = slots.withColumn("point", point).withColumn("edge", F.expr("element_at(filter(edges, e -> e.upto > point or e.upto >= 1 - 1e-12), 1)"))
-    taken = taken.select("slot", "part", F.col("edge.place").alias("place"), F.col("edge.blocks").alias("blocks"))
+    point = (part * (SLOTS_A_PART * GOLDEN % 1) % 1 + F.col("slot") % SLOTS_A_PART * GOLDEN) % 1
+    taken = slots.withColumn("part", part.cast("int")).withColumn("point", point).withColumn("edges", F.array(*edges))
+    edge = F.element_at(F.filter("edges", lambda e: e["upto"] > F.col("point")), 1)
+    taken = taken.withColumn("edge", edge).select("slot", "part", F.col("edge.place").alias("place"), F.col("edge.blocks").alias("blocks"))
     ranked = running_total(taken, ["place"], F.col("part"), ["slot"], F.lit(1), "rank")
     return ranked.select("slot", "place", (F.col("rank") % F.col("blocks")).alias("block"), F.floor(F.col("rank") / F.col("blocks")).alias("round")).where(
         F.col("round") < MOST_REPEATS

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from barforge.llm.words import binary_groups, group_starts
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """One bucket for each shuffle partition, so a task's share follows how the session is sized."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """A few buckets for each shuffle partition, so a bucket's size follows how the session is sized."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def packed_by_bucket(buckets: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -25,15 +23,6 @@ def packed_by_bucket(buckets: np.ndarray, columns: list[np.ndarray], names: list
     return pa.RecordBatch.from_arrays([pa.array(buckets[bounds[:-1]].astype(np.int32)), *packed], names=["bucket", *names])
 
 
-def to_buckets(rows: DataFrame, count: int) -> DataFrame:
-    """The rows of a bucket in one task."""
-    return rows.repartition(count, "bucket")
-
-
-def unpacked(batches: Iterator[pa.RecordBatch], types: dict[str, type]) -> list[np.ndarray]:
-    """All values of a task's packed columns, one array for each."""
-    parts: dict[str, list[bytes]] = {name: [] for name in types}
-    for batch in batches:
-        for name in types:
-            parts[name] += batch[name].to_pylist()
-    return [np.frombuffer(b"".join(parts.pop(name)), kind) for name, kind in types.items()]
+def unpacked(rows: pa.Table, types: dict[str, type]) -> list[np.ndarray]:
+    """All values of the packed columns, one array for each."""
+    return [np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in types.items()]

@@ -11,17 +11,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.routing import bucket_count, packed_by_bucket, to_buckets, unpacked
+from barforge.llm.routing import bucket_count, packed_by_bucket, unpacked
 from barforge.llm.words import Words, add_columns, binary_groups, group_starts, mix, small_blocks, span_hashes
 
 WIDTH = 50
-WINDOWS_AT_ONCE = 1_500_000
+ANCHOR = 5
+WINDOWS_AT_ONCE = 800_000
 OTHER_HASH = np.uint64(0xD6E8FEB86659FD93)
 
 
+def window_anchors(hashes: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """The least hash of the short word spans inside each window.
+
+    Equal windows have equal anchors, and windows next to each other mostly share theirs, so the
+    windows of a document go to few places.
+    """
+    short = min(ANCHOR, width)
+    first = np.arange(max(len(hashes) - short + 1, 0))
+    least, reach, spans = mix(span_hashes(mix(hashes ^ OTHER_HASH), first, first + short)), 1, width - short + 1
+    while 2 * reach <= spans:
+        least = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    return np.minimum(least[at], least[at + spans - reach]) if len(at) else at.astype(np.uint64)
+
+
 def later_occurrences(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of windows sorted by document, those that start in an earlier one too, and the first ones."""
     order = np.argsort(hashes, kind="stable")
@@ -65,7 +82,7 @@ def window_rows(docs: DataFrame, width: int, buckets: int) -> DataFrame:
             plain = words.hashes()
             at, hashes = words.windows(width, plain)
             ids = block["doc_id"].to_numpy(zero_copy_only=False)[np.searchsorted(words.first, at, "right") - 1]
-            held.append((hashes, mix(span_hashes(mix(plain ^ OTHER_HASH), at, at + width)), ids))
+            held.append((hashes, mix(window_anchors(plain, at, width)), ids))
             size += len(at)
             if size > WINDOWS_AT_ONCE:
                 yield from packed(held)
@@ -80,23 +97,18 @@ def window_rows(docs: DataFrame, width: int, buckets: int) -> DataFrame:
 def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """For each document, packed hashes of its windows that also start in a document with a smaller id."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            known = batch["known"]
-            if known.true_count:
-                hashes, ids = unpacked([batch.filter(known)], {"hashes": np.uint64, "docs": np.int64})
-                yield hashes_by_document(hashes, ids)
-            held.append(batch.filter(pa.compute.invert(known)))
-        hashes, ids = unpacked(held, {"hashes": np.uint64, "docs": np.int64})
+    def count(bucket: pa.Table) -> pa.Table:
+        known = bucket["known"]
+        kinds = {"hashes": np.uint64, "docs": np.int64}
+        out = [hashes_by_document(*unpacked(bucket.filter(known), kinds))]
+        hashes, ids = unpacked(bucket.filter(pc.invert(known)), kinds)
         order = np.argsort(ids, kind="stable")
         hashes, ids = hashes[order], ids[order]
         repeats, _ = later_occurrences(hashes, ids)
-        if len(repeats):
-            yield hashes_by_document(hashes[repeats], ids[repeats])
+        return pa.Table.from_batches([*out, hashes_by_document(hashes[repeats], ids[repeats])])
 
-    buckets = bucket_count(docs.sparkSession)
-    found = to_buckets(window_rows(docs, width, buckets), buckets).mapInArrow(count, "doc_id long, hashes binary")
+    packed = window_rows(docs, width, bucket_count(docs.sparkSession))
+    found = packed.groupBy("bucket").applyInArrow(count, "doc_id long, hashes binary")
     return found.groupBy("doc_id").agg(F.collect_list("hashes").alias("repeated"))
 
 
