@@ -180,8 +180,8 @@ def late_arrivals(raw: DataFrame, lag_hours: float = 48.0) -> DataFrame:
     )
 
 
-def compactable_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows as compaction writes them: path ticker and year, no cleaning; bad-year files left out."""
+def compactable_rows(raw: DataFrame, *order: str) -> DataFrame:
+    """Raw rows as compaction writes them: path ticker and year, no cleaning; bad-year files left out.  `order` names columns to keep for sorting."""
     return raw.select(
         path_ticker("src_file").alias("ticker"),
         "ts",
@@ -191,6 +191,7 @@ def compactable_rows(raw: DataFrame) -> DataFrame:
         "close",
         "volume",
         path_year("src_file").alias("year"),
+        *order,
     ).where(F.col("year").isNotNull())
 
 

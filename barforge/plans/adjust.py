@@ -211,13 +211,16 @@ def run_adjusted_minute_bars(
     a run over one year never replaces another year's partition with a few
     stray bars.  Only files of the requested source years count as processed.
 
-    1. Refuse to run when the bars around most conclusive splits already look
+    1. Check every source file; raise when one failed and ``fail_on_errors``,
+       before anything is written.
+    2. Refuse to run when the bars around most conclusive splits already look
        adjusted (unless ``override_guard``).
-    2. Write the adjusted bars partitioned by ticker and year, replacing only
-       the partitions rewritten, then commit the version.
-    3. Save the cleaned splits and the factors used beside the snapshot.
-    4. Append the processed source files to the ledger, and return the per-file
-       status; raise when a file failed and ``fail_on_errors``.
+    3. Write the adjusted bars partitioned by ticker and year, replacing only
+       the partitions rewritten, with the cleaned splits and the factors used.
+    4. Append the processed source files to the ledger.
+    5. Commit the version once it holds every source year.  A version that runs
+       over single years have only begun to fill stays uncommitted, so no
+       reader takes it for a full one.
     """
     ensure_utc(spark)
     version = version or _dt.date.today().isoformat()
@@ -228,6 +231,10 @@ def run_adjusted_minute_bars(
         around = sorted({y + d for y in wanted for d in (-1, 0, 1)})
         scanned = scanned.where(F.col("year").isin(around))
         processed = scanned.where(F.col("year").isin(wanted))
+    status = file_status(processed)
+    errors = status.where(F.col("status") == "ERROR").count()
+    if errors and fail_on_errors:
+        raise FileErrors(f"{errors} source files failed")
     clean = split_ops.clean_splits(raw_splits)
     bars = bar_ops.dedup_by_exchange_day(scanned.where(F.col("year").isNotNull()))
     verdict = split_ops.adjustment_verdict(split_ops.adjustment_state(bars, clean)).first()
@@ -243,16 +250,21 @@ def run_adjusted_minute_bars(
     sink.write_partitioned(adjusted, path)
     clean.write.mode("overwrite").parquet(os.path.join(path, "_splits"))
     factors.write.mode("overwrite").parquet(os.path.join(path, "_factors"))
-    sink.commit_version(spark, out_root, version, note="adjusted minute bars")
-    status = file_status(processed)
-    errors = status.where(F.col("status") == "ERROR").count()
     if ledger_path:
         append_ledger(status.where(F.col("status") == "OK").select("path"), ledger_path)
-    if errors and fail_on_errors:
-        raise FileErrors(f"{errors} source files failed")
+    if years is None or missing_years(raw_bars, path, wanted).isEmpty():
+        sink.commit_version(spark, out_root, version, note="adjusted minute bars")
     return {"version": version, "path": path, "status": status, "errors": errors}
 
 
+def missing_years(raw_bars: DataFrame, path: str, written: list[int]) -> DataFrame:
+    """Source years that neither this run nor an earlier one of the same version has written."""
+    spark = raw_bars.sparkSession
+    source = minute_src.scan_minute_bars(raw_bars).select("year").where("year is not null").distinct()
+    stored = spark.read.schema("ts timestamp, ticker string, year int").parquet(path).select("year").distinct()
+    return source.where(~F.col("year").isin(written)).join(stored, "year", "left_anti")
+
+
 def append_ledger(paths: DataFrame, ledger_path: str) -> None:
     """Append processed paths (with the time) to a Parquet ledger."""
     paths.select("path", F.current_timestamp().alias("processed_at")).write.mode("append").parquet(ledger_path)
@@ -274,12 +286,6 @@ def run_adjusted_daily_bars(
     return {"version": version, "path": path}
 
 
-def ledger_or_empty(spark: SparkSession, ledger_path: str | None) -> DataFrame:
-    if ledger_path and path_exists(spark, ledger_path):
-        return spark.read.parquet(ledger_path).select("path")
-    return spark.createDataFrame([], "path string")
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results
 

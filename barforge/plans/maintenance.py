@@ -84,10 +84,9 @@ def run_compaction(spark: SparkSession, raw: DataFrame, out_root: str, overwrite
     """Rewrite raw minute rows as one zstd Parquet file per (ticker, year) partition.
 
     Partitions already present under ``out_root`` are skipped unless
-    ``overwrite``.  Rows are clustered with the ``rebalance`` hint, so each
-    partition is written by one task as one file, except that adaptive
-    execution splits a partition far above the advisory size (a ticker with a
-    large share of all rows) into several files rather than one huge task.
+    ``overwrite``.  Each partition holds one ticker's year, is written by one
+    task and keeps the order of its source files, so that removing copies of a
+    bar gives the same result from the compacted file as from the raw ones.
     Only the partitions written are replaced.  Afterwards every written
     partition is read back and checked against its input row count.  The
     output never goes into the tree being read: an ``out_root`` inside
@@ -96,13 +95,16 @@ def run_compaction(spark: SparkSession, raw: DataFrame, out_root: str, overwrite
     if source_root and _nested(out_root, source_root):
         raise ValueError(f"compaction output {out_root} overlaps the source tree {source_root}")
     ensure_utc(spark)
-    rows = file_ops.compactable_rows(raw)
+    rows = file_ops.compactable_rows(raw, "src_file", "src_row")
     done = None
     if not overwrite and path_exists(spark, out_root):
         done = spark.read.schema("ticker string, year int").parquet(out_root).select("ticker", "year").distinct()
         rows = rows.join(done, ["ticker", "year"], "left_anti")
     expected = rows.groupBy("ticker", "year").agg(F.count(F.lit(1)).alias("rows"))
-    sink.write_partitioned(rows, out_root, ("ticker", "year"), mode="overwrite", compression="zstd")
+    # one task for each partition, so one file; in source order, which decides between copies of a bar
+    ordered = rows.repartition("ticker", "year").sortWithinPartitions("ticker", "year", "src_file", "src_row")
+    ordered = ordered.drop("src_file", "src_row")
+    sink.write_partitioned(ordered, out_root, ("ticker", "year"), mode="overwrite", compression="zstd", rebalance=False)
     written = (
         spark.read.schema("ts timestamp, ticker string, year int")
         .parquet(out_root)

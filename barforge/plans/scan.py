@@ -8,6 +8,7 @@ only.  The ``*_SQL`` constants give the same results in DuckDB.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,20 @@ class Inputs:
         self.splits = splits if splits is not None else clean_split_table(spark, root)
         self.adjusted = bar_ops.with_exchange_clock(adjust_minute_bars(self.bars, self.splits, keep_date=True))
         self.daily = bar_ops.daily_ohlcv(self.adjusted.drop("sod", "minute_of_day"))
-        self.fundamentals = read_table(spark, root, "fundamentals")
-        self.quotes = read_table(spark, root, "quotes")
-        self.catalysts = read_table(spark, root, "catalysts")
         self._mornings: dict[str, DataFrame] = {}
 
+    @cached_property
+    def fundamentals(self) -> DataFrame:
+        return read_table(self.spark, self.root, "fundamentals")
+
+    @cached_property
+    def quotes(self) -> DataFrame:
+        return read_table(self.spark, self.root, "quotes")
+
+    @cached_property
+    def catalysts(self) -> DataFrame:
+        return read_table(self.spark, self.root, "catalysts")
+
     def mornings(self, cutoff: str = "10:00") -> DataFrame:
         """Per ticker-day morning table, built once per cutoff and materialized.
 
@@ -182,11 +192,20 @@ def scan_outcomes(spark: SparkSession, root: str, cutoff: str = "10:00", k: int
 
 
 def continuation_examples(spark: SparkSession, root: str, min_surge: float = 2.0) -> DataFrame:
-    """Screened ticker-days with their cutoff features and whether the surge held into the session close."""
+    """Screened ticker-days with their cutoff features and whether the surge held into the session close.
+
+    Prices and volumes are those of the day itself, so a later split changes none of them; ratios
+    between days come from adjusted bars, in which such a split cancels.
+    """
     inp = Inputs(spark, root)
-    session = bar_ops.regular_session_ohlcv(inp.adjusted.drop("sod", "minute_of_day"))
-    return cont.continuation_examples(inp.features(), sig.gap_up(inp.daily), session, inp.quotes, inp.catalysts,
-                                      min_surge)
+    unsplit = bar_ops.with_exchange_clock(adjust_minute_bars(inp.bars, inp.splits.limit(0), keep_date=True))
+    mornings = materialize(sig.mornings_known_then(unsplit, inp.adjusted))
+    rel = sig.relative_volume(mornings.select("ticker", "date", F.col("adj_volume").alias("morning_volume")))
+    surge = mornings.select("ticker", "date", "day_open", "price_cutoff", "p_surge", "morning_volume", "morning_high")
+    features = sig.screen_features(surge, rel.select("ticker", "date", "v_rel"),
+                                   mornings.select("ticker", "date", "retrace_pct", "below_open"), inp.fundamentals)
+    session = bar_ops.regular_session_ohlcv(unsplit.drop("sod", "minute_of_day"))
+    return cont.continuation_examples(features, sig.gap_up(inp.daily), session, inp.quotes, inp.catalysts, min_surge)
 
 
 def continuation_model(spark: SparkSession, root: str, min_surge: float = 2.0, holdout_fraction: float = 0.25) -> DataFrame:
@@ -259,7 +278,8 @@ def morning_scan(spark: SparkSession, root: str, date: _dt.date | str | None = N
 def run_morning_scan(spark: SparkSession, root: str, out_path: str, date, cutoff: str = "10:00", k: int = 10) -> DataFrame:
     """Write one date's candidates into a table partitioned by date, replacing only that date."""
     picks = morning_scan(spark, root, date, cutoff, k)
-    sink.write_partitioned(picks, out_path, ("date",), mode="overwrite", rebalance=False)
+    # Written to the date's own folder, so that a date without candidates replaces earlier ones too.
+    picks.drop("date").write.mode("overwrite").option("compression", "zstd").parquet(f"{out_path}/date={date}")
     return picks
 
 

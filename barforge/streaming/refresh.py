@@ -28,6 +28,7 @@ from barforge.functions.columns import exchange_date
 from barforge.operators import bars as bar_ops
 from barforge.operators.splits import split_factors
 from barforge.plans.adjust import DAILY_COLUMNS, adjust_minute_bars
+from barforge.session import materialize
 from barforge.sinks import parquet as sink
 from barforge.sources.minute import scan_minute_bars
 from barforge.sources.tables import path_exists
@@ -40,10 +41,6 @@ HISTORY_SCHEMA = (
     "ts timestamp, open double, high double, low double, close double, volume double, year int, seq_file string, "
     "seq_row int, ticker string, d_year int, batch bigint"
 )
-# Touched partitions of one micro-batch are gathered on the driver to prune
-# the history read; a batch touching more than this is refused (lower
-# maxFilesPerTrigger instead).
-MAX_TOUCHED_PARTITIONS = 100_000
 
 
 def to_history(raw: DataFrame, batch_id: int) -> DataFrame:
@@ -56,23 +53,12 @@ def append_history(rows: DataFrame, history_path: str) -> None:
     sink.write_partitioned(rows, history_path, ("ticker", "d_year", "batch"), mode="overwrite")
 
 
-def touched_partitions(rows: DataFrame) -> list[tuple[str, int]]:
-    keys = rows.select("ticker", "d_year").distinct()
-    if keys.limit(MAX_TOUCHED_PARTITIONS + 1).count() > MAX_TOUCHED_PARTITIONS:
-        raise RuntimeError("micro-batch touches too many partitions; lower maxFilesPerTrigger")
-    return [(r["ticker"], r["d_year"]) for r in keys.collect()]
+def history_of(spark: SparkSession, history_path: str, keys: DataFrame) -> DataFrame:
+    """History rows of the (ticker, exchange year) partitions in ``keys``.
 
-
-def history_of(spark: SparkSession, history_path: str, keys: list[tuple[str, int]]) -> DataFrame:
-    """History rows of the given (ticker, exchange year) partitions (pruned at planning time)."""
-    hist = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-    cond = F.lit(False)
-    by_year: dict[int, list[str]] = {}
-    for t, y in keys:
-        by_year.setdefault(y, []).append(t)
-    for y, tickers in by_year.items():
-        cond = cond | ((F.col("d_year") == y) & F.col("ticker").isin(tickers))
-    return hist.where(cond)
+    Both are partition columns, so the join prunes the folders that are read.
+    """
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).join(keys, ["ticker", "d_year"], "left_semi")
 
 
 def rebuild_daily(history_rows: DataFrame, clean_splits: DataFrame) -> DataFrame:
@@ -93,28 +79,33 @@ def refresh_batch(
     """Process one micro-batch of raw rows; returns the number of partitions rewritten."""
     rows = to_history(raw, batch_id)
     append_history(rows, history_path)
-    keys = touched_partitions(rows)
-    if keys:
+    keys = materialize(rows.select("ticker", "d_year").distinct())
+    touched = keys.count()
+    if touched:
         daily = rebuild_daily(history_of(spark, history_path, keys), clean_splits)
         sink.write_partitioned(daily, out_path, ("ticker", "year"), mode="overwrite")
     if ledger_path:
         files = raw.select(F.col("src_file").alias("path")).distinct()
         files.select("path", F.current_timestamp().alias("processed_at")).write.mode("append").parquet(ledger_path)
-    return len(keys)
+    return touched
 
 
 def seed(spark: SparkSession, raw_done: DataFrame, clean_splits: DataFrame, history_path: str, out_path: str,
          factors_path: str | None = None) -> None:
     """Start from rows already processed by an earlier run (files in the ledger): history and output.
 
+    A marker beside the history is written last; a run that stopped before it
+    starts over and replaces what it had written.
     With ``factors_path`` the split factors used are saved, so a later split
     change can be detected (see :func:`refresh_changed_splits`).
     """
-    if path_exists(spark, history_path):
+    seeded = history_path.rstrip("/") + "-seeded"
+    if path_exists(spark, seeded):
         return
     refresh_batch(spark, raw_done, -1, clean_splits, history_path, out_path, None)
     if factors_path:
         split_factors(clean_splits).select("ticker", "change_dt", "post_factor").write.mode("overwrite").parquet(factors_path)
+    spark.range(1).write.mode("overwrite").parquet(seeded)
 
 
 def changed_split_tickers(current: DataFrame, saved: DataFrame) -> DataFrame:
@@ -146,11 +137,11 @@ def refresh_changed_splits(
         )
         changed = changed_split_tickers(current, saved)
         hist_keys = spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select("ticker", "d_year").distinct()
-        keys = touched_partitions(hist_keys.join(changed, "ticker", "left_semi"))
-        if keys:
+        keys = materialize(hist_keys.join(changed, "ticker", "left_semi"))
+        rewritten = keys.count()
+        if rewritten:
             daily = rebuild_daily(history_of(spark, history_path, keys), clean_splits)
             sink.write_partitioned(daily, out_path, ("ticker", "year"), mode="overwrite")
-            rewritten = len(keys)
     current.write.mode("overwrite").parquet(factors_path)
     return rewritten
 

@@ -22,9 +22,10 @@ from barforge.operators import bars as bar_ops
 from barforge.operators import signals as sig
 from barforge.plans.adjust import adjust_minute_bars
 from barforge.session import EXCHANGE_TZ
+from barforge.session import materialize
 from barforge.sinks import parquet as sink
 from barforge.sources.tables import path_exists
-from barforge.streaming.refresh import RAW_MINUTE_SCHEMA, append_history, history_of, to_history, touched_partitions
+from barforge.streaming.refresh import RAW_MINUTE_SCHEMA, append_history, history_of, to_history
 
 MORNING_SCHEMA = (
     "date date, day_open double, price_cutoff double, p_surge double, morning_volume double, morning_high double, "
@@ -67,8 +68,8 @@ def scan_batch(spark: SparkSession, raw: DataFrame, batch_id: int, tables: ScanT
                fundamentals: DataFrame, quotes: DataFrame, catalysts: DataFrame, cutoff: str = "10:00", k: int = 10) -> None:
     rows = to_history(raw, batch_id)
     append_history(rows, tables.history)
-    keys = touched_partitions(rows)
-    if not keys:
+    keys = materialize(rows.select("ticker", "d_year").distinct())
+    if keys.isEmpty():
         return
     mornings = rebuild_mornings(history_of(spark, tables.history, keys), clean_splits, cutoff)
     sink.write_partitioned(mornings, tables.mornings, ("ticker", "year"), mode="overwrite")
@@ -86,7 +87,9 @@ def scan_batch(spark: SparkSession, raw: DataFrame, batch_id: int, tables: ScanT
         pending = dates
     due = dates.where(F.col("date") >= first_touched).unionByName(pending).distinct()
     due = due.where(cutoff_instant(F.col("date"), cutoff) <= watermark)
-    picks = sig.selection_from_mornings(all_mornings, fundamentals, quotes, catalysts, k).join(due, "date", "left_semi")
+    picks = sig.selection_from_mornings(all_mornings, fundamentals, quotes, catalysts, k)
+    # A date without candidates gets one empty row, which replaces what an earlier emission stored.
+    picks = due.join(picks, "date", "left")
     sink.write_partitioned(picks.select("ticker", "rank", "p_surge", "rules", "date"), tables.candidates, ("date",),
                            mode="overwrite", rebalance=False)
     due.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).write.mode("append").parquet(tables.emitted)
@@ -107,4 +110,6 @@ def start_scan(spark: SparkSession, landing_path: str, tables: ScanTables, clean
 
 
 def read_candidates(spark: SparkSession, tables: ScanTables) -> DataFrame:
-    return spark.read.schema(CANDIDATE_SCHEMA).parquet(tables.candidates).select("ticker", "date", "rank", "p_surge", "rules")
+    return spark.read.schema(CANDIDATE_SCHEMA).parquet(tables.candidates).where("ticker is not null").select(
+        "ticker", "date", "rank", "p_surge", "rules"
+    )
