@@ -249,7 +249,3 @@ def expand_copies(merged: DataFrame) -> DataFrame:
         "ticker", "date", "split_to", "split_from", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_k")
     ).drop("_k")
     return rows.withColumn("split_step", F.lit(1.0) / (F.col("split_to") / F.col("split_from")))
-
-
-def union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)

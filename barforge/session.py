@@ -34,18 +34,6 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named in ``spark.checkpoint.dir``.
-
-    On a cluster this must be a shared file system; jobs never fall back to a
-    machine-local folder.  Tests set it themselves before calling jobs.
-    """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return value
-
-
 def materialize(df):
     """Cut the lineage of a table that several jobs read.
 

@@ -99,12 +99,3 @@ def union_by_name(frames, types: dict[str, str] | None = None, time_unit: str =
     for df in frames[1:]:
         out = out.unionByName(aligned(df))
     return out
-
-
-def read_file_groups(spark, groups) -> DataFrame:
-    """Read each list of Parquet paths with its own schema and stack them by name.
-
-    ``groups`` holds path lists whose files share a schema (for example one
-    list per footer schema found by the conformance check).
-    """
-    return union_by_name([spark.read.parquet(*paths) for paths in groups if paths])
