@@ -20,7 +20,7 @@ from barforge.operators import splits as split_ops
 from barforge.session import EXCHANGE_TZ, ensure_utc
 from barforge.sinks import parquet as sink
 from barforge.sources import minute as minute_src
-from barforge.sources.tables import path_exists, read_table, table_exists
+from barforge.sources.tables import read_table, table_exists
 
 ADJUSTED_COLUMNS = ("ticker", "ts", "open", "high", "low", "close", "volume", "year")
 DAILY_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "year")
