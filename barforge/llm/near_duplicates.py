@@ -5,7 +5,8 @@ rate that grows with how often the text repeats it, to random registers, and a r
 shingle that arrives first.  A shingle stops once its next arrival is later than every register's.
 Two texts agree in a register with the probability Jaccard similarity of their weighted shingles.
 Texts that agree in a whole band of registers are candidates; the exact Jaccard similarity of
-their shingle sets decides, and linked texts form a class.
+their shingle sets decides, and linked texts form a class.  Where many texts share a band, each
+first meets a few neighbours; what stays in different classes then is compared in blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ BANDS = 25
 BAND_ROWS = 5
 #: How many texts before it, in a bucket sorted by size, a text is compared with besides the first.
 NEIGHBOURS = 16
+#: About how many texts of a larger bucket are compared with as many others at once.
+BLOCK_TEXTS = 256
+ITEMS_AT_ONCE = 8192
 OTHER_HASH = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -85,7 +90,8 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 
     Rows are sorted by band key and size over all tasks, so a bucket of any size spreads out.
     Each text meets the first of its bucket and those just before it, if their sizes allow the
-    similarity: in buckets of up to NEIGHBOURS + 1 texts these are all pairs.
+    similarity: in buckets of up to NEIGHBOURS + 1 texts these are all pairs.  For larger ones
+    see links_between_classes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +145,59 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where(common >= SIMILARITY * every).select("a", "b")
 
 
+def common_items(a: tuple[np.ndarray, np.ndarray, int], b: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
+    """How many items each text of one block shares with each of another; blocks are (text, item, texts)."""
+    both, total = np.intersect1d(a[1], b[1]), np.zeros((a[2], b[2]), np.float32)
+    for at in range(0, len(both), ITEMS_AT_ONCE):
+        part, sides = both[at : at + ITEMS_AT_ONCE], []
+        for owner, items, texts in (a, b):
+            place = np.minimum(np.searchsorted(part, items), len(part) - 1)
+            known = part[place] == items
+            side = np.zeros((texts, len(part)), np.float32)
+            side[owner[known], place[known]] = 1
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def links_between_classes(texts: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) that join different classes within buckets of more than NEIGHBOURS + 1 texts.
+
+    The texts outside a bucket's largest class meet all texts of the bucket, block by block.  One
+    pair for each two classes leaves a comparison, so a large group of near copies yields few rows.
+    """
+    rows = texts.select("doc_id", F.explode("bands").alias("key")).join(labels, "doc_id", "left")
+    rows = rows.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    classes = rows.groupBy("key", "class_id").agg(F.count("*").alias("n"))
+    buckets = classes.groupBy("key").agg(F.sum("n").alias("texts"), F.max_by("class_id", "n").alias("largest"), F.count("*").alias("classes"))
+    buckets = buckets.where((F.col("classes") > 1) & (F.col("texts") > NEIGHBOURS + 1))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("texts") / BLOCK_TEXTS))
+    member = F.struct("doc_id", "class_id", "items", (F.col("class_id") != F.col("largest")).alias("outside"))
+    blocks = rows.join(buckets, "key").join(sets, "doc_id").groupBy("key", part.alias("part")).agg(F.collect_list(member).alias("members"))
+    blocks = materialize(blocks)
+    outside = blocks.select("key", F.col("part").alias("outside_part"), F.filter("members", lambda m: m["outside"]).alias("outside")).where("size(outside) > 0")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                sides = []
+                for name in ("outside", "members"):
+                    ids, classes, items, _ = batch[name][row].values.flatten()
+                    sizes = pc.list_value_length(items).to_numpy()
+                    block = np.repeat(np.arange(len(ids)), sizes), items.flatten().to_numpy(), len(ids)
+                    sides.append((ids.to_numpy(), classes.to_numpy(), sizes, block))
+                (a, class_a, size_a, block_a), (b, class_b, size_b, block_b) = sides
+                common = common_items(block_a, block_b).astype(np.float64)
+                alike = common >= SIMILARITY * (size_a[:, None] + size_b - common)
+                i, j = np.nonzero(alike & (class_a[:, None] != class_b))
+                _, one = np.unique(np.stack((class_a[i], class_b[j])), axis=1, return_index=True)
+                a, b = a[i[one]], b[j[one]]
+                yield pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b)], names=["a", "b"])
+
+    meetings = outside.join(blocks, "key").repartition("key", "outside_part", "part")
+    return meetings.select("outside", "members").mapInArrow(compare, "a long, b long")
+
+
 def linked_classes(links: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest id that the links lead to, for every document with a link."""
     both = materialize(links.union(links.select("b", "a")).toDF("doc_id", "other").distinct())
@@ -165,7 +224,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sketches = materialize(sketch_texts(docs))
     first = sketches.groupBy("digest", "digest2").agg(F.min("doc_id").alias("text_id"))
     copies = sketches.join(first, ["digest", "digest2"])
-    distinct = copies.where("doc_id = text_id").dropDuplicates(["doc_id"])
+    distinct = materialize(copies.where("doc_id = text_id").dropDuplicates(["doc_id"]))
     pairs = materialize(candidate_pairs(distinct))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(shingle_sets(docs, wanted))
@@ -175,7 +234,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     for name in ("a", "b"):
         apart = apart.join(labels.toDF(name, f"class_{name}"), name, "left")
     apart = apart.where("not (class_a <=> class_b) or class_a is null").select("a", "b")
-    labels = linked_classes(links.union(similar_pairs(apart, sets)))
+    far = links_between_classes(distinct, labels, sets)
+    labels = linked_classes(links.union(similar_pairs(apart, sets)).union(far))
     known = copies.select("doc_id", "text_id").join(labels.withColumnRenamed("doc_id", "text_id"), "text_id", "left")
     ids = docs.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
     return ids.join(known.distinct(), "doc_id", "left").select(
