@@ -161,3 +161,19 @@ def test_empty_tables_give_no_rows(docs):
         language_model.score_texts(none, F.lit(True)), mixing.mix_sources(none), sharding.shard_documents(none),
     ):
         assert result.count() == 0
+
+
+def test_large_buckets_lose_no_link_between_classes(spark):
+    draw = random.Random(8)
+    base = list(range(60))
+    sets = {i: sorted({x if draw.random() > 0.08 else 100 + draw.randrange(400) for x in base}) for i in range(600)}
+    together = {i: 0 for i in range(0, 600, 2)}  # half of the texts are in one class already
+    texts = spark.createDataFrame([(i, [1]) for i in sets], "doc_id long, bands array<long>")
+    labels = spark.createDataFrame(list(together.items()), "doc_id long, class_id long")
+    items = spark.createDataFrame(list(sets.items()), "doc_id long, items array<int>")
+    classes = lambda a, b: tuple(sorted((together.get(a, a), together.get(b, b))))
+    similar = lambda a, b: len(set(sets[a]) & set(sets[b])) >= near_duplicates.SIMILARITY * len(set(sets[a]) | set(sets[b]))
+    found = near_duplicates.links_between_classes(texts, labels, items).collect()
+    assert all(r["a"] < r["b"] and similar(r["a"], r["b"]) for r in found)
+    expected = {classes(a, b) for a in sets for b in range(a) if classes(a, b)[0] != classes(a, b)[1] and similar(a, b)}
+    assert expected and {classes(r["a"], r["b"]) for r in found} == expected
