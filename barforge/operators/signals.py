@@ -413,16 +413,23 @@ def threshold_sweep(surge: DataFrame, rel: DataFrame, daily: DataFrame, surges=(
         forward_return(F.col("price_cutoff"), F.col("exit")).alias("ret"),
         F.explode(F.filter(arr, lambda g: ok((F.col("p_surge") > g["surge"]) & (F.col("v_rel") > g["multiple"])))).alias("g"),
     )
-    per = passed.groupBy(F.col("g.surge").alias("surge"), F.col("g.multiple").alias("multiple")).agg(
+    grid = surge.sparkSession.createDataFrame(points, "surge double, multiple double")
+    return score_signals(passed.select("g.*", "ret"), grid)
+
+
+def score_signals(passed: DataFrame, grid: DataFrame) -> DataFrame:
+    """Signals, hits, hit rate and mean return for every point of a small parameter ``grid``.
+
+    ``passed`` has one row for each signal and grid point: the grid's columns and ``ret``.
+    """
+    per = passed.groupBy(*grid.columns).agg(
         F.count(F.lit(1)).alias("signals"),
         F.count_if(F.col("ret") > 0).alias("hits"),
         F.avg("ret").alias("mean_return"),
     )
-    grid = surge.sparkSession.createDataFrame(points, "surge double, multiple double")
-    out = F.broadcast(grid).join(per, ["surge", "multiple"], "left")
+    out = F.broadcast(grid).join(per, grid.columns, "left")
     return out.select(
-        "surge",
-        "multiple",
+        *grid.columns,
         F.coalesce("signals", F.lit(0)).cast("bigint").alias("signals"),
         F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
         F.try_divide(F.col("hits").cast("double"), F.col("signals").cast("double")).alias("hit_rate"),

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from barforge.functions.columns import PRICE_COLUMNS, parse_split_date, round_half_even
+from barforge.functions.columns import (
+    PRICE_COLUMNS,
+    exchange_date,
+    hhmm_seconds,
+    nan_to_null,
+    parse_split_date,
+    round_half_even,
+    seconds_of_day,
+)
 from barforge.functions.joins import MAX_BROADCAST_ROWS, has_at_most
 
 RAW_SPLIT_COLUMNS = ("ticker", "execution_date", "split_to", "split_from")
@@ -248,3 +256,29 @@ def expand_copies(merged: DataFrame) -> DataFrame:
         "ticker", "date", "split_to", "split_from", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_k")
     ).drop("_k")
     return rows.withColumn("split_step", F.lit(1.0) / (F.col("split_to") / F.col("split_from")))
+
+
+def split_announcements(notices: DataFrame, cutoff: str = "10:00") -> DataFrame:
+    """Splits as they were known on each date, from company notices.
+
+    A notice counts from its New York date, or from the next day when it came out at ``cutoff`` or
+    later.  Of several notices about a split that count from the same day the last one holds, until
+    ``known_to``, the day from which a newer one counts.  A cancelled or unusable notice gives no row
+    but still ends the one before it.  The splits known on day d are the rows with
+    ``known_from <= d`` and ``known_to`` NULL or after d.
+    """
+    late = (seconds_of_day("announced_at") >= hhmm_seconds(cutoff)).cast("int")
+    counted = notices.withColumn("known_from", F.date_add(exchange_date("announced_at"), late))
+    content = F.struct("ticker", "status", F.col("execution_date").alias("date"),
+                       nan_to_null("split_to").alias("split_to"), nan_to_null("split_from").alias("split_from"))
+    last = counted.groupBy("split_id", "known_from").agg(
+        F.max_by(content, F.struct("announced_at", "notice_id")).alias("n")
+    )
+    by_day = Window.partitionBy("split_id").orderBy("known_from")
+    held = last.select("split_id", "known_from", F.lead("known_from").over(by_day).alias("known_to"), "n.*")
+    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    usable = ~cancelled & F.col("date").isNotNull() & (F.col("split_to") > 0) & (F.col("split_from") > 0)
+    return held.where(usable).select(
+        "split_id", "ticker", "date", "split_to", "split_from", "known_from", "known_to",
+        F.datediff("date", "known_from").alias("lead_days"),
+    )

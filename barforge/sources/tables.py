@@ -21,6 +21,7 @@ TABLES = (
     "catalysts",
     "file_listing",
     "file_ledger",
+    "split_notices",
 )
 
 

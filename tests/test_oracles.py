@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from barforge.plans import adjust, maintenance, scan, validate
+from barforge.plans import adjust, backtest, history, maintenance, scan, validate
 from tests.compare import assert_same_rows, duck_rows, duck_views, spark_rows
 
 CASES = [
@@ -83,6 +83,12 @@ CASES = [
     (scan.entry_exit_sweep, scan.ENTRY_EXIT_SWEEP_SQL),
     (scan.threshold_search, scan.THRESHOLD_SEARCH_SQL),
     (scan.split_volume_check, scan.SPLIT_VOLUME_CHECK_SQL),
+    (backtest.combination_sweep, backtest.COMBINATION_SWEEP_SQL),
+    (backtest.selection_backtest, backtest.SELECTION_BACKTEST_SQL),
+    (backtest.surge_onsets, backtest.SURGE_ONSETS_SQL),
+    (history.daily_history, history.DAILY_HISTORY_SQL),
+    (history.restate_for_new_splits, history.RESTATED_DAYS_SQL),
+    (history.split_announcements, history.SPLIT_ANNOUNCEMENTS_SQL),
 ]
 
 
