@@ -231,10 +231,10 @@ def technical_context(daily: DataFrame, short: int = 50, long: int = 200, lookba
 def latest_snapshot(rows: DataFrame, fundamentals: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach to each (ticker, date) row the ticker's fundamentals snapshot with the latest as_of <= date.
 
-    An as-of join: match every snapshot dated on or before the row, then keep
-    the latest per row with ``max(struct(as_of, ...))``.  Snapshots are few per
-    ticker, so the match stays small; the snapshot table is broadcast when its
-    size is checked to be small, and shuffled on ticker otherwise.
+    Every snapshot holds until the ticker's next one, so each row matches one
+    at most, however often snapshots are taken.  The snapshot table is
+    broadcast when its size is checked to be small, and shuffled on ticker
+    otherwise.
     """
     f = fundamentals.select(
         F.col("ticker").alias("f_ticker"),
@@ -244,14 +244,13 @@ def latest_snapshot(rows: DataFrame, fundamentals: DataFrame, max_broadcast_rows
         F.lower(F.trim("sector")).alias("sector"),
         nan_to_null("short_interest").alias("short_interest"),
     )
-    side = F.broadcast(f) if has_at_most(fundamentals, max_broadcast_rows) else f
-    keys = rows.select("ticker", "date").distinct()
-    matched = keys.join(side, (F.col("ticker") == F.col("f_ticker")) & (F.col("as_of") <= F.col("date")), "inner")
-    best = matched.groupBy("ticker", "date").agg(
-        F.max(F.struct("as_of", "f_size", "m_cap", "sector", "short_interest")).alias("s")
-    )
-    snap = best.select("ticker", "date", "s.f_size", "s.m_cap", "s.sector", "s.short_interest")
-    return rows.join(snap, ["ticker", "date"], "left")
+    values = ("f_size", "m_cap", "sector", "short_interest")
+    one = f.groupBy("f_ticker", "as_of").agg(F.max(F.struct(*values)).alias("s"))
+    next_one = F.lead("as_of").over(Window.partitionBy("f_ticker").orderBy("as_of"))
+    held = one.select("f_ticker", "as_of", next_one.alias("valid_to"), "s.*")
+    side = F.broadcast(held) if has_at_most(fundamentals, max_broadcast_rows) else held
+    holds = (F.col("as_of") <= F.col("date")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("date")))
+    return rows.join(side, (F.col("ticker") == F.col("f_ticker")) & holds, "left").select(*rows.columns, *values)
 
 
 def stock_profile_filter(

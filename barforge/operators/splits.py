@@ -162,6 +162,16 @@ def adjust_prices(bars: DataFrame, decimals: int = 6) -> DataFrame:
     return bars.withColumns(cols)
 
 
+def bars_near_splits(bars: DataFrame, clean: DataFrame, window_days: int = 5) -> DataFrame:
+    """Bars dated up to ``window_days`` calendar days before or after a split of their ticker.
+
+    Applied to raw bars, it spares the deduplication all others.
+    """
+    around = F.sequence(F.date_sub("date", window_days), F.date_add("date", window_days))
+    days = clean.select(F.col("ticker"), F.explode(around).alias("date")).distinct()
+    return bars.withColumn("date", exchange_date("ts")).join(days, ["ticker", "date"], "left_semi")
+
+
 def adjustment_state(
     bars: DataFrame,
     clean: DataFrame,

@@ -167,7 +167,9 @@ def adjusted_session_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def adjustment_state_check(spark: SparkSession, root: str) -> DataFrame:
     """Per split, whether the stored bars around it already look split-adjusted."""
-    return split_ops.adjustment_state(clean_bars(spark, root), clean_split_table(spark, root))
+    clean = clean_split_table(spark, root)
+    near = split_ops.bars_near_splits(scanned_bars(spark, root), clean)
+    return split_ops.adjustment_state(bar_ops.dedup_by_exchange_day(near), clean)
 
 
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from barforge.operators import bars as bar_ops
 from barforge.operators import continuation as cont
 from barforge.operators import signals as sig
 from barforge.operators import splits as split_ops
-from barforge.plans.adjust import CLEAN_BARS_CTE, adjust_minute_bars, clean_bars, clean_split_table
+from barforge.plans.adjust import CLEAN_BARS_CTE, adjust_minute_bars, clean_bars, clean_split_table, scanned_bars
 from barforge.session import ensure_utc, materialize
 from barforge.sinks import parquet as sink
 from barforge.sources import minute as minute_src
@@ -222,8 +222,10 @@ def entry_exit_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def split_volume_check(spark: SparkSession, root: str, sessions: int = 5) -> DataFrame:
     """Adjusted mean close and volume in the sessions around each split, and the price jump across it."""
-    inp = Inputs(spark, root)
-    return sig.split_continuity(inp.daily, split_ops.split_factors(inp.splits), sessions)
+    splits = clean_split_table(spark, root)
+    split_bars = scanned_bars(spark, root).join(splits.select("ticker").distinct(), "ticker", "left_semi")
+    inp = Inputs(spark, root, bars=bar_ops.dedup_by_exchange_day(split_bars), splits=splits)
+    return sig.split_continuity(inp.daily, split_ops.split_factors(splits), sessions)
 
 
 # ---------------------------------------------------------------------------

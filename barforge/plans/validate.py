@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import bars as bar_ops
 from barforge.operators import quality as q
-from barforge.plans.adjust import CLEAN_BARS_CTE, clean_bars
+from barforge.plans.adjust import CLEAN_BARS_CTE, clean_bars, scanned_bars
 from barforge.session import ensure_utc, materialize
 from barforge.sources.tables import read_table
 
@@ -158,7 +158,9 @@ def minute_gaps(spark: SparkSession, root: str, across_days: bool = False) -> Da
 
 def reconcile_minute_daily(spark: SparkSession, root: str) -> DataFrame:
     """Regular-session rollups of minute bars compared with vendor daily bars from 2024 on."""
-    rollup = bar_ops.regular_session_ohlcv(clean_bars(spark, root))
+    # New York days begin after midnight UTC, so this bound on the stored time cuts none of them short.
+    recent = scanned_bars(spark, root).where(F.col("ts") >= q.as_date(q.RECONCILE_FROM).cast("timestamp"))
+    rollup = bar_ops.regular_session_ohlcv(bar_ops.dedup_by_exchange_day(recent))
     return q.reconcile_minute_daily(rollup, _daily(spark, root))
 
 
