@@ -87,9 +87,11 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray,
         focus = int(np.argmax(np.abs(queries[q])))
         share = queries[q, focus] / own[q]
         with np.errstate(divide="ignore", invalid="ignore"):
-            cosine = np.clip((least[q] - 0.5) / (own[q] * lengths), -1, 1)
-            gap = np.abs(vectors[:, focus] / lengths - share * cosine)
-        near = np.flatnonzero((own[q] * lengths >= least[q] - 0.5) & (gap <= np.sqrt((1 - share**2) * (1 - cosine**2)) + 1e-9))
+            cosine = (least[q] - 0.5) / (own[q] * lengths)
+            along = np.clip(vectors[:, focus] / lengths, -1, 1)
+            # the largest cosine that a vector with this coordinate can have with the query
+            reachable = share * along + np.sqrt(max(1 - share**2, 0) * (1 - along**2))
+        near = np.flatnonzero((own[q] * lengths >= least[q] - 0.5) & (reachable >= cosine - 1e-7))
         if len(near):
             keep(np.array([q]), near)
     rest = open_queries[~sharp]

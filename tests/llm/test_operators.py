@@ -145,6 +145,19 @@ def test_nearest_products_are_exact(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_nearest_products_of_vectors_that_one_coordinate_dominates():
+    draw = np.random.default_rng(4)
+    table = draw.integers(-30, 31, (400, 5)).astype(float)
+    table[:, 2] = 200 * np.where(np.arange(400) % 2, 1, -1)
+    table = table[np.argsort(-np.linalg.norm(table, axis=1), kind="stable")]
+    ids, products = np.arange(400), table @ table.T
+    np.fill_diagonal(products, -np.inf)
+    least = 0.9 * products.max(axis=1)  # a loose bound, as another bucket gives it
+    rows, found, scores = vector_search.best_products(table, ids, least, ids, table, 5)
+    want = {(q, i, int(products[q, i])) for q in range(400) for i in sorted(range(400), key=lambda i: (-products[q, i], i))[:5]}
+    assert set(zip(rows.tolist(), found.tolist(), scores.tolist())) == want
+
+
 def test_quality_is_learned(spark):
     draw = random.Random(2)
     good = lambda: " ".join(draw.choice(["rain", "falls", "on", "green", "hills", "today"]) + draw.choice("abcdef") for _ in range(draw.randrange(20, 90)))
