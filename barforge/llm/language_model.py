@@ -1,43 +1,41 @@
-"""Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
+"""Score texts with a bigram model whose pair counts live in a log-frequency Bloom filter.
 
-Counts of words and word pairs are gathered from the training documents and rounded down to a few
-steps.  The filter holds an n-gram once for each step up to its own, so probing step after step
-until one is missing gives its rounded count back.  The filter has a fixed largest size; when the
-n-grams of a corpus need more, the rarest are left out, whatever the corpus.  Workers receive it
-as a broadcast and mix pair and word probabilities.
+Every word and word pair belongs to a bucket, and no task holds the counts of all.  One pass counts
+the words of the training documents.  In a second one, tasks send the distinct words and pairs of
+many texts to their buckets.  A bucket adds up its pairs' uses in training documents, rounds them
+down to a few steps and keeps them in its part of the filter, which is as large as its pairs need.
+The part holds a pair once for each step up to its own, so probing step after step until one is
+missing gives the rounded count back.
 
-Beside the model, each text gets an exact unigram score with additive smoothing.  Words above a
-fixed share of all tokens are few by arithmetic and are broadcast; occurrences of all others are
-sent to the task that owns the word, counted there, and their sums return to the texts.
+The counts return to where the texts' tokens are, and pair and word probabilities are mixed there.
+Beside the model, each text gets an exact unigram score with additive smoothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.routing import bucket_count, packed_by_bucket
-from barforge.llm.words import Words, group_starts, mix, runs, small_blocks
+from barforge.llm.routing import bucket_count, packed_by_bucket, unpacked
+from barforge.llm.words import Words, binary_groups, group_starts, mix, runs, small_blocks
 from barforge.session import materialize
 
-FILTER_BITS = 2**28
 BITS_A_KEY = 10
 PROBES = 5
-SEGMENTS = 2**16
 #: Counts are rounded down to these steps, a factor of about the square root of two apart.
 STEPS = np.unique(np.ceil(2.0 ** (np.arange(120) / 2))).astype(np.int64)
 PAIR_WEIGHT = 0.1
-#: A word is common if it makes up at least this share of all tokens: at most a million words are.
-COMMON_SHARE = 1e-6
 ADDED = 0.1
 END = np.uint64(0x5851F42D4C957F2D)
 PAIR = np.uint64(0x9FB21C651E98DF25)
+#: 48 bits tell pairs apart well enough for a filter that errs more often.
+PAIR_BITS = np.uint64(2**48 - 1)
 TOKENS_AT_ONCE = 1_500_000
 PROBED_AT_ONCE = 100_000
 LOWER = np.arange(256, dtype=np.uint8)
@@ -53,7 +51,7 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pairs_of(tokens: np.ndarray) -> np.ndarray:
     """A hash of each token with the one before it; a text's first token follows an end token."""
-    return mix(np.concatenate(([END], tokens[:-1])) * PAIR + tokens)
+    return mix(np.concatenate(([END], tokens[:-1])) * PAIR + tokens) & PAIR_BITS
 
 
 def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -78,140 +76,133 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def segment_of(ngrams: np.ndarray) -> np.ndarray:
-    return (ngrams & np.uint64(SEGMENTS - 1)).astype(np.int64)
+def owners(ngrams: np.ndarray, buckets: int) -> np.ndarray:
+    return (ngrams % np.uint64(buckets)).astype(np.int32)
 
 
-def ngram_counts(texts: DataFrame) -> DataFrame:
-    """Packed words and word pairs of the training texts with their counts, one row for a bucket of each kind."""
-    buckets = bucket_count(texts.sparkSession)
+def packed_ngrams(ngrams: np.ndarray, pair: bool, buckets: int, uses: np.ndarray) -> pa.RecordBatch:
+    """Sorted words or pairs and their uses in training texts: a row for each bucket that owns some.
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, owner, _, training in token_blocks(batches):
-            used = training[owner]
-            for pair, ngrams in ((False, tokens[used]), (True, pairs_of(tokens)[used])):
-                keys, counts = np.unique(ngrams, return_counts=True)
-                if pair:  # 48 bits tell pairs apart well enough for a filter that errs more often
-                    keys = keys & np.uint64(2**48 - 1)
-                columns = [keys >> np.uint64(32), keys & np.uint64(2**32 - 1), counts]
-                kinds = [np.uint16 if pair else np.uint32, np.uint32, np.uint32]
-                if len(keys):
-                    batch = packed_by_bucket(segment_of(keys) % buckets, [c.astype(k) for c, k in zip(columns, kinds)], ["high", "low", "counts"])
-                    yield batch.append_column("pair", pa.array(np.full(len(batch), pair)))
+    The bucket's number tells the remainder, so only quotients are sent; their sorted upper halves
+    compress well.
+    """
+    keys = ngrams // np.uint64(buckets)
+    columns = [(keys >> np.uint64(32)).astype(np.uint16 if pair else np.uint32), (keys & np.uint64(2**32 - 1)).astype(np.uint32), uses.astype(np.uint32)]
+    batch = packed_by_bucket(owners(ngrams, buckets), columns, ["high", "low", "uses"])
+    return batch.append_column("pair", pa.array(np.full(len(batch), pair)))
 
-    def count(group: pa.Table) -> pa.Table:
-        pair = group["pair"][0].as_py()
-        high, low, counts = (
-            np.frombuffer(b"".join(group[n].to_pylist()), k) for n, k in (("high", np.uint16 if pair else np.uint32), ("low", np.uint32), ("counts", np.uint32))
-        )
-        keys, counts = summed(high.astype(np.uint64) << np.uint64(32) | low, counts.astype(np.int64))
-        steps = np.bincount(np.searchsorted(STEPS, counts, "right"), minlength=len(STEPS) + 1)
-        return pa.table({"pair": [pair], "ngrams": [keys.tobytes()], "counts": [counts.tobytes()], "types": [len(keys)], "total": [int(counts.sum())], "steps": [steps.tolist()]})
-
-    packed = texts.mapInArrow(gather, "bucket int, high binary, low binary, counts binary, pair boolean")
-    schema = "pair boolean, ngrams binary, counts binary, types long, total long, steps array<long>"
-    return packed.groupBy("bucket", "pair").applyInArrow(count, schema)
-
-
-def filter_places(ngrams: np.ndarray, step: np.ndarray | int, width: int) -> np.ndarray:
-    """The bits, within their segment, that stand for n-grams at a step: a row for each."""
-    keys = mix(ngrams + np.uint64(1) + np.asarray(step).astype(np.uint64) * PAIR)
+
+def unpacked_ngrams(rows: pa.Table, pair: bool) -> tuple[np.ndarray, np.ndarray]:
+    """What tells the n-grams of one bucket apart, and their uses."""
+    high, low, uses = unpacked(rows, {"high": np.uint16 if pair else np.uint32, "low": np.uint32, "uses": np.uint32})
+    return high.astype(np.uint64) << np.uint64(32) | low, uses.astype(np.int64)
+
+
+def filter_places(pairs: np.ndarray, step: np.ndarray | int, width: int) -> np.ndarray:
+    """The bits that stand for pairs at a step in a filter of `width` bits: a row for each."""
+    keys = mix(pairs + np.uint64(1) + np.asarray(step).astype(np.uint64) * PAIR)
     jump = mix(keys) | np.uint64(1)
     turns = np.arange(PROBES, dtype=np.uint64)
     return ((keys[:, None] + turns * jump[:, None]) >> np.uint64(20)).astype(np.int64) % width
 
 
-@dataclass
-class LanguageModel:
-    """What workers need to score texts: the filter and the common words with their exact counts."""
+def pair_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Packed bits that hold each pair at every step up to its count, BITS_A_KEY for each of these keys."""
+    top = np.searchsorted(STEPS, counts, "right")
+    bits = np.zeros(-(-max(int(top.sum()) * BITS_A_KEY, 64) // 8) * 8, bool)
+    for i in range(0, len(pairs), PROBED_AT_ONCE):
+        some = slice(i, i + PROBED_AT_ONCE)
+        bits[filter_places(np.repeat(pairs[some], top[some]), runs(top[some]) + 1, len(bits))] = True
+    return np.packbits(bits)
 
-    bits: np.ndarray
-    width: int
-    least_step: int
-    common: np.ndarray
-    common_counts: np.ndarray
-    tokens: int
-    types: int
 
-    def rounded_counts(self, ngrams: np.ndarray) -> np.ndarray:
-        """Counts from the filter, rounded down to a step; 0 for n-grams that it does not hold."""
-        parts = [self.probe(ngrams[i : i + PROBED_AT_ONCE]) for i in range(0, len(ngrams), PROBED_AT_ONCE)]
-        return np.concatenate([np.zeros(0, np.int64), *parts])
-
-    def probe(self, ngrams: np.ndarray) -> np.ndarray:
-        found, left, step = np.zeros(len(ngrams), np.int64), np.arange(len(ngrams)), self.least_step
+def steps_in_filter(pairs: np.ndarray, packed: np.ndarray) -> np.ndarray:
+    """The step of each pair's count, from 1 on; 0 for pairs that the filter does not hold."""
+    found, bits = np.zeros(len(pairs), np.uint8), np.unpackbits(packed).view(bool)
+    for i in range(0, len(pairs), PROBED_AT_ONCE):
+        left, step = np.arange(i, min(i + PROBED_AT_ONCE, len(pairs))), 1
         while len(left) and step <= len(STEPS):
-            at = segment_of(ngrams[left])[:, None] * self.width + filter_places(ngrams[left], step, self.width)
-            left = left[(self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).all(1)]
-            found[left] = STEPS[step - 1]
+            left = left[bits[filter_places(pairs[left], step, len(bits))].all(1)]
+            found[left] = step
             step += 1
-        return found
-
-    def exact_counts(self, words: np.ndarray) -> np.ndarray:
-        """Counts of common words, -1 for others."""
-        if not len(self.common):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.common, words), len(self.common) - 1)
-        return np.where(self.common[at] == words, self.common_counts[at], -1)
-
-    def word_total(self) -> float:
-        return self.tokens + ADDED * (self.types + 1)
-
-    def scores(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it."""
-        words, place = np.unique(tokens, return_inverse=True)
-        counts = self.exact_counts(words)
-        rare = np.flatnonzero(counts < 0)
-        counts[rare] = self.rounded_counts(words[rare])
-        counts = counts[place]
-        end = self.exact_counts(np.array([END]))
-        before = np.concatenate((end, counts[:-1]))
-        pairs, place = np.unique(pairs_of(tokens) & np.uint64(2**48 - 1), return_inverse=True)
-        together = np.minimum(self.rounded_counts(pairs)[place], np.minimum(before, counts))
-        alone = (counts + ADDED) / self.word_total()
-        return np.log10((1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * together / np.maximum(before, 1))
-
-
-def fit_language_model(counts: DataFrame) -> LanguageModel:
-    """Build the filter and the table of common words from packed n-gram counts."""
-    sums = {r["pair"]: r for r in counts.groupBy("pair").agg(F.sum("types").alias("types"), F.sum("total").alias("total")).collect()}
-    tokens, types = (int(sums[False][k]) if sums else 0 for k in ("total", "types"))
-    steps = np.zeros(len(STEPS) + 1, np.int64)
-    for r in counts.select(F.posexplode("steps").alias("step", "n")).groupBy("step").agg(F.sum("n").alias("n")).collect():
-        steps[r["step"]] = r["n"]
-    reached = np.cumsum(steps[::-1])[::-1]  # n-grams at a step or above, each a key in the filter
-    needed = np.cumsum(reached[::-1])[::-1]
-    least = next(s for s in range(1, len(needed)) if needed[s] * BITS_A_KEY <= FILTER_BITS or s == len(needed) - 1)
-    width = -(-max(int(needed[least]) * BITS_A_KEY, SEGMENTS * 64) // SEGMENTS // 8) * 8
-    most_common = max(1, int(np.ceil(COMMON_SHARE * tokens)))
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair, ngrams, n in zip(*(batch[k].to_pylist() for k in ("pair", "ngrams", "counts"))):
-                ngrams, n = np.frombuffer(ngrams, np.uint64), np.frombuffer(n, np.int64)
-                top = np.searchsorted(STEPS, n, "right")
-                owned, segment = np.unique(segment_of(ngrams), return_inverse=True)
-                bits = np.zeros((len(owned), width), bool)
-                for i in range(0, len(ngrams), PROBED_AT_ONCE):
-                    some = slice(i, i + PROBED_AT_ONCE)
-                    times = np.maximum(top[some] - least + 1, 0)
-                    places = filter_places(np.repeat(ngrams[some], times), runs(times) + least, width)
-                    bits[np.repeat(segment[some], times)[:, None], places] = True
-                common = (n >= most_common) & (not pair)
-                packed = [owned.astype(np.int32), np.packbits(bits, axis=1, bitorder="little"), ngrams[common], n[common]]
-                yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in packed], names=["segments", "bits", "words", "counts"])
-
-    bits, common = np.zeros((SEGMENTS, width // 8), np.uint8), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    for r in counts.mapInArrow(parts, "segments binary, bits binary, words binary, counts binary").toLocalIterator():
-        segments = np.frombuffer(r["segments"], np.int32)
-        bits[segments] |= np.frombuffer(r["bits"], np.uint8).reshape(len(segments), -1)
-        common.append((np.frombuffer(r["words"], np.uint64), np.frombuffer(r["counts"], np.int64)))
-    words, n = (np.concatenate(c) for c in zip(*common))
-    order = np.argsort(words)
-    return LanguageModel(bits.reshape(-1), width, least, words[order], n[order], tokens, types)
-
-
-TEXT_SUMS = np.dtype([("doc_id", "i8"), ("training", "?"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
+    return found
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """The distinct words of the training texts and their counts, packed for each bucket, with the sums of both."""
+    buckets = bucket_count(texts.sparkSession)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, owner, _, training in token_blocks(batches):
+            words, uses = np.unique(tokens[training[owner]], return_counts=True)
+            if len(words):
+                yield packed_ngrams(words, False, buckets, uses)
+
+    def count(group: pa.Table) -> pa.Table:
+        words, counts = summed(*unpacked_ngrams(group, False))
+        sums = {"types": [len(words)], "total": [int(counts.sum())]}
+        return pa.table({"bucket": group["bucket"][:1], "pair": [False], "words": [words.tobytes()], "counts": [counts.tobytes()], **sums})
+
+    packed = texts.mapInArrow(gather, "bucket int, high binary, low binary, uses binary, pair boolean")
+    return packed.groupBy("bucket").applyInArrow(count, "bucket int, pair boolean, words binary, counts binary, types long, total long")
+
+
+TEXT = np.dtype([("doc_id", "i8"), ("training", "?"), ("tokens", "i8")])
+#: Columns of the row that carries a chunk's own tokens: distinct words, each token's word, the texts.
+OWN = ["words", "places", "texts"]
+
+
+def chunks_and_probes(texts: DataFrame, buckets: int) -> DataFrame:
+    """For each chunk of texts a row with its tokens, and rows with its distinct n-grams for their buckets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        names = ["bucket", "high", "low", "uses", "pair", "chunk", *OWN]
+        for tokens, owner, ids, training in token_blocks(batches):
+            chunk += 1
+            used = training[owner]
+            for pair, ngrams in ((True, pairs_of(tokens)), (False, tokens)):
+                distinct, place = np.unique(ngrams, return_inverse=True)
+                batch = packed_ngrams(distinct, pair, buckets, np.bincount(place, used))
+                batch = batch.append_column("chunk", pa.array(np.full(len(batch), chunk)))
+                for name in OWN:
+                    batch = batch.append_column(name, pa.nulls(len(batch), pa.binary()))
+                yield batch
+            order = np.argsort(-np.bincount(place), kind="stable")
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order))
+            words, about = distinct[order], np.zeros(len(ids), TEXT)
+            about["doc_id"], about["training"], about["tokens"] = ids, training, np.bincount(owner, minlength=len(ids))
+            # frequent words have small numbers: with like bytes side by side they compress well
+            places = np.ascontiguousarray(rank[place].view(np.uint8).reshape(-1, 4).T)
+            home = int(mix(np.array([chunk], np.uint64))[0]) % buckets
+            own = [pa.array([x], pa.binary()) for x in (words.tobytes(), pa.compress(places.tobytes(), "zstd", asbytes=True), about.tobytes())]
+            none = pa.nulls(1, pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([home], pa.int32()), none, none, none, pa.array([False]), pa.array([chunk]), *own], names=names)
+
+    return texts.mapInArrow(run, "bucket int, high binary, low binary, uses binary, pair boolean, chunk long, words binary, places binary, texts binary")
+
+
+def look_up(rows: pa.Table, counted: pa.Table) -> pa.Table:
+    """Replace the n-grams that chunks sent to a bucket by their counts, or steps for pairs; pass chunks on."""
+    sent = rows.filter(pc.is_valid(rows["low"]))
+    own = rows.filter(pc.is_null(rows["low"]))
+    found = pa.nulls(0, pa.binary())
+    if len(sent):
+        pair = sent["pair"][0].as_py()
+        ngrams, uses = unpacked_ngrams(sent, pair)
+        if pair:
+            values = steps_in_filter(ngrams, pair_filter(*summed(ngrams, uses)))
+        else:
+            words, counts = unpacked(counted, {"words": np.uint64, "counts": np.int64})
+            at = np.searchsorted(words, ngrams)
+            known = np.append(words, END)[at] == ngrams
+            values = np.where(known, np.append(counts, 0)[at], 0)
+        sizes = pc.binary_length(sent["low"]).to_numpy() // 4
+        found = binary_groups(values, np.append(0, np.cumsum(sizes)))
+    rows = pa.concat_tables([sent, own])
+    found = pa.chunked_array([found, pa.nulls(len(own), pa.binary())])
+    return rows.select(["bucket", "pair", "chunk", *OWN]).append_column("found", found)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -222,64 +213,43 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     are ignored, and an empty table gives no rows.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    counts = materialize(ngram_counts(texts))
-    model = fit_language_model(counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    buckets, total = bucket_count(docs.sparkSession), np.log10(model.word_total()) if model.tokens else 0.0
-    names = ["words", "texts", "uses"]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, chunk = shared.value, TaskContext.get().partitionId() << 32
-        for tokens, owner, ids, used in token_blocks(batches):
-            chunk += 1
-            n = len(ids)
-            exact = model.exact_counts(tokens)
-            common = exact >= 0
-            sums = np.zeros(n, TEXT_SUMS)
-            sums["doc_id"], sums["training"], sums["tokens"] = ids, used, np.bincount(owner, minlength=n)
-            sums["known"] = np.bincount(owner[common], minlength=n)
-            sums["base"] = np.bincount(owner[common], np.log10(exact[common] + ADDED), n)
-            sums["score"] = np.bincount(owner, model.scores(tokens), n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk % buckets], pa.int32()), *(pa.array([b""], pa.binary()) for _ in names), pa.array([chunk]), pa.array([sums.tobytes()], pa.binary())],
-                names=["bucket", *names, "chunk", "sums"],
-            )
-            rare, owner = tokens[~common], owner[~common]
-            if len(rare):
-                uses = np.where(used[owner], 1, -1).astype(np.int8)
-                batch = packed_by_bucket(segment_of(rare) % buckets, [rare, owner.astype(np.int32), uses], names)
-                yield batch.append_column("chunk", pa.array(np.full(len(batch), chunk))).append_column("sums", pa.nulls(len(batch), pa.binary()))
-
-    def look_up(group: pa.Table) -> pa.Table:
-        sizes = np.array([len(x) for x in group["uses"].to_pylist()])
-        words, texts, uses = (np.frombuffer(b"".join(group[k].to_pylist()), t) for k, t in zip(names, (np.uint64, np.int32, np.int8)))
-        distinct, place = np.unique(words, return_inverse=True)
-        seen = np.bincount(place, uses > 0, len(distinct))[place]
-        chunks, sums, out = group["chunk"].to_pylist(), group["sums"].to_pylist(), []
-        for chunk, own, a, b in zip(chunks, sums, np.cumsum(sizes) - sizes, np.cumsum(sizes)):
-            if own is not None:
-                out.append((chunk, own, None, None, None))
-                continue
-            first = np.flatnonzero(group_starts(texts[a:b]))
-            base, known = (np.add.reduceat(x, first) for x in (np.log10(seen[a:b] + ADDED), (seen[a:b] > 0).astype(np.int64)))
-            out.append((chunk, None, texts[a:b][first].tobytes(), base.tobytes(), known.tobytes()))
-        kinds = [pa.int64(), *[pa.binary()] * 4]
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["chunk", "sums", "texts", "base", "known"])
+    counted, buckets = materialize(count_words(texts)), bucket_count(docs.sparkSession)
+    learned = counted.agg(F.sum("total"), F.sum("types")).first()
+    train_tokens, types = (int(n or 0) for n in learned)
+    word_total = train_tokens + ADDED * (types + 1)
+    step_counts = np.append(0, STEPS)
 
     def combine(group: pa.Table) -> pa.Table:
-        sums = np.frombuffer(next(x for x in group["sums"].to_pylist() if x is not None), TEXT_SUMS).copy()
-        for texts, base, known in zip(*(group[k].to_pylist() for k in ("texts", "base", "known"))):
-            if texts is not None:
-                texts = np.frombuffer(texts, np.int32)
-                sums["base"][texts] += np.frombuffer(base, np.float64)
-                sums["known"][texts] += np.frombuffer(known, np.int64)
-        base = sums["base"] - sums["tokens"] * total
-        return pa.table({"doc_id": sums["doc_id"], "held_out": ~sums["training"], "n_tokens": sums["tokens"], "n_known": sums["known"], "base_score": base, "score": sums["score"]})
-
-    sent = texts.mapInArrow(score, "bucket int, words binary, texts binary, uses binary, chunk long, sums binary")
-    partial = sent.groupBy("bucket").applyInArrow(look_up, "chunk long, sums binary, texts binary, base binary, known binary")
-    scored = partial.groupBy("chunk").applyInArrow(combine, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+        own = group.filter(pc.is_valid(group["texts"]))
+        words, about = unpacked(own, {"words": np.uint64, "texts": TEXT})
+        places = pa.decompress(own["places"][0].as_py(), 4 * int(about["tokens"].sum()), "zstd", asbytes=True)
+        place = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+        answers = group.filter(pc.is_null(group["texts"]))
+        answers = answers.take(pc.sort_indices(answers["bucket"]))
+
+        def found(ngrams: np.ndarray, pair: bool) -> np.ndarray:
+            (values,) = unpacked(answers.filter(pc.equal(answers["pair"], pair)), {"found": np.uint8 if pair else np.int64})
+            out = np.empty_like(values)
+            out[np.lexsort((ngrams, owners(ngrams, buckets)))] = values
+            return out
+
+        pairs, pair_place = np.unique(pairs_of(words[place]), return_inverse=True)
+        counts = found(words, False)
+        owner, n = np.repeat(np.arange(len(about)), about["tokens"]), len(about)
+        base, known, counts = np.log10(counts + ADDED)[place], (counts > 0)[place], counts[place]
+        before = np.concatenate((counts[-1:], counts[:-1]))  # a chunk ends with an end token
+        together = np.minimum(step_counts[found(pairs, True)][pair_place], np.minimum(before, counts))
+        mixed = np.log10((1 - PAIR_WEIGHT) * (counts + ADDED) / word_total + PAIR_WEIGHT * together / np.maximum(before, 1))
+        base = np.bincount(owner, base, n) - about["tokens"] * (np.log10(word_total) if train_tokens else 0.0)
+        return pa.table({
+            "doc_id": about["doc_id"], "held_out": ~about["training"], "n_tokens": about["tokens"],
+            "n_known": np.bincount(owner[known], minlength=n), "base_score": base, "score": np.bincount(owner, mixed, n),
+        })
+
+    sent = chunks_and_probes(texts, buckets).groupBy("bucket", "pair").cogroup(counted.groupBy("bucket", "pair"))
+    answered = sent.applyInArrow(look_up, "bucket int, pair boolean, chunk long, words binary, places binary, texts binary, found binary")
+    scored = answered.groupBy("chunk").applyInArrow(combine, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
 
 def language_scores(spark: SparkSession, root: str) -> DataFrame:

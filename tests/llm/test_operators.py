@@ -117,6 +117,30 @@ def test_exact_unigram_score(docs):
         assert r["base_score"] == pytest.approx(want) and r["score"] < 0 and r["train_tokens"] == total
 
 
+def test_rare_pairs_are_known_in_a_corpus_of_many(spark):
+    texts, words = 1500, 10_000  # all words differ: 15 million, and as many pairs
+    word = lambda i: F.conv((F.col("id") * words + i).cast("string"), 10, 36)
+    docs = spark.range(0, texts, 1, 16).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(words - 1)), word), " ").alias("text"))
+    lowest = language_model.score_texts(docs, F.lit(True)).agg(F.min(F.col("score") / F.col("n_tokens"))).first()[0]
+    assert lowest > np.log10(language_model.PAIR_WEIGHT) - 0.01  # each word always follows the one before it
+
+
+def test_bigram_score(docs):
+    split = lambda t: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t)), None]
+    texts = {i: split(t) for i, t in texts_of(docs).items()}
+    pairs = {i: list(zip([None, *t], t)) for i, t in texts.items()}
+    count = Counter(w for i, t in texts.items() if i % 3 for w in t)
+    together = Counter(p for i, t in pairs.items() if i % 3 for p in t)
+    rounded = lambda n: max((int(s) for s in language_model.STEPS if s <= n), default=0)
+    total, near = sum(count.values()) + 0.1 * (len(count) + 1), 0
+    rows = language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()
+    for r in rows:
+        want = sum(np.log10(0.9 * (count[b] + 0.1) / total + 0.1 * rounded(together[a, b]) / max(count[a], 1)) for a, b in pairs[r["doc_id"]])
+        assert r["score"] >= want - 1e-6  # the filter may take a pair for a more frequent one, never for a rarer one
+        near += r["score"] <= want + 0.03 * r["n_tokens"]
+    assert near >= 0.9 * len(rows)
+
+
 def test_mix_comes_near_its_targets(docs):
     rows = mixing.mix_sources(docs).groupBy("source").agg(
         F.sum(F.when(F.col("slot").isNotNull(), F.col("stop") - F.col("start"))).alias("taken"), F.first("target").alias("target")
