@@ -539,11 +539,9 @@ def mornings_known_then(raw_bars: DataFrame, adjusted_bars: DataFrame, cutoff: s
 
 def selection_from_mornings(mornings: DataFrame, fundamentals: DataFrame, quotes: DataFrame, catalysts: DataFrame,
                             k: int = 10) -> DataFrame:
-    """Daily selection from a table of per ticker-day morning features (see :func:`mornings_known_then`)."""
+    """Daily selection from per ticker-day morning features (see :func:`mornings_known_then`) with their ``v_rel``."""
     surge = mornings.select("ticker", "date", "day_open", "price_cutoff", "p_surge", "morning_volume", "morning_high")
-    rel = relative_volume(mornings.select("ticker", "date", F.col("adj_volume").alias("morning_volume"))).select(
-        "ticker", "date", "v_rel"
-    )
+    rel = mornings.select("ticker", "date", "v_rel")
     retr = mornings.select("ticker", "date", "retrace_pct", "below_open")
     screens = momentum_screens(screen_features(surge, rel, retr, fundamentals))
     risk = risk_filters(surge, rel, quotes, catalysts)

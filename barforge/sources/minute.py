@@ -10,14 +10,15 @@ from barforge.functions.columns import OHLCV_COLUMNS, lenient_timestamp, nan_to_
 CANONICAL_COLUMNS = ("ticker", "ts", "open", "high", "low", "close", "volume", "year")
 
 
-def scan_minute_bars(raw: DataFrame, keep_null_ts: bool = False) -> DataFrame:
+def scan_minute_bars(raw: DataFrame, keep_null_ts: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw minute rows -> canonical bars.
 
     The ticker and year come from the ``ticker=``/``year=`` folders of
     ``src_file`` (the path wins over the file's own ticker column, and a year
     that is not an integer becomes NULL).  Measures become doubles with NaN
     turned into NULL, rows without a timestamp are dropped, and ``seq_file`` /
-    ``seq_row`` keep the file order used by deduplication.
+    ``seq_row`` keep the file order used by deduplication.  Columns named in
+    ``keep`` are passed on.
     """
     out = raw.select(
         path_ticker("src_file").alias("ticker"),
@@ -26,6 +27,7 @@ def scan_minute_bars(raw: DataFrame, keep_null_ts: bool = False) -> DataFrame:
         path_year("src_file").alias("year"),
         F.col("src_file").alias("seq_file"),
         F.col("src_row").cast("int").alias("seq_row"),
+        *keep,
     )
     return out if keep_null_ts else out.where(F.col("ts").isNotNull())
 

@@ -2,19 +2,16 @@
 
 A file stream over the landing folder feeds ``foreachBatch``.  Each micro-batch
 
-1. appends its canonical rows to a *history* table partitioned by
-   (ticker, exchange year, batch) — rewriting the same batch folder when a
-   batch is replayed after a failure, so the append is idempotent;
-2. finds the (ticker, year) output partitions its bars touch;
-3. recomputes those partitions from the whole history (deduplication, split
-   adjustment, daily rollup), reading only the touched history partitions,
-   and replaces them in the output with a dynamic partition overwrite;
-4. appends the batch's source files to the ledger.
-
-Late and ``-fix`` files are therefore folded in wherever they land, and the
-output always equals the batch job over every row seen so far.  The stream
-checkpoint makes a restart resume after the last committed batch; a run with
-no new files starts no batch and changes nothing.
+1. adds its canonical rows to the history (:mod:`barforge.streaming.arriving`), once however
+   often the batch is repeated;
+2. finds the ticker-days that its bars touch;
+3. recomputes these days from all of their rows so far (deduplication, split adjustment, daily
+   rollup) and replaces the (ticker, year) partitions that hold them, with the other days as they were;
+4. records the batch's source files in the ledger.
+
+Late and ``-fix`` files are folded in wherever they land, and one late bar recomputes one day of one
+ticker.  The output always equals the batch job over every row seen so far.  The stream checkpoint
+makes a restart resume after the last committed batch; a run with no new files changes nothing.
 """
 
 from __future__ import annotations
@@ -24,49 +21,42 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.columns import exchange_date
 from barforge.operators import bars as bar_ops
 from barforge.operators.splits import split_factors
 from barforge.plans.adjust import DAILY_COLUMNS, adjust_minute_bars
 from barforge.session import materialize
 from barforge.sinks import parquet as sink
-from barforge.sources.minute import scan_minute_bars
+from barforge.sinks.growing import GrowingTable
 from barforge.sources.tables import path_exists
+from barforge.streaming.arriving import history_table, rows_of_days, start_stream, to_history, touched_days
 
-RAW_MINUTE_SCHEMA = (
-    "src_file string, src_row int, landed_at timestamp, ticker string, ts timestamp, open double, high double, "
-    "low double, close double, volume double, year int"
-)
-HISTORY_SCHEMA = (
-    "ts timestamp, open double, high double, low double, close double, volume double, year int, seq_file string, "
-    "seq_row int, ticker string, d_year int, batch bigint"
-)
+OUTPUT_SCHEMA = "date date, open double, high double, low double, close double, volume double, ticker string, year int"
+LEDGER_SCHEMA = "path string, processed_at timestamp, processed_on date"
 
 
-def to_history(raw: DataFrame, batch_id: int) -> DataFrame:
-    """Canonical rows with the exchange year used to partition the history."""
-    bars = scan_minute_bars(raw)
-    return bars.withColumn("d_year", F.year(exchange_date("ts"))).withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-
-
-def append_history(rows: DataFrame, history_path: str) -> None:
-    sink.write_partitioned(rows, history_path, ("ticker", "d_year", "batch"), mode="overwrite")
-
-
-def history_of(spark: SparkSession, history_path: str, keys: DataFrame) -> DataFrame:
-    """History rows of the (ticker, exchange year) partitions in ``keys``.
-
-    Both are partition columns, so the join prunes the folders that are read.
-    """
-    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).join(keys, ["ticker", "d_year"], "left_semi")
+def ledger_table(spark: SparkSession, path: str) -> GrowingTable:
+    """The source files that are done, by the day on which they were."""
+    return GrowingTable(spark, path, LEDGER_SCHEMA, "processed_on")
 
 
 def rebuild_daily(history_rows: DataFrame, clean_splits: DataFrame) -> DataFrame:
-    """Adjusted daily bars of the given history rows (all rows of each affected ticker-year)."""
-    bars = bar_ops.dedup_by_exchange_day(history_rows.drop("d_year", "batch"))
+    """Adjusted daily bars from all history rows of some ticker-days."""
+    bars = bar_ops.dedup_by_exchange_day(history_rows.drop("date", "month", "batch", "landed_at"))
     return bar_ops.daily_ohlcv(adjust_minute_bars(bars, clean_splits, keep_date=True)).select(*DAILY_COLUMNS)
 
 
+def replace_days(daily: DataFrame, days: DataFrame, out_path: str) -> int:
+    """Put the bars of ``days`` in place of earlier ones; returns the number of (ticker, year) partitions rewritten."""
+    spark = daily.sparkSession
+    partitions = materialize(days.select("ticker", F.year("date").alias("year")).distinct())
+    if path_exists(spark, out_path):
+        stored = spark.read.schema(OUTPUT_SCHEMA).parquet(out_path).join(partitions, ["ticker", "year"], "left_semi")
+        daily = daily.unionByName(stored.join(days, ["ticker", "date"], "left_anti"))
+    # Worked out before the write, which replaces files that it reads.
+    sink.write_partitioned(materialize(daily), out_path, ("ticker", "year"), mode="overwrite")
+    return partitions.count()
+
+
 def refresh_batch(
     spark: SparkSession,
     raw: DataFrame,
@@ -76,17 +66,17 @@ def refresh_batch(
     out_path: str,
     ledger_path: str | None,
 ) -> int:
-    """Process one micro-batch of raw rows; returns the number of partitions rewritten."""
-    rows = to_history(raw, batch_id)
-    append_history(rows, history_path)
-    keys = materialize(rows.select("ticker", "d_year").distinct())
-    touched = keys.count()
+    """Process one micro-batch of raw rows; returns the number of ticker-days recomputed."""
+    history, rows = history_table(spark, history_path), to_history(raw)
+    history.add(rows, batch_id)
+    days = touched_days(rows)
+    touched = days.count()
     if touched:
-        daily = rebuild_daily(history_of(spark, history_path, keys), clean_splits)
-        sink.write_partitioned(daily, out_path, ("ticker", "year"), mode="overwrite")
+        replace_days(rebuild_daily(rows_of_days(history, days), clean_splits), days, out_path)
     if ledger_path:
         files = raw.select(F.col("src_file").alias("path")).distinct()
-        files.select("path", F.current_timestamp().alias("processed_at")).write.mode("append").parquet(ledger_path)
+        now = F.current_timestamp()
+        ledger_table(spark, ledger_path).add(files.select("path", now.alias("processed_at"), F.to_date(now).alias("processed_on")), batch_id)
     return touched
 
 
@@ -118,7 +108,7 @@ def changed_split_tickers(current: DataFrame, saved: DataFrame) -> DataFrame:
 def refresh_changed_splits(
     spark: SparkSession, clean_splits: DataFrame, history_path: str, out_path: str, factors_path: str
 ) -> int:
-    """Re-adjust every output partition of the tickers whose split factors changed since the last run.
+    """Re-adjust every day of the tickers whose split factors changed since the last run.
 
     A split that becomes known later changes the factor of every earlier bar
     of its ticker, in every year.  The factors the output was built with are
@@ -127,21 +117,18 @@ def refresh_changed_splits(
     of (ticker, year) partitions rewritten.
     """
     current = split_factors(clean_splits).select("ticker", "change_dt", "post_factor")
-    rewritten = 0
-    if path_exists(spark, history_path):
+    rewritten, history = 0, history_table(spark, history_path)
+    if history.last_batch() is not None:
         saved_schema = "ticker string, change_dt date, post_factor double"
         saved = (
             spark.read.schema(saved_schema).parquet(factors_path)
             if path_exists(spark, factors_path)
             else spark.createDataFrame([], saved_schema)
         )
-        changed = changed_split_tickers(current, saved)
-        hist_keys = spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select("ticker", "d_year").distinct()
-        keys = materialize(hist_keys.join(changed, "ticker", "left_semi"))
-        rewritten = keys.count()
-        if rewritten:
-            daily = rebuild_daily(history_of(spark, history_path, keys), clean_splits)
-            sink.write_partitioned(daily, out_path, ("ticker", "year"), mode="overwrite")
+        changed = materialize(changed_split_tickers(current, saved))
+        if not changed.isEmpty():
+            days = touched_days(history.read().join(changed, "ticker", "left_semi"))
+            rewritten = replace_days(rebuild_daily(rows_of_days(history, days), clean_splits), days, out_path)
     current.write.mode("overwrite").parquet(factors_path)
     return rewritten
 
@@ -167,24 +154,15 @@ def start_refresh(
     """
     if factors_path:
         refresh_changed_splits(spark, clean_splits, history_path, out_path, factors_path)
-    stream = (
-        spark.readStream.schema(RAW_MINUTE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(landing_path)
-    )
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, batch, batch_id, clean_splits, history_path, out_path, ledger_path)
+    def run(batch: DataFrame, number: int) -> None:
+        refresh_batch(spark, batch, number, clean_splits, history_path, out_path, ledger_path)
 
-    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(spark, landing_path, checkpoint_path, run, max_files_per_trigger, available_now)
 
 
 def read_output(spark: SparkSession, out_path: str) -> DataFrame:
-    schema = "date date, open double, high double, low double, close double, volume double, ticker string, year int"
-    return spark.read.schema(schema).parquet(out_path).select(*DAILY_COLUMNS)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out_path).select(*DAILY_COLUMNS)
 
 
 def layout(base: str) -> dict:

@@ -1,13 +1,11 @@
 """Run the morning scan continuously as raw minute files arrive.
 
-Each micro-batch of the file stream appends its rows to the shared history
-(see :mod:`barforge.streaming.refresh`), rebuilds the per ticker-day morning
-features of the (ticker, year) partitions it touched, and re-emits the
-candidates of every date its bars can change — the dates from its earliest
-bar on, plus dates still waiting for their cutoff — once the stream's event
-time has passed that date's cutoff.  Candidates are upserted per date with a
-dynamic partition overwrite, so late and ``-fix`` files replace what was
-published earlier, and a replayed batch rewrites the same partitions.
+Each micro-batch adds its rows to the history (:mod:`barforge.streaming.arriving`) and rebuilds the
+morning features of the ticker-days it touches.  A changed morning also changes the relative volume of
+the ticker's next ten mornings, so these are updated with it.  Only the dates of updated mornings are
+selected anew, and dates still waiting for their cutoff, once the stream's event time has passed it.
+Candidates are upserted per date with a dynamic partition overwrite, so late and ``-fix`` files
+replace what was published earlier, and a repeated batch rewrites the same partitions.
 """
 
 from __future__ import annotations
@@ -17,45 +15,61 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.columns import REGULAR_START, exchange_date, hhmm_seconds, seconds_of_day
+from barforge.functions.columns import REGULAR_START, hhmm_seconds, seconds_of_day
 from barforge.operators import bars as bar_ops
 from barforge.operators import signals as sig
 from barforge.plans.adjust import adjust_minute_bars
-from barforge.session import EXCHANGE_TZ
-from barforge.session import materialize
+from barforge.session import EXCHANGE_TZ, materialize
 from barforge.sinks import parquet as sink
+from barforge.sinks.growing import GrowingTable
 from barforge.sources.tables import path_exists
-from barforge.streaming.refresh import RAW_MINUTE_SCHEMA, append_history, history_of, to_history
+from barforge.streaming.arriving import history_table, month_of, months_of, rows_of_days, start_stream, to_history, touched_days
 
-MORNING_SCHEMA = (
-    "date date, day_open double, price_cutoff double, p_surge double, morning_volume double, morning_high double, "
-    "retrace_pct double, below_open boolean, adj_volume double, ticker string, year int"
+SESSIONS = 10
+FEATURES = (
+    "ticker string, date date, day_open double, price_cutoff double, p_surge double, morning_volume double, "
+    "morning_high double, retrace_pct double, below_open boolean, adj_volume double"
 )
+MORNING_SCHEMA = f"{FEATURES}, v_rel double, month string"
 CANDIDATE_SCHEMA = "ticker string, rank int, p_surge double, rules array<string>, date date"
 
 
 class ScanTables:
-    """Folders of one streaming scan deployment."""
+    """The tables of one streaming scan deployment."""
 
-    def __init__(self, base: str):
-        self.history = os.path.join(base, "history")
-        self.mornings = os.path.join(base, "mornings")
+    def __init__(self, spark: SparkSession, base: str):
+        self.history = history_table(spark, os.path.join(base, "history"))
+        self.mornings = GrowingTable(spark, os.path.join(base, "mornings"), MORNING_SCHEMA, "month", ("ticker", "date"))
+        self.progress = GrowingTable(spark, os.path.join(base, "progress"), "max_ts timestamp, month string", "month")
         self.candidates = os.path.join(base, "candidates")
-        self.emitted = os.path.join(base, "emitted")
-        self.progress = os.path.join(base, "progress")
         self.checkpoint = os.path.join(base, "checkpoint")
 
 
+def in_morning(bars: DataFrame, cutoff: str) -> DataFrame:
+    return bars.where((seconds_of_day("ts") >= REGULAR_START) & (seconds_of_day("ts") < hhmm_seconds(cutoff)))
+
+
 def rebuild_mornings(history_rows: DataFrame, clean_splits: DataFrame, cutoff: str) -> DataFrame:
     """Morning features of every ticker-day in the given history rows."""
-    window = history_rows.where(
-        (seconds_of_day("ts") >= REGULAR_START) & (seconds_of_day("ts") < hhmm_seconds(cutoff))
-    ).drop("d_year", "batch")
-    bars = bar_ops.dedup_by_exchange_day(window)
+    bars = bar_ops.dedup_by_exchange_day(in_morning(history_rows, cutoff).drop("date", "month", "batch", "landed_at"))
     no_splits = clean_splits.limit(0)
     raw = bar_ops.with_exchange_clock(adjust_minute_bars(bars, no_splits, keep_date=True))
     adjusted = bar_ops.with_exchange_clock(adjust_minute_bars(bars, clean_splits, keep_date=True))
-    return sig.mornings_known_then(raw, adjusted, cutoff).withColumn("year", F.year("date"))
+    return sig.mornings_known_then(raw, adjusted, cutoff)
+
+
+def updated_mornings(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The changed mornings and the ``SESSIONS`` after each in its ticker, with their new relative volume.
+
+    Only the changed tickers' mornings are read, one row for each ticker-day.
+    """
+    names = [f.split()[0] for f in FEATURES.split(", ")]
+    others = stored.join(changed.select("ticker").distinct(), "ticker", "left_semi").join(changed, ["ticker", "date"], "left_anti")
+    known = changed.select(*names, F.lit(1).alias("_new")).unionByName(others.select(*names, F.lit(0).alias("_new")))
+    near = F.expr(f"max(_new) over (partition by ticker order by date rows between {SESSIONS} preceding and current row)")
+    rel = sig.relative_volume(known.select("ticker", "date", F.col("adj_volume").alias("morning_volume")), SESSIONS)
+    hit = known.withColumn("_near", near).where("_near = 1").drop("_near", "_new")
+    return hit.join(rel.select("ticker", "date", "v_rel"), ["ticker", "date"]).withColumn("month", month_of())
 
 
 def cutoff_instant(date_col, cutoff: str, tz: str = EXCHANGE_TZ):
@@ -64,49 +78,48 @@ def cutoff_instant(date_col, cutoff: str, tz: str = EXCHANGE_TZ):
     return F.to_utc_timestamp(local, tz)
 
 
+def dates_to_select(tables: ScanTables, updated: DataFrame, cutoff: str) -> DataFrame:
+    """Dates of updated mornings and dates never selected, as far as their cutoff has passed."""
+    dates = tables.mornings.read().select("date").distinct()
+    if path_exists(tables.mornings.spark, tables.candidates):
+        done = tables.mornings.spark.read.schema(CANDIDATE_SCHEMA).parquet(tables.candidates).select("date").distinct()
+        dates = dates.join(done, "date", "left_anti")
+    due = dates.union(updated.select("date")).distinct()
+    now = tables.progress.read().agg(F.max("max_ts")).scalar()
+    return materialize(due.where(cutoff_instant(F.col("date"), cutoff) <= now))
+
+
 def scan_batch(spark: SparkSession, raw: DataFrame, batch_id: int, tables: ScanTables, clean_splits: DataFrame,
-               fundamentals: DataFrame, quotes: DataFrame, catalysts: DataFrame, cutoff: str = "10:00", k: int = 10) -> None:
-    rows = to_history(raw, batch_id)
-    append_history(rows, tables.history)
-    keys = materialize(rows.select("ticker", "d_year").distinct())
-    if keys.isEmpty():
-        return
-    mornings = rebuild_mornings(history_of(spark, tables.history, keys), clean_splits, cutoff)
-    sink.write_partitioned(mornings, tables.mornings, ("ticker", "year"), mode="overwrite")
-    batch_stats = rows.agg(F.max("ts").alias("max_ts"), F.min(exchange_date("ts")).alias("min_date"))
-    batch_stats.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).write.mode("append").parquet(tables.progress)
-    progress = spark.read.parquet(tables.progress)
-    watermark = progress.agg(F.max("max_ts")).scalar()
-    first_touched = progress.where(F.col("batch") == batch_id).agg(F.min("min_date")).scalar()
-    all_mornings = spark.read.schema(MORNING_SCHEMA).parquet(tables.mornings)
-    dates = all_mornings.select("date").distinct()
-    if path_exists(spark, tables.emitted):
-        done = spark.read.parquet(tables.emitted).select("date").distinct()
-        pending = dates.join(done, "date", "left_anti")
-    else:
-        pending = dates
-    due = dates.where(F.col("date") >= first_touched).unionByName(pending).distinct()
-    due = due.where(cutoff_instant(F.col("date"), cutoff) <= watermark)
-    picks = sig.selection_from_mornings(all_mornings, fundamentals, quotes, catalysts, k)
+               fundamentals: DataFrame, quotes: DataFrame, catalysts: DataFrame, cutoff: str = "10:00", k: int = 10) -> DataFrame | None:
+    """Process one micro-batch of raw rows; returns the dates selected anew, if any."""
+    rows = to_history(raw)
+    tables.history.add(rows, batch_id)
+    latest = rows.agg(F.max("ts").alias("max_ts")).where("max_ts is not null")
+    tables.progress.add(latest.withColumn("month", month_of("max_ts")), batch_id)
+    days = touched_days(in_morning(rows, cutoff))
+    changed = materialize(rebuild_mornings(rows_of_days(tables.history, days), clean_splits, cutoff))
+    updated = materialize(updated_mornings(tables.mornings.read(), changed))
+    tables.mornings.add(updated, batch_id)
+    due = dates_to_select(tables, updated, cutoff)
+    if due.isEmpty():
+        return None
+    mornings = tables.mornings.read(months_of(due)).join(due, "date", "left_semi")
     # A date without candidates gets one empty row, which replaces what an earlier emission stored.
-    picks = due.join(picks, "date", "left")
+    picks = due.join(sig.selection_from_mornings(mornings, fundamentals, quotes, catalysts, k), "date", "left")
     sink.write_partitioned(picks.select("ticker", "rank", "p_surge", "rules", "date"), tables.candidates, ("date",),
                            mode="overwrite", rebalance=False)
-    due.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).write.mode("append").parquet(tables.emitted)
+    return due
 
 
 def start_scan(spark: SparkSession, landing_path: str, tables: ScanTables, clean_splits: DataFrame,
                fundamentals: DataFrame, quotes: DataFrame, catalysts: DataFrame, cutoff: str = "10:00", k: int = 10,
                max_files_per_trigger: int = 1, available_now: bool = True):
     """Start the scanning stream over Parquet files arriving in ``landing_path``."""
-    stream = spark.readStream.schema(RAW_MINUTE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_path)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        scan_batch(spark, batch, batch_id, tables, clean_splits, fundamentals, quotes, catalysts, cutoff, k)
+    def run(batch: DataFrame, number: int) -> None:
+        scan_batch(spark, batch, number, tables, clean_splits, fundamentals, quotes, catalysts, cutoff, k)
 
-    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", tables.checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_stream(spark, landing_path, tables.checkpoint, run, max_files_per_trigger, available_now)
 
 
 def read_candidates(spark: SparkSession, tables: ScanTables) -> DataFrame:
