@@ -154,7 +154,7 @@ def volume_integrity(daily: DataFrame) -> DataFrame:
 
 
 def extreme_volume(daily: DataFrame, q: float = 0.9999) -> DataFrame:
-    """Rows whose volume is strictly above the exact table-wide ``q`` quantile."""
+    """Rows whose volume is strictly above the exact table-wide ``q`` quantile; one row also for an empty table."""
     d = clean_daily(daily)
     threshold = exact_quantiles(d, "volume", [q]).select(F.col("q_0").alias("threshold"))
     above = d.where(F.col("volume") > threshold.scalar()).agg(F.count(F.lit(1)))
@@ -228,11 +228,8 @@ def price_distribution(daily: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99)) -> Da
         F.count_if(F.col("close") < 1).alias("below_1"),
         F.count_if(F.col("close") > 1000).alias("above_1000"),
     )
-    return counts.select(
-        "below_1",
-        "above_1000",
-        *[quant.select(f"q_{i}").scalar().alias(n) for i, n in enumerate(names)],
-    )
+    found = F.struct(*[F.col(f"q_{i}").alias(n) for i, n in enumerate(names)])
+    return counts.withColumn("_q", quant.select(found).scalar()).select("below_1", "above_1000", *[f"_q.{n}" for n in names])
 
 
 def approx_close_quantiles(daily: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99), accuracy: int = 10000) -> DataFrame:

@@ -20,6 +20,7 @@ from barforge.operators import splits as split_ops
 from barforge.session import EXCHANGE_TZ, ensure_utc
 from barforge.sinks import parquet as sink
 from barforge.sources import minute as minute_src
+from barforge.sources.clean_bars import save_clean_bars, stored_clean_bars
 from barforge.sources.tables import read_table, table_exists
 
 ADJUSTED_COLUMNS = ("ticker", "ts", "open", "high", "low", "close", "volume", "year")
@@ -45,11 +46,15 @@ def scanned_bars(spark: SparkSession, root: str) -> DataFrame:
 def clean_bars(spark: SparkSession, root: str, keep_seq: bool = False) -> DataFrame:
     """Deduplicated canonical bars with their exchange date: first row per (ticker, ts) in file order.
 
-    The bars come out partitioned by (ticker, date, minute bucket), so daily
+    They come from the stored table of clean bars if the folder has a current one (see
+    :func:`run_clean_bars`), partitioned by (ticker, date).  Otherwise the raw bars are cleaned
+    here and come out partitioned by (ticker, date, minute bucket), so daily
     rollups shuffle only partial rows; see
     :func:`barforge.operators.bars.dedup_by_exchange_day`.
     """
-    return bar_ops.dedup_by_exchange_day(scanned_bars(spark, root), keep_seq=keep_seq)
+    ensure_utc(spark)
+    stored = None if keep_seq else stored_clean_bars(spark, root)
+    return bar_ops.dedup_by_exchange_day(scanned_bars(spark, root), keep_seq=keep_seq) if stored is None else stored
 
 
 def clean_split_table(spark: SparkSession, root: str, from_feed_if_missing: bool = False) -> DataFrame:
@@ -272,6 +277,20 @@ def append_ledger(paths: DataFrame, ledger_path: str) -> None:
     paths.select("path", F.current_timestamp().alias("processed_at")).write.mode("append").parquet(ledger_path)
 
 
+def run_clean_bars(spark: SparkSession, root: str, store: str | None = None, buckets: int | None = None) -> str:
+    """Clean all raw minute bars once and store them for the other jobs, by default in the folder ``clean_bars`` of ``root``."""
+    return save_clean_bars(bar_ops.dedup_by_exchange_day(scanned_bars(spark, root)), root, store, buckets)
+
+
+def daily_from_stored_bars(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Split-adjusted daily bars from clean bars stored elsewhere than in ``root``."""
+    ensure_utc(spark)
+    bars = stored_clean_bars(spark, root, store)
+    if bars is None:
+        raise FileNotFoundError(f"{store} has no clean bars that fit {root}")
+    return bar_ops.daily_ohlcv(adjust_minute_bars(bars, clean_split_table(spark, root), keep_date=True)).select(*DAILY_COLUMNS)
+
+
 def run_adjusted_daily_bars(
     spark: SparkSession,
     minute_root: str,

@@ -51,6 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def content_size(spark: SparkSession, path: str) -> list[int]:
+    """Number and total bytes of the files in a folder, or of a single file."""
+    p, fs = _hadoop_path(spark, path)
+    summary = fs.getContentSummary(p)
+    return [summary.getFileCount(), summary.getLength()]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, None if there is none."""
     p, fs = _hadoop_path(spark, path)
