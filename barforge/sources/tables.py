@@ -22,6 +22,7 @@ TABLES = (
     "file_listing",
     "file_ledger",
     "split_notices",
+    "feed_responses",
 )
 
 
