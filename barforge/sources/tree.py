@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.functions.columns import is_data_file_name
+from barforge.functions.columns import is_data_file_name, path_year
 from barforge.sources.minute import union_by_name
 from barforge.sources.tables import path_exists
 
@@ -96,25 +96,34 @@ def _read_group(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def read_minute_tree(spark: SparkSession, root, compacted_root: str | None = None) -> DataFrame:
-    """Raw minute rows of a file tree (or of a list of its folders), in the shape of the raw minute table.
+def read_keyed_files(spark: SparkSession, keyed: DataFrame) -> DataFrame:
+    """Raw minute rows of files given as (path, schema_key), stacked by column name.
 
-    Reads ``compacted_root`` instead of ``root`` when it exists.  Unreadable
-    files are left out here; :func:`file_schemas` lists them (NULL key).
-    The file paths and their schema keys reach the driver once, as Spark's
-    file index would hold the same paths for any read of the tree.
+    The paths reach the driver once, as Spark's file index would hold the same paths for any read of them.
     """
-    base = compacted_root if compacted_root and path_exists(spark, compacted_root) else root
-    keyed = file_schemas(list_data_files(spark, base)).where(F.col("schema_key").isNotNull())
-    # each footer is read once; the (path, key) pairs are grouped here
     groups: dict[str, list[str]] = {}
     for r in keyed.collect():
         groups.setdefault(r["schema_key"], []).append(r["path"])
     if not groups:
-        raise FileNotFoundError(f"no readable Parquet data files under {base}")
+        raise FileNotFoundError("no readable Parquet data files to read")
     return union_by_name([_read_group(spark, groups[k]) for k in sorted(groups)])
 
 
+def read_minute_tree(spark: SparkSession, root, compacted_root: str | None = None, years=None) -> DataFrame:
+    """Raw minute rows of a file tree (or of a list of its folders), in the shape of the raw minute table.
+
+    Reads ``compacted_root`` instead of ``root`` when it exists.  With ``years``, only files whose
+    path has one of these years are opened.  Unreadable
+    files are left out here; :func:`file_schemas` lists them (NULL key).  A tree that is read often
+    is better read through its catalogue (:mod:`barforge.plans.catalogue`), which keeps the footers.
+    """
+    base = compacted_root if compacted_root and path_exists(spark, compacted_root) else root
+    files = list_data_files(spark, base)
+    if years is not None:
+        files = files.where(path_year("path").isin([int(y) for y in years]))
+    return read_keyed_files(spark, file_schemas(files).where(F.col("schema_key").isNotNull()))
+
+
 def footer_issues(schemas: DataFrame) -> DataFrame:
     """(id, issue, detail) per file from its footer, in the shape of the row-level conformance check.
 

@@ -130,3 +130,10 @@ def test_batched_compaction_matches_one_pass(spark, raw_tree, scratch):
     assert_same_rows(spark_rows(spark.read.schema(cols).parquet(batched)), a)
     again = maintenance.run_compaction_in_batches(spark, raw_tree, batched, tickers_per_batch=2)
     assert again["partitions_written"] == 0
+
+
+def test_only_files_of_the_wanted_years_are_opened(spark, raw_tree, monkeypatch):
+    opened, schemas = [], tree.file_schemas
+    monkeypatch.setattr(tree, "file_schemas", lambda files: opened.extend(r["path"] for r in files.collect()) or schemas(files))
+    assert tree.read_minute_tree(spark, raw_tree, years=[2023]).count() == 2
+    assert len(opened) == 1 and "year=2023" in opened[0]
