@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from barforge.llm.tokens import cached_tokenizer, safe_cuts
+from barforge.llm.tokens import MARKER, cached_tokenizer, safe_cuts
 from barforge.llm.words import Words, add_columns, group_starts
 
 LEAF_BYTES = 256
@@ -74,8 +74,9 @@ def edit_text(text: str, leaves: list[int], edits: list[dict]) -> tuple[str, lis
         stop = min(max(edit["stop"], start), limit)
         ends = list(accumulate(leaves))
         last = len(leaves) - 1
-        a = min(bisect_right(ends, max(start - 1, 0)), last)
-        b = max(min(bisect_right(ends, min(stop, max(len(text) - 1, 0))), last), a)
+        # An edit can complete the tokenizer's marker with text on both sides.
+        a = min(bisect_right(ends, max(start - len(MARKER), 0)), last)
+        b = max(min(bisect_right(ends, min(stop + len(MARKER) - 1, max(len(text) - 1, 0))), last), a)
         leaves[a] = sum(leaves[a : b + 1]) - (stop - start) + len(edit["replacement"] or "")
         leaves[a + 1 : b + 1] = [0] * (b - a)
         changed.update(range(a, b + 1))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,8 @@ from barforge.llm.words import BYTE_VALUES, IS_SPACE, Words, mix, runs, span_has
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The tokenizer's own marker: one id, the one after all ranks, wherever a text holds it.
+MARKER = "<|endoftext|>"
 #: Stands between parts that are encoded together.  No part holds it: texts are cut before such a space.
 SEPARATOR = "\x01 \x01"
 
@@ -39,7 +42,7 @@ def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     These are the texts' starts, white space after anything else, and ASCII punctuation after an
     ASCII letter.  White space outside ASCII also joins with the white space that follows it, so a
     cut needs a character before it that is none; three-byte characters that might be are left
-    uncut.
+    uncut.  So is the tokenizer's marker.
     """
     opens = np.zeros(len(data), bool)
     opens[1:] = IS_SPACE[data[1:]] & ~IS_SPACE[data[:-1]] | IS_PUNCTUATION[data[1:]] & IS_LETTER[data[:-1]]
@@ -48,6 +51,8 @@ def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     two = (before[1] == 0xC2) & ((before[0] == 0x85) | (before[0] == 0xA0))
     three = (before[2] >= 0xE1) & (before[2] <= 0xE3) & (before[1] >= 0x80) & (before[0] >= 0x80)
     opens[at[two | three]] = False
+    for found in re.finditer(re.escape(MARKER.encode()), data.tobytes()):
+        opens[found.start() + 1 : found.end()] = False
     opens[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
     return np.flatnonzero(opens)
 
@@ -60,9 +65,9 @@ class CachedTokenizer:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.separator_id = len(ranks)
+        self.separator_id = len(ranks) + 1
         self.encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SEPARATOR: self.separator_id}
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks), SEPARATOR: self.separator_id}
         )
         self.known: dict[int, bytes] = {}
         self.table_size = table_size
