@@ -27,6 +27,8 @@ ACCEPTED = 0.7
 #: How much of a class covariance comes from the pooled one, and how much of that from the identity.
 TO_POOLED = 0.3
 TO_IDENTITY = 0.05
+#: Added to every variance, so that classes whose texts are all alike can be compared too.
+LEAST_VARIANCE = 1e-6
 LEAST_SHARE = 0.003
 #: Log odds are divided by this: the statistics are not as independent as Gaussian densities assume.
 SOFTNESS = 4.0
@@ -92,7 +94,7 @@ class Discriminant:
         own = products / counts[:, None, None] - means[:, :, None] * means[:, None, :]
         pooled = np.average(own, axis=0, weights=counts)
         pooled = (1 - TO_IDENTITY) * pooled + TO_IDENTITY * np.trace(pooled) / size * np.eye(size)
-        cholesky = np.linalg.cholesky((1 - TO_POOLED) * own + TO_POOLED * pooled)
+        cholesky = np.linalg.cholesky((1 - TO_POOLED) * own + TO_POOLED * pooled + LEAST_VARIANCE * np.eye(size))
         logs = np.log(np.diagonal(cholesky, axis1=1, axis2=2)).sum(1)
         return cls(means, np.linalg.inv(cholesky), -logs, prior)
 
@@ -122,8 +124,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFram
 
     labels holds doc_id and label; only rows where `learn` holds, an expression over doc_id, are
     fitted on, and null labels are ignored.  Empty and null texts are scored like any other.
-    Rows that repeat an id are scored each.  Without labels of both classes every score is the
-    share of class 1.  Nothing but the text enters a score.
+    Rows that repeat an id are scored each.  Without at least two labels of both classes every score is the
+    share of class 1, as it nearly is if all labelled texts are alike.  An empty table gives an empty one,
+    and columns other than doc_id and text are ignored.  Nothing but the text enters a score.
     """
     statistics = materialize(
         add_columns(docs.select("doc_id", "text"), lambda block: [list(text_statistics(block["text"]))], "statistics array<double>").drop("text")
