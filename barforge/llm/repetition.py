@@ -17,7 +17,9 @@ from barforge.llm.words import BASE, BYTE_VALUES, Words, add_columns, group_star
 
 WINDOW = 5
 MIN_WORDS = 10
-MOST_COVERED = 0.2
+#: Repeated passages of ten words or more are rarely chance or idiom.  A tenth of a text is the usual limit for them.
+PASSAGE = 10
+MOST_COVERED = 0.1
 LONGEST_REPEAT = 50
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -104,8 +106,8 @@ def repeated_lines(words: Words) -> np.ndarray:
 def measure_repetition(docs: DataFrame) -> DataFrame:
     """docs with counts of words, symbols and repeats for each text, replacing columns of these names.
 
-    covered_share is the share of words inside repeated passages of five words or more,
-    longest_repeat the words of the longest one.  A null or empty text has zeros everywhere.
+    n_repeat_words counts the words inside repeated passages of five words or more, covered_share is the
+    share of words inside those of ten or more, and longest_repeat the length of the longest one.  A null or empty text has zeros everywhere.
     Rows are judged one by one, so equal rows get equal results.
     """
 
@@ -113,18 +115,22 @@ def measure_repetition(docs: DataFrame) -> DataFrame:
         words = Words(block["text"])
         n, owner = len(words.counts), words.owner()
         longest = suffix_matches(words.hashes(), owner)
-        repeats = np.bincount(owner[covered(longest, WINDOW)], minlength=n)
+        repeats, passages = (np.bincount(owner[covered(longest, least)], minlength=n) for least in (WINDOW, PASSAGE))
         most = np.zeros(n, np.int64)
         np.maximum.at(most, owner, longest)
         letters = words.per_text(words.solid & ((words.data & 0xC0) != 0x80))
         symbols = words.per_text(SYMBOLS[words.data])
-        return [words.counts, letters, symbols, repeated_lines(words), repeats, repeats / np.maximum(words.counts, 1), most]
+        return [words.counts, letters, symbols, repeated_lines(words), repeats, passages / np.maximum(words.counts, 1), most]
 
     return add_columns(docs, make, MEASURES)
 
 
 def judge_repetition(measured: DataFrame) -> DataFrame:
-    """Adds base_failed, for short texts and texts of repeated word windows, and the verdict `kept`."""
+    """Adds base_failed, for short texts and texts of repeated word windows, and the verdict `kept`.
+
+    A text that passes the base rule is still dropped if long repeated passages cover more than a tenth of it,
+    or if one of them has more than 50 words.
+    """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     fine = (F.col("covered_share") <= MOST_COVERED) & (F.col("longest_repeat") <= LONGEST_REPEAT)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & fine)
