@@ -26,7 +26,8 @@ def made_up_texts() -> list:
     passage = some(70)
     texts = [some(draw.randrange(1, 200)) for _ in range(60)]
     texts += [texts[3], texts[3], texts[7] + " end", passage, some(30) + "\n" + passage + " " + some(9), passage + "  " + passage]
-    return [*texts, None, "", "  \n ", "it's  <|endoftext|>\t\n x", some(6000), "a a a a a a a a a a a a"]
+    marked = "it's  <|endoftext|>\t\n x<|endoftext|>'s <|endoftext <|endoftext|><|endoftext|>"
+    return [*texts, None, "", "  \n ", marked, some(6000), "a a a a a a a a a a a a"]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,6 @@ def tokenizer():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     return lambda text: plain.encode(text, add_special_tokens=False).ids
 
 
@@ -71,6 +71,15 @@ def test_counts_after_edits_are_those_of_the_new_text(docs, tokenizer):
         assert r["n_tokens"] == len(tokenizer(r["text"])) and sum(r["leaves"]) == len(r["text"])
 
 
+def test_edits_that_complete_or_break_the_marker(spark, tokenizer):
+    filler = "word, " * 300  # leaves end here and there in it
+    texts = [filler[:n] + "<endoftext|>" + filler for n in range(500, 1100, 7)] + [filler[:n] + "<|endoftext|>" + filler for n in range(500, 1100, 7)]
+    rows = [(i, t, [(t.index("<") + 1, t.index("<") + 1 + (i >= len(texts) // 2), "" if i >= len(texts) // 2 else "|")]) for i, t in enumerate(texts)]
+    edited = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<start: int, stop: int, replacement: string>>")
+    for r in token_counts.apply_edits(token_counts.count_tokens(edited, tokens.tokenizer_path()), tokens.tokenizer_path()).collect():
+        assert r["n_tokens"] == len(tokenizer(r["text"]))
+
+
 def test_repeated_words_and_lines(docs):
     for r in repetition.judge_repetition(repetition.measure_repetition(docs)).collect():
         words = WORD.findall(r["text"] or "")
@@ -81,6 +90,23 @@ def test_repeated_words_and_lines(docs):
         assert (r["n_words"], r["n_repeat_words"], r["n_dup_lines"]) == (len(words), len(inside), len(lines) - len(set(lines)))
 
 
+def test_long_repeats_decide_beyond_the_base_rule(spark):
+    new = iter(range(10**6))
+    some = lambda n: " ".join(f"w{next(new)}" for _ in range(n))
+    twelve, sixty, six = some(12), some(60), some(6)
+    texts = {
+        "covered": f"{twelve} {some(90)} {twelve} {some(50)}",  # 24 of 164 words stand in repeats of 12
+        "longest": f"{sixty} {some(1500)} {sixty}",  # 120 of 1620 words, but 60 in a row
+        "short repeats": f"{six} {some(40)} {six} {some(40)}",  # 12 of 92 words, in repeats of 6
+        "clean": some(200),
+    }
+    rows = repetition.judge_repetition(repetition.measure_repetition(spark.createDataFrame(list(texts.items()), "name string, text string"))).collect()
+    assert not any(r["base_failed"] for r in rows)
+    assert {r["name"]: r["kept"] for r in rows} == {"covered": False, "longest": False, "short repeats": True, "clean": True}
+    found = {r["name"]: (round(r["covered_share"] * r["n_words"]), r["longest_repeat"]) for r in rows}
+    assert found == {"covered": (24, 12), "longest": (120, 60), "short repeats": (0, 6), "clean": (0, 0)}
+
+
 def test_words_of_earlier_windows_are_cut(docs):
     first, got = {}, {r["doc_id"]: r for r in shared_passages.remove_shared_passages(docs).collect()}
     for i, text in sorted(texts_of(docs).items()):
@@ -141,11 +167,41 @@ def test_bigram_score(docs):
     assert near >= 0.9 * len(rows)
 
 
-def test_mix_comes_near_its_targets(docs):
-    rows = mixing.mix_sources(docs).groupBy("source").agg(
+def wanted_words(sizes: dict) -> dict:
+    """Targets by filling the sources up step by step: each gets its weight of what is left until it has twice its size."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: mixing.WEIGHTS[i % 3] for i, s in enumerate(order)}
+    target, left = dict.fromkeys(order, 0.0), 1.5 * sum(sizes.values())
+    while left > 1e-6:
+        free = [s for s in order if target[s] < 2 * sizes[s] - 1e-9]
+        step = min([left / sum(weights[s] for s in free), *((2 * sizes[s] - target[s]) / weights[s] for s in free)])
+        for s in free:
+            target[s] += step * weights[s]
+            left -= step * weights[s]
+    return target
+
+
+def test_mix_comes_near_its_targets(spark):
+    sizes = {None: 9000, "": 20, "a": 130, "b": 70_000, "é": 5000, "web": 640, "x": 1}
+    rows = [(100 * n + k, " ".join(["w"] * (size // 10 + (size % 10 if k == 0 else 0))), source, k) for n, (source, size) in enumerate(sizes.items()) for k in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, round int").repartition(3)
+    mixed = mixing.mix_sources(docs).groupBy("source").agg(
         F.sum(F.when(F.col("slot").isNotNull(), F.col("stop") - F.col("start"))).alias("taken"), F.first("target").alias("target")
-    ).collect()
-    assert len(rows) == 5 and all(abs(r["taken"] - r["target"]) <= 3 * mixing.BLOCK_WORDS for r in rows)
+    )
+    target = wanted_words(sizes)
+    for r in mixed.collect():
+        assert r["target"] == pytest.approx(target[r["source"]])
+        width = max(1, min(mixing.BLOCK_WORDS, sizes[r["source"]] // mixing.LEAST_BLOCKS))
+        assert abs((r["taken"] or 0) - target[r["source"]]) <= 4 * width
+    assert mixing.mixed_documents(docs).columns == docs.columns  # with one called round
+
+
+def test_mixed_documents_keep_the_order_of_the_schedule(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), 100).alias("text"), F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"))
+    found = [r["source"] for r in mixing.mixed_documents(docs).coalesce(1).collect()]
+    share = found.count("a") / len(found)
+    stretches = [found[i : i + 100].count("a") / 100 for i in range(0, len(found) - 100, 100)]
+    assert 0.55 < share < 0.75 and max(abs(s - share) for s in stretches) < 0.12
 
 
 def test_shards_hold_each_row_once(docs):
@@ -191,6 +247,15 @@ def test_quality_is_learned(spark):
     assert all(r["predicted"] == r["doc_id"] % 2 for r in scored.where("held_out").collect())
 
 
+@pytest.mark.parametrize("texts", [["same words here"] * 8, [""] * 8, [None] * 8])
+def test_quality_of_texts_that_are_all_alike(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, label int")
+    for known in (labels, labels.where("label = 1"), labels.limit(0)):
+        rows = quality.score_quality(docs, known, F.lit(True)).collect()
+        assert len(rows) == 8 and all(0 <= r["score"] <= 1 for r in rows) and len({r["score"] for r in rows}) == 1
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.limit(0)
     for result in (
