@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from barforge.plans import adjust, backtest, history, maintenance, scan, validate
+from barforge.plans import adjust, backtest, history, maintenance, scan, studies, validate
 from tests.compare import assert_same_rows, duck_rows, duck_views, spark_rows
 
 CASES = [
@@ -89,6 +89,8 @@ CASES = [
     (history.daily_history, history.DAILY_HISTORY_SQL),
     (history.restate_for_new_splits, history.RESTATED_DAYS_SQL),
     (history.split_announcements, history.SPLIT_ANNOUNCEMENTS_SQL),
+    (studies.catalyst_study, studies.CATALYST_STUDY_SQL),
+    (studies.overhead_resistance, studies.OVERHEAD_RESISTANCE_SQL),
 ]
 
 
