@@ -156,9 +156,8 @@ def volume_integrity(daily: DataFrame) -> DataFrame:
 def extreme_volume(daily: DataFrame, q: float = 0.9999) -> DataFrame:
     """Rows whose volume is strictly above the exact table-wide ``q`` quantile; one row also for an empty table."""
     d = clean_daily(daily)
-    threshold = exact_quantiles(d, "volume", [q]).select(F.col("q_0").alias("threshold"))
-    above = d.where(F.col("volume") > threshold.scalar()).agg(F.count(F.lit(1)))
-    return threshold.select("threshold", above.scalar().alias("extreme_rows"))
+    threshold = F.lit(exact_quantiles(d, "volume", [q]).first()["q_0"]).cast("double")
+    return d.agg(F.count_if(F.col("volume") > threshold).alias("extreme_rows")).select(threshold.alias("threshold"), "extreme_rows")
 
 
 def yearly_volume_stats(daily: DataFrame) -> DataFrame:
@@ -220,7 +219,7 @@ def price_sanity(daily: DataFrame) -> DataFrame:
 
 def price_distribution(daily: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99)) -> DataFrame:
     d = clean_daily(daily).where(F.col("close").isNotNull())
-    quant = exact_quantiles(d, "close", qs)
+    found = exact_quantiles(d, "close", qs).first()
     names = ["p01", "p25", "p50", "p75", "p99"] if tuple(qs) == (0.01, 0.25, 0.5, 0.75, 0.99) else [
         f"p{int(round(q * 100)):02d}" for q in qs
     ]
@@ -228,8 +227,7 @@ def price_distribution(daily: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99)) -> Da
         F.count_if(F.col("close") < 1).alias("below_1"),
         F.count_if(F.col("close") > 1000).alias("above_1000"),
     )
-    found = F.struct(*[F.col(f"q_{i}").alias(n) for i, n in enumerate(names)])
-    return counts.withColumn("_q", quant.select(found).scalar()).select("below_1", "above_1000", *[f"_q.{n}" for n in names])
+    return counts.select("*", *[F.lit(found[f"q_{i}"]).cast("double").alias(n) for i, n in enumerate(names)])
 
 
 def approx_close_quantiles(daily: DataFrame, qs=(0.01, 0.25, 0.5, 0.75, 0.99), accuracy: int = 10000) -> DataFrame:
