@@ -86,17 +86,26 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of texts that share a band; `close` marks those to look at first.
+    """Pairs (a, b), a < b, of texts that share a band; `close` marks those to look at first.  A few occur twice.
 
     Rows are sorted by band key and size over all tasks, so a bucket of any size spreads out.
     Each text meets the first of its bucket and those just before it, if their sizes allow the
     similarity: in buckets of up to NEIGHBOURS + 1 texts these are all pairs.  For larger ones
-    see links_between_classes.
+    see links_between_classes.  A bucket may be cut between two tasks; so the rows at both ends of
+    each task, at most twice NEIGHBOURS, meet once more, grouped by bucket.
     """
 
+    def at_end(keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([keys, ids, np.zeros(len(ids), bool), sizes], names=["a", "b", "close", "size"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sizes, ids, heads = (np.zeros(0, np.int64) for _ in range(4))
+        opening = NEIGHBOURS
         for batch in batches:
+            if opening:
+                first = batch.slice(0, opening)
+                opening -= len(first)
+                yield at_end(*(first[n].to_numpy() for n in ("key", "size", "doc_id")))
             old = len(keys)
             keys, sizes, ids = (np.concatenate((a, batch[n].to_numpy())) for a, n in ((keys, "key"), (sizes, "size"), (ids, "doc_id")))
             opens = group_starts(keys)
@@ -114,13 +123,20 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             a, b, close = (np.concatenate(x) for x in zip(*found))
             a = ids[a]
             true = a != b
-            yield pa.RecordBatch.from_arrays([np.minimum(a, b)[true], np.maximum(a, b)[true], close[true]], names=["a", "b", "close"])
+            found = [np.minimum(a, b)[true], np.maximum(a, b)[true], close[true], pa.nulls(int(true.sum()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(found, names=["a", "b", "close", "size"])
             keys, sizes, ids, heads = (x[-NEIGHBOURS:] for x in (keys, sizes, ids, heads))
+        yield at_end(keys, sizes, ids)
+
+    def met(rows: DataFrame) -> DataFrame:
+        """Pairs, and with a size the rows at the ends of tasks: a is then the bucket and b the text."""
+        found = rows.sortWithinPartitions("key", "size", "doc_id").mapInArrow(run, "a long, b long, close boolean, size long")
+        return found.groupBy("a", "b", "size").agg(F.max("close").alias("close"))
 
     rows = texts.select("doc_id", F.col("size").cast("long"), F.explode("bands").alias("key"))
-    rows = rows.repartitionByRange("key", "size", "doc_id").sortWithinPartitions("key", "size", "doc_id")
-    pairs = rows.mapInArrow(run, "a long, b long, close boolean")
-    return pairs.groupBy("a", "b").agg(F.max("close").alias("close"))
+    found = materialize(met(rows.repartitionByRange("key", "size", "doc_id")))
+    ends = found.where("size is not null").select(F.col("a").alias("key"), "size", F.col("b").alias("doc_id"))
+    return found.union(materialize(met(ends.repartition("key")))).where("size is null").select("a", "b", "close")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -171,11 +187,13 @@ def links_between_classes(texts: DataFrame, labels: DataFrame, sets: DataFrame)
     classes = rows.groupBy("key", "class_id").agg(F.count("*").alias("n"))
     buckets = classes.groupBy("key").agg(F.sum("n").alias("texts"), F.max_by("class_id", "n").alias("largest"), F.count("*").alias("classes"))
     buckets = buckets.where((F.col("classes") > 1) & (F.col("texts") > NEIGHBOURS + 1))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("texts") / BLOCK_TEXTS))
+    buckets = buckets.withColumn("parts", F.ceil(F.col("texts") / BLOCK_TEXTS))
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
     member = F.struct("doc_id", "class_id", "items", (F.col("class_id") != F.col("largest")).alias("outside"))
-    blocks = rows.join(buckets, "key").join(sets, "doc_id").groupBy("key", part.alias("part")).agg(F.collect_list(member).alias("members"))
+    blocks = rows.join(buckets, "key").join(sets, "doc_id").groupBy("key", "parts", part.alias("part")).agg(F.collect_list(member).alias("members"))
     blocks = materialize(blocks)
-    outside = blocks.select("key", F.col("part").alias("outside_part"), F.filter("members", lambda m: m["outside"]).alias("outside")).where("size(outside) > 0")
+    outside = blocks.select("key", "parts", F.filter("members", lambda m: m["outside"]).alias("outside")).where("size(outside) > 0")
+    outside = outside.select("key", "outside", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +212,7 @@ def links_between_classes(texts: DataFrame, labels: DataFrame, sets: DataFrame)
                 a, b = a[i[one]], b[j[one]]
                 yield pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b)], names=["a", "b"])
 
-    meetings = outside.join(blocks, "key").repartition("key", "outside_part", "part")
+    meetings = outside.join(blocks, ["key", "part"])
     return meetings.select("outside", "members").mapInArrow(compare, "a long, b long")
 
 
@@ -225,7 +243,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     first = sketches.groupBy("digest", "digest2").agg(F.min("doc_id").alias("text_id"))
     copies = sketches.join(first, ["digest", "digest2"])
     distinct = materialize(copies.where("doc_id = text_id").dropDuplicates(["doc_id"]))
-    pairs = materialize(candidate_pairs(distinct))
+    pairs = candidate_pairs(distinct)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = materialize(shingle_sets(docs, wanted))
     links = materialize(similar_pairs(pairs.where("close"), sets))
