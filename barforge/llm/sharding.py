@@ -1,16 +1,19 @@
 """Cut a corpus into shards of equal bytes with a k-d tree over document metadata.
 
-Every document is a point: its language, its source and the size of its text.  A node that still
-stands for several shards is split along its widest dimension at the weighted median (or the
-fraction that its shards need), found from distributed histograms that grow finer only around the
-cut.  Equal texts share one point and stay together, unless they alone outweigh the tolerance.
+Every document is a point: its language, its source and the size of its text.  Each dimension is
+measured in shares of the corpus's bytes, so that widths compare: half the bytes lie below 0.5.  A
+node that still stands for several shards is split along its widest dimension at the weighted median
+(or the fraction that its shards need), found from distributed histograms that grow finer only around
+the cut.  Equal texts share one point and stay together: groups of them that a cut could not spare
+are put into shards first, and the tree fills the room that is left.  Only a group that fits into no
+shard is split.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.llm.ranks import running_total
@@ -40,6 +43,11 @@ class Node:
     def leaves(self) -> list[Node]:
         return [leaf for child in self.children for leaf in child.leaves()] if self.children else [self]
 
+    def half(self, room: list[float]) -> float:
+        """The share of the node's bytes that belongs into the first half of its shards."""
+        here = room[self.first : self.first + self.shards]
+        return sum(here[: self.shards // 2]) / sum(here) if sum(here) else 0.5
+
     def place(self) -> Column:
         """The first shard of the leaf that a row belongs to."""
         if not self.children:
@@ -52,8 +60,19 @@ def sort_key(at: Column) -> Column:
     return F.shiftleft(at.cast("long"), 48) + F.shiftleft(F.col("text_bits"), 24) + F.col("row_bits")
 
 
+def by_share(rows: DataFrame, dimension: str) -> DataFrame:
+    """Replace the cells of a dimension by the share of bytes up to each one's middle, in 4096 steps."""
+    cells = rows.groupBy(dimension).agg(F.sum("size").alias("bytes"))  # at most 4096 rows
+    upto, every = F.sum("bytes").over(Window.orderBy(dimension)), F.sum("bytes").over(Window.partitionBy())
+    place = F.floor((upto - F.col("bytes") / 2) / every * 4096).cast("int")
+    return rows.join(F.broadcast(cells.select(dimension, place.alias("place"))), dimension).drop(dimension).withColumnRenamed("place", dimension)
+
+
 def points(docs: DataFrame) -> DataFrame:
-    """doc_id, size, text_crc32 and, on a scale of 4096 steps, each document's place in each dimension."""
+    """doc_id, size, text_crc32 and each document's place in each dimension.
+
+    A language or source belongs to one of 4096 cells by its checksum, a size by its logarithm.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = materialize(docs.select(
         "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
@@ -61,15 +80,36 @@ def points(docs: DataFrame) -> DataFrame:
     ))
     shared = rows.groupBy("text_crc32", "size").agg(F.min("own").alias("own"))
     joined = rows.drop("own").join(shared, ["text_crc32", "size"])
-    return joined.select(
+    rows = materialize(joined.select(
         "doc_id", "size", "text_crc32", "own.*", F.least(F.log2("size") * 100, F.lit(4095)).cast("int").alias("at_size"),
         F.shiftrightunsigned(F.xxhash64("text_crc32", "size"), 40).alias("text_bits"),
         F.shiftrightunsigned(F.xxhash64("doc_id"), 40).alias("row_bits"),
-    )
+    ))
+    for dimension in DIMENSIONS:
+        rows = by_share(rows, dimension)
+    return rows
 
 
-def split_leaves(rows: DataFrame, root: Node) -> None:
-    """Split every leaf of the tree that stands for more than one shard."""
+def whole_groups(rows: DataFrame, shards: int) -> tuple[list, list[float]]:
+    """Large groups of equal texts with a shard for each, and the bytes that every shard has left.
+
+    Fewer than shards / GROUP_TOLERANCE groups can be that large.  The largest comes first, into the
+    emptiest shard; one that does not fit there is left to the tree.
+    """
+    share = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    groups = rows.groupBy("text_crc32", "size").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    large = groups.where((F.col("bytes") > GROUP_TOLERANCE * share) & (F.col("n") > 1)).collect()
+    room, placed = [share] * shards, []
+    for group in sorted(large, key=lambda g: (-g["bytes"], g["text_crc32"])):
+        emptiest = max(range(shards), key=lambda i: room[i])
+        if group["bytes"] <= room[emptiest]:
+            room[emptiest] -= group["bytes"]
+            placed.append((group["text_crc32"], group["size"], emptiest))
+    return placed, room
+
+
+def split_leaves(rows: DataFrame, root: Node, room: list[float]) -> None:
+    """Split every leaf of the tree that stands for more than one shard, by the room in its shards."""
     open_leaves = {leaf.first: leaf for leaf in root.leaves() if leaf.shards > 1}
     placed = rows.withColumn("node", root.place()).where(F.col("node").isin(*open_leaves))
     widths = [(F.max(d) - F.min(d)).alias(d) for d in DIMENSIONS]
@@ -77,7 +117,7 @@ def split_leaves(rows: DataFrame, root: Node) -> None:
     for r in placed.groupBy("node").agg(F.sum("size").alias("size"), *widths).collect():
         leaf = open_leaves[r["node"]]
         leaf.dimension = max(DIMENSIONS, key=lambda d: r[d])
-        wanted[leaf.first] = r["size"] * (leaf.shards // 2) / leaf.shards
+        wanted[leaf.first] = r["size"] * leaf.half(room)
         start[leaf.first], below[leaf.first], share[leaf.first] = 0, 0, r["size"] / leaf.shards
     searching = set(wanted)
     for digit in range(1, DIGITS + 1):
@@ -115,14 +155,17 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot, the row's gapless place in its shard.
 
     size is the text's UTF-8 bytes and ROW_BYTES more.  Null texts are empty, null languages and
-    sources are values of their own.  Shards differ by little more than one document; a table
+    sources count as empty ones.  Shards differ by little more than one document; a table
     with fewer rows than shards leaves some empty.  Rows that repeat an id may share a shard.
     Other columns are ignored.
     """
-    rows, root = materialize(points(docs)), Node(0, shards)
+    rows, root = points(docs), Node(0, shards)
+    placed, room = whole_groups(rows, shards)
+    whole = docs.sparkSession.createDataFrame(placed, "text_crc32 long, size long, whole int")
+    rows = materialize(rows.join(F.broadcast(whole), ["text_crc32", "size"], "left"))
     while any(leaf.shards > 1 for leaf in root.leaves()):
-        split_leaves(rows, root)
-    placed = rows.select("doc_id", "size", "text_crc32", "row_bits", root.place().cast("int").alias("shard"))
+        split_leaves(rows.where("whole is null"), root, room)
+    placed = rows.select("doc_id", "size", "text_crc32", "row_bits", F.coalesce("whole", root.place().cast("int")).alias("shard"))
     part = F.shiftright("row_bits", 12).cast("int")
     return running_total(placed, ["shard"], part, ["row_bits", "doc_id", "text_crc32"], F.lit(1), "slot").drop("row_bits")
 

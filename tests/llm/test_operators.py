@@ -212,6 +212,23 @@ def test_shards_hold_each_row_once(docs):
         assert slots == list(range(len(slots)))
 
 
+def test_shards_have_equal_bytes_and_keep_equal_texts_together(spark):
+    draw = random.Random(6)
+    some = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    texts = [some(draw.randrange(10, 400)) for _ in range(3000)]
+    for copies, size in ((2, 300), (40, 200), (90, 500), (150, 300)):  # up to two thirds of a shard
+        texts += [some(size)] * copies
+    texts += ["x" * 500] * 700  # more than fits into a shard
+    rows = [(i, t, draw.choice(["en", "en", "de", None]), f"s{int(draw.paretovariate(1))}") for i, t in enumerate(texts)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 16).collect()
+    size, shards = Counter(), {}
+    for r in placed:
+        size[r["shard"]] += len(texts[r["doc_id"]]) + 8
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(size) == 16 and max(size.values()) - min(size.values()) <= 2 * 508
+    assert [len(s) for t, s in shards.items() if t != "x" * 500] == [1] * (len(shards) - 1)
+
+
 def test_nearest_products_are_exact(spark):
     draw = np.random.default_rng(3)
     table = draw.integers(-9, 9, (300, 6)) * draw.integers(1, 5, (300, 1))
