@@ -1,18 +1,21 @@
 """Exact top-k inner products over vectors that are bucketed by length.
 
 Vectors are sorted by length over all tasks and packed into buckets of similar length.  The
-longest bucket gives each query a first lower bound for its k-th best score.  In every other
-bucket the bound becomes a local cosine threshold: a query whose threshold is over 1 skips the
-bucket, a high one prunes by the query's strongest coordinate, a low one by vector length alone.
-The exact products of what is left are verified.
+longest bucket gives each query a first lower bound for its k-th best score, and with it the length
+that a vector needs to reach it.  Queries travel in blocks, and only to buckets with vectors that
+long; each bucket stays in one place.  There the bound becomes a local cosine threshold: a query whose
+threshold is over 1 skips the bucket, a high one prunes by the query's strongest coordinate, a low one
+by vector length alone.  The exact products of what is left are verified.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,15 +31,18 @@ PACKED = "bucket long, size int, dims int, longest double, ids binary, vectors b
 
 
 def packed_vectors(vectors: DataFrame, size: int) -> DataFrame:
-    """Rows of `size` vectors of one dimension and similar length, the longest first in each."""
+    """Rows of `size` vectors of one dimension and similar length, the longest first in each.
+
+    A task numbers its rows one after the other.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held, number = [], count(TaskContext.get().partitionId() << 32)
 
         def packed(rows: list) -> pa.RecordBatch:
             ids, dims, values = zip(*rows)
             flat = np.concatenate(values).astype(np.float64).reshape(len(rows), -1)
-            columns = [[int(ids[0])], [len(ids)], [dims[0]], [float(np.linalg.norm(flat[0]))], [np.array(ids, np.int64).tobytes()], [flat.tobytes()]]
+            columns = [[next(number)], [len(ids)], [dims[0]], [float(np.linalg.norm(flat[0]))], [np.array(ids, np.int64).tobytes()], [flat.tobytes()]]
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.float64(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "size", "dims", "longest", "ids", "vectors"])
 
@@ -110,14 +116,24 @@ def unpack(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.frombuffer(vectors, np.float64).reshape(len(ids), -1)
 
 
+def needed_length(queries: np.ndarray, least: np.ndarray) -> float:
+    """The length from which on a vector can reach the least score of one of the queries."""
+    own = np.linalg.norm(queries, axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        # half a unit below the integer bound, and a little more, leave room for rounding
+        need = np.where(own > 0, (least - 0.5) / own, np.where(least <= 0, -np.inf, np.inf))
+    return float(need.min()) * (1 - 1e-9)
+
+
 def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFrame:
     """query_id, rank, vec_id and score: each query's k largest inner products with other rows.
 
     vectors holds vec_id and `values`, an array of whole numbers; products are exact while they
     stay below 2**53 divided by the bucket size.  Only vectors of one dimension are compared.
     Null and empty arrays take no part.  Ties go to the smaller id; rows that share an id are not
-    neighbours of each other.
+    neighbours of each other.  Other columns are ignored, and an empty table gives no rows.
     """
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ready = vectors.where("vec_id is not null and size(values) > 0").select(
         F.col("vec_id").cast("long"), F.size("values").alias("dims"), F.col("values").cast("array<double>"),
         F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x).alias("length"), is_query.alias("is_query"),
@@ -126,6 +142,11 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     buckets = materialize(packed_vectors(ready, BUCKET))
     queries = packed_vectors(ready.where("is_query"), QUERIES_AT_ONCE)
     seeds = buckets.groupBy("dims").agg(F.max_by(F.struct("ids", "vectors"), F.struct("longest", "size")).alias("seed"))
+    seeds = seeds.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))  # so that no task gets all queries
+    # a row for each task that packed vectors, and for each further number of dimensions in it
+    stretches = buckets.groupBy(F.shiftright("bucket", 32).alias("task"), "dims").agg(
+        F.min("bucket").alias("first"), F.max("bucket").alias("last"), F.max("longest").alias("longest")
+    )
 
     def first_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,10 +156,8 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
                 scores = own @ seed.T
                 scores[ids[:, None] == others] = -np.inf
                 least = np.partition(scores, -k, axis=1)[:, -k] if len(others) > k else np.full(len(ids), -np.inf)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v], t) for v, t in ((r["dims"], pa.int32()), (r["ids"], pa.binary()), (r["vectors"], pa.binary()), (least.tobytes(), pa.binary()))],
-                    names=["dims", "query_ids", "queries", "least"],
-                )
+                found = (r["dims"], pa.int32()), (r["ids"], pa.binary()), (r["vectors"], pa.binary()), (least.tobytes(), pa.binary()), (needed_length(own, least), pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in found], names=["dims", "query_ids", "queries", "least", "need"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,8 +167,11 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
                 rows, found, scores = best_products(own, query_ids, np.frombuffer(r["least"], np.float64), ids, others, k)
                 yield pa.RecordBatch.from_arrays([query_ids[rows], found, scores], names=["query_id", "vec_id", "score"])
 
-    bounded = queries.join(seeds, "dims").mapInArrow(first_bounds, "dims int, query_ids binary, queries binary, least binary")
-    pairs = bounded.join(buckets, "dims").repartition(F.xxhash64("query_ids"), "bucket")
+    queries = queries.withColumn("copy", F.pmod(F.xxhash64("bucket"), F.lit(tasks)).cast("int")).select("dims", "copy", "ids", "vectors")
+    bounded = queries.join(seeds, ["dims", "copy"]).mapInArrow(first_bounds, "dims int, query_ids binary, queries binary, least binary, need double")
+    bounded = bounded.join(F.broadcast(stretches), "dims").where("longest >= need")
+    wanted = bounded.select("query_ids", "queries", "least", F.explode(F.sequence("first", "last")).alias("bucket"))
+    pairs = wanted.join(buckets.select("bucket", "ids", "vectors"), "bucket")
     products = pairs.select("query_ids", "queries", "least", "ids", "vectors").mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     ranked = products.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

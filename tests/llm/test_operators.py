@@ -242,6 +242,25 @@ def test_nearest_products_are_exact(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_nearest_products_over_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BUCKET", 16)
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", 8)
+    draw = np.random.default_rng(9)
+    table = {i: draw.integers(-9, 10, 3 + i % 2) * int(draw.pareto(1) * 5 + 1) for i in range(600)}  # two numbers of dimensions
+    table |= {600: np.zeros(3, int), 605: np.zeros(4, int), 610: np.array([7])}
+    rows = [(i, v.tolist(), 1.0) for i, v in table.items()]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = vector_search.nearest_by_product(spark.createDataFrame(rows, "vec_id long, values array<long>, length double"), F.col("vec_id") % 5 == 0, 4).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    want = []
+    for q in (i for i in table if i % 5 == 0):
+        others = sorted((-int(table[q] @ v), i) for i, v in table.items() if i != q and len(v) == len(table[q]))[:4]
+        want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(others)]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_nearest_products_of_vectors_that_one_coordinate_dominates():
     draw = np.random.default_rng(4)
     table = draw.integers(-30, 31, (400, 5)).astype(float)
@@ -278,6 +297,7 @@ def test_empty_tables_give_no_rows(docs):
     for result in (
         repetition.measure_repetition(none), shared_passages.remove_shared_passages(none), near_duplicates.near_duplicate_classes(none),
         language_model.score_texts(none, F.lit(True)), mixing.mix_sources(none), sharding.shard_documents(none),
+        vector_search.nearest_by_product(none.select(F.col("doc_id").alias("vec_id"), F.array("doc_id").alias("values")), F.lit(True)),
     ):
         assert result.count() == 0
 
