@@ -1,12 +1,12 @@
 """Score texts with a bigram model whose pair counts live in a log-frequency Bloom filter.
 
-Every word and word pair belongs to a bucket, and no task holds the counts of all.  One pass counts
-the words of the training documents.  In a second one, tasks send the distinct words and pairs of
-many texts to their buckets.  A bucket adds up its pairs' uses in training documents, rounds them
-down to a few steps and keeps them in its part of the filter, which is as large as its pairs need.
-The part holds a pair once for each step up to its own, so probing step after step until one is
-missing gives the rounded count back.
+Learning: every word and word pair belongs to a bucket, and no task holds the counts of all.  Tasks send
+the distinct words and pairs of many texts to their buckets.  A bucket keeps exact word counts.  It rounds
+its pairs' counts down to a few steps and keeps them in its part of the filter, which is as large as
+its pairs need.  The part holds a pair once for each step up to its own, so probing step after step until
+one is missing gives the rounded count back.  The parts are a table that can be stored and used again.
 
+Scoring: tasks send the distinct words and pairs of the texts to the same buckets, which look them up.
 The counts return to where the texts' tokens are, and pair and word probabilities are mixed there.
 Beside the model, each text gets an exact unigram score with additive smoothing.
 """
@@ -30,6 +30,7 @@ BITS_A_KEY = 10
 PROBES = 5
 #: Counts are rounded down to these steps, a factor of about the square root of two apart.
 STEPS = np.unique(np.ceil(2.0 ** (np.arange(120) / 2))).astype(np.int64)
+MODEL = "bucket int, pair boolean, buckets int, filter binary, words binary, counts binary, types long, total long"
 PAIR_WEIGHT = 0.1
 ADDED = 0.1
 END = np.uint64(0x5851F42D4C957F2D)
@@ -55,11 +56,11 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
 
 
 def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Tokens, their texts, and the texts' ids and training flags, for about TOKENS_AT_ONCE tokens."""
+    """Tokens, their texts, and the texts' ids and flags, for about TOKENS_AT_ONCE tokens."""
     held, size, texts = [], 0, 0
     for block in small_blocks(batches):
         tokens, owner = text_tokens(block["text"])
-        held.append((tokens, owner + texts, block["doc_id"].to_numpy(), block["training"].to_numpy(zero_copy_only=False)))
+        held.append((tokens, owner + texts, block["doc_id"].to_numpy(), block["held_out"].to_numpy(zero_copy_only=False)))
         size, texts = size + len(tokens), texts + len(block)
         if size > TOKENS_AT_ONCE:
             yield tuple(map(np.concatenate, zip(*held)))
@@ -80,22 +81,23 @@ def owners(ngrams: np.ndarray, buckets: int) -> np.ndarray:
     return (ngrams % np.uint64(buckets)).astype(np.int32)
 
 
-def packed_ngrams(ngrams: np.ndarray, pair: bool, buckets: int, uses: np.ndarray) -> pa.RecordBatch:
-    """Sorted words or pairs and their uses in training texts: a row for each bucket that owns some.
+def packed_ngrams(ngrams: np.ndarray, pair: bool, buckets: int, uses: np.ndarray | None = None) -> pa.RecordBatch:
+    """Sorted words or pairs, with their uses if given: a row for each bucket that owns some.
 
     The bucket's number tells the remainder, so only quotients are sent; their sorted upper halves
     compress well.
     """
     keys = ngrams // np.uint64(buckets)
-    columns = [(keys >> np.uint64(32)).astype(np.uint16 if pair else np.uint32), (keys & np.uint64(2**32 - 1)).astype(np.uint32), uses.astype(np.uint32)]
-    batch = packed_by_bucket(owners(ngrams, buckets), columns, ["high", "low", "uses"])
+    columns = [(keys >> np.uint64(32)).astype(np.uint16 if pair else np.uint32), (keys & np.uint64(2**32 - 1)).astype(np.uint32)]
+    columns += [] if uses is None else [uses.astype(np.uint32)]
+    batch = packed_by_bucket(owners(ngrams, buckets), columns, ["high", "low", "uses"][: len(columns)])
     return batch.append_column("pair", pa.array(np.full(len(batch), pair)))
 
 
-def unpacked_ngrams(rows: pa.Table, pair: bool) -> tuple[np.ndarray, np.ndarray]:
-    """What tells the n-grams of one bucket apart, and their uses."""
-    high, low, uses = unpacked(rows, {"high": np.uint16 if pair else np.uint32, "low": np.uint32, "uses": np.uint32})
-    return high.astype(np.uint64) << np.uint64(32) | low, uses.astype(np.int64)
+def unpacked_ngrams(rows: pa.Table, pair: bool) -> np.ndarray:
+    """What tells the n-grams of one bucket apart."""
+    high, low = unpacked(rows, {"high": np.uint16 if pair else np.uint32, "low": np.uint32})
+    return high.astype(np.uint64) << np.uint64(32) | low
 
 
 def filter_places(pairs: np.ndarray, step: np.ndarray | int, width: int) -> np.ndarray:
@@ -128,26 +130,35 @@ def steps_in_filter(pairs: np.ndarray, packed: np.ndarray) -> np.ndarray:
     return found
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """The distinct words of the training texts and their counts, packed for each bucket, with the sums of both."""
-    buckets = bucket_count(texts.sparkSession)
+def learn(docs: DataFrame) -> DataFrame:
+    """The model of the given texts: a row for each bucket's words and one for its part of the pair filter.
+
+    A null text is empty and has only its end token; columns other than `text` are ignored.  No texts
+    give no rows, a model that knows no word.  The table may be written and read again.
+    """
+    buckets = bucket_count(docs.sparkSession)
+    texts = docs.select(F.lit(0).cast("long").alias("doc_id"), "text", F.lit(True).alias("held_out"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, owner, _, training in token_blocks(batches):
-            words, uses = np.unique(tokens[training[owner]], return_counts=True)
-            if len(words):
-                yield packed_ngrams(words, False, buckets, uses)
+        for tokens, *_ in token_blocks(batches):
+            for pair, ngrams in ((True, pairs_of(tokens)), (False, tokens)):
+                distinct, uses = np.unique(ngrams, return_counts=True)
+                yield packed_ngrams(distinct, pair, buckets, uses)
 
     def count(group: pa.Table) -> pa.Table:
-        words, counts = summed(*unpacked_ngrams(group, False))
-        sums = {"types": [len(words)], "total": [int(counts.sum())]}
-        return pa.table({"bucket": group["bucket"][:1], "pair": [False], "words": [words.tobytes()], "counts": [counts.tobytes()], **sums})
+        pair, (uses,) = group["pair"][0].as_py(), unpacked(group, {"uses": np.uint32})
+        ngrams, counts = summed(unpacked_ngrams(group, pair), uses.astype(np.int64))
+        kept = {"filter": [pair_filter(ngrams, counts).tobytes() if pair else None]}
+        kept |= {"words": [None if pair else ngrams.tobytes()], "counts": [None if pair else counts.tobytes()]}
+        sums = {"types": [0 if pair else len(ngrams)], "total": [0 if pair else int(counts.sum())]}
+        table = pa.table({"bucket": group["bucket"][:1], "pair": [pair], "buckets": pa.array([buckets], pa.int32()), **kept, **sums})
+        return table.cast(pa.schema([(n, pa.binary() if n in kept else table.schema.field(n).type) for n in table.column_names]))
 
     packed = texts.mapInArrow(gather, "bucket int, high binary, low binary, uses binary, pair boolean")
-    return packed.groupBy("bucket").applyInArrow(count, "bucket int, pair boolean, words binary, counts binary, types long, total long")
+    return packed.groupBy("bucket", "pair").applyInArrow(count, MODEL)
 
 
-TEXT = np.dtype([("doc_id", "i8"), ("training", "?"), ("tokens", "i8")])
+TEXT = np.dtype([("doc_id", "i8"), ("held_out", "?"), ("tokens", "i8")])
 #: Columns of the row that carries a chunk's own tokens: distinct words, each token's word, the texts.
 OWN = ["words", "places", "texts"]
 
@@ -157,13 +168,12 @@ def chunks_and_probes(texts: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
-        names = ["bucket", "high", "low", "uses", "pair", "chunk", *OWN]
-        for tokens, owner, ids, training in token_blocks(batches):
+        names = ["bucket", "high", "low", "pair", "chunk", *OWN]
+        for tokens, owner, ids, held_out in token_blocks(batches):
             chunk += 1
-            used = training[owner]
             for pair, ngrams in ((True, pairs_of(tokens)), (False, tokens)):
                 distinct, place = np.unique(ngrams, return_inverse=True)
-                batch = packed_ngrams(distinct, pair, buckets, np.bincount(place, used))
+                batch = packed_ngrams(distinct, pair, buckets)
                 batch = batch.append_column("chunk", pa.array(np.full(len(batch), chunk)))
                 for name in OWN:
                     batch = batch.append_column(name, pa.nulls(len(batch), pa.binary()))
@@ -172,29 +182,30 @@ def chunks_and_probes(texts: DataFrame, buckets: int) -> DataFrame:
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order))
             words, about = distinct[order], np.zeros(len(ids), TEXT)
-            about["doc_id"], about["training"], about["tokens"] = ids, training, np.bincount(owner, minlength=len(ids))
+            about["doc_id"], about["held_out"], about["tokens"] = ids, held_out, np.bincount(owner, minlength=len(ids))
             # frequent words have small numbers: with like bytes side by side they compress well
             places = np.ascontiguousarray(rank[place].view(np.uint8).reshape(-1, 4).T)
             home = int(mix(np.array([chunk], np.uint64))[0]) % buckets
             own = [pa.array([x], pa.binary()) for x in (words.tobytes(), pa.compress(places.tobytes(), "zstd", asbytes=True), about.tobytes())]
             none = pa.nulls(1, pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([home], pa.int32()), none, none, none, pa.array([False]), pa.array([chunk]), *own], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array([home], pa.int32()), none, none, pa.array([False]), pa.array([chunk]), *own], names=names)
 
-    return texts.mapInArrow(run, "bucket int, high binary, low binary, uses binary, pair boolean, chunk long, words binary, places binary, texts binary")
+    return texts.mapInArrow(run, "bucket int, high binary, low binary, pair boolean, chunk long, words binary, places binary, texts binary")
 
 
-def look_up(rows: pa.Table, counted: pa.Table) -> pa.Table:
+def look_up(rows: pa.Table, model: pa.Table) -> pa.Table:
     """Replace the n-grams that chunks sent to a bucket by their counts, or steps for pairs; pass chunks on."""
     sent = rows.filter(pc.is_valid(rows["low"]))
     own = rows.filter(pc.is_null(rows["low"]))
     found = pa.nulls(0, pa.binary())
     if len(sent):
         pair = sent["pair"][0].as_py()
-        ngrams, uses = unpacked_ngrams(sent, pair)
+        ngrams = unpacked_ngrams(sent, pair)
         if pair:
-            values = steps_in_filter(ngrams, pair_filter(*summed(ngrams, uses)))
+            (part,) = unpacked(model, {"filter": np.uint8})
+            values = steps_in_filter(ngrams, part) if len(part) else np.zeros(len(ngrams), np.uint8)
         else:
-            words, counts = unpacked(counted, {"words": np.uint64, "counts": np.int64})
+            words, counts = unpacked(model, {"words": np.uint64, "counts": np.int64})
             at = np.searchsorted(words, ngrams)
             known = np.append(words, END)[at] == ngrams
             values = np.where(known, np.append(counts, 0)[at], 0)
@@ -205,17 +216,18 @@ def look_up(rows: pa.Table, counted: pa.Table) -> pa.Table:
     return rows.select(["bucket", "pair", "chunk", *OWN]).append_column("found", found)
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score(docs: DataFrame, model: DataFrame, held_out: Column | None = None) -> DataFrame:
     """doc_id, held_out, token counts, the exact unigram score and the model's score of each text.
 
-    The model learns from rows where `training` holds.  A null text is empty and has only its end
-    token.  Rows without an id are left out, rows that repeat an id are scored each, other columns
-    are ignored, and an empty table gives no rows.
+    model is a table from `learn`.  A null text is empty and has only its end token.  Rows without an
+    id are left out, rows that repeat an id are scored each, other columns are ignored, and an empty
+    table gives no rows.  held_out is passed on, and true if not given.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    counted, buckets = materialize(count_words(texts)), bucket_count(docs.sparkSession)
-    learned = counted.agg(F.sum("total"), F.sum("types")).first()
-    train_tokens, types = (int(n or 0) for n in learned)
+    held_out = F.lit(True) if held_out is None else F.coalesce(held_out, F.lit(True))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
+    learned = model.agg(F.sum("total"), F.sum("types"), F.max("buckets")).first()
+    train_tokens, types, buckets = (int(n or 0) for n in learned)
+    buckets = buckets or 1
     word_total = train_tokens + ADDED * (types + 1)
     step_counts = np.append(0, STEPS)
 
@@ -242,16 +254,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         mixed = np.log10((1 - PAIR_WEIGHT) * (counts + ADDED) / word_total + PAIR_WEIGHT * together / np.maximum(before, 1))
         base = np.bincount(owner, base, n) - about["tokens"] * (np.log10(word_total) if train_tokens else 0.0)
         return pa.table({
-            "doc_id": about["doc_id"], "held_out": ~about["training"], "n_tokens": about["tokens"],
+            "doc_id": about["doc_id"], "held_out": about["held_out"], "n_tokens": about["tokens"],
             "n_known": np.bincount(owner[known], minlength=n), "base_score": base, "score": np.bincount(owner, mixed, n),
         })
 
-    sent = chunks_and_probes(texts, buckets).groupBy("bucket", "pair").cogroup(counted.groupBy("bucket", "pair"))
+    sent = chunks_and_probes(texts, buckets).groupBy("bucket", "pair").cogroup(model.groupBy("bucket", "pair"))
     answered = sent.applyInArrow(look_up, "bucket int, pair boolean, chunk long, words binary, places binary, texts binary, found binary")
     scored = answered.groupBy("chunk").applyInArrow(combine, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
 
 
+def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+    """Score all texts by a model of those where `training` holds; see `score` for odd rows."""
+    known = F.coalesce(training, F.lit(False))
+    model = materialize(learn(docs.where(F.col("doc_id").isNotNull() & known)))
+    return score(docs, model, ~known)
+
+
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probabilities of all documents under a model of nine tenths of them."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

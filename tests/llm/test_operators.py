@@ -167,6 +167,20 @@ def test_bigram_score(docs):
     assert near >= 0.9 * len(rows)
 
 
+def test_a_stored_model_scores_texts_that_it_did_not_learn(spark, docs, tmp_path):
+    language_model.learn(docs.where("doc_id % 3 != 0")).write.parquet(str(tmp_path / "model"))
+    model, partitions = spark.read.parquet(str(tmp_path / "model")), spark.conf.get("spark.sql.shuffle.partitions")
+    together = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")  # the session may be sized otherwise by then
+    try:
+        rows = language_model.score(docs.where("doc_id % 3 = 0"), model).collect()
+        unknown = language_model.score(docs, language_model.learn(docs.limit(0))).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(rows) == len([i for i in together if i % 3 == 0]) and all(r["score"] == pytest.approx(together[r["doc_id"]]) for r in rows)
+    assert len(unknown) == len(together) and all(r["n_known"] == r["train_tokens"] == 0 for r in unknown)
+
+
 def wanted_words(sizes: dict) -> dict:
     """Targets by filling the sources up step by step: each gets its weight of what is left until it has twice its size."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
