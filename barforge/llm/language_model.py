@@ -7,6 +7,9 @@ its pairs need.  The part holds a pair once for each step up to its own, so prob
 one is missing gives the rounded count back.  The parts are a table that can be stored and used again.
 
 Scoring: tasks send the distinct words and pairs of the texts to the same buckets, which look them up.
+Where the texts to score hold those to learn from, pairs travel only once: each bucket builds its part of
+the filter from the pairs that arrive, the same part as in a stored model, and answers by it.
+
 The counts return to where the texts' tokens are, and pair and word probabilities are mixed there.
 Beside the model, each text gets an exact unigram score with additive smoothing.
 """
@@ -130,8 +133,8 @@ def steps_in_filter(pairs: np.ndarray, packed: np.ndarray) -> np.ndarray:
     return found
 
 
-def learn(docs: DataFrame) -> DataFrame:
-    """The model of the given texts: a row for each bucket's words and one for its part of the pair filter.
+def learn(docs: DataFrame, pairs: bool = True) -> DataFrame:
+    """The model of the given texts: a row for each bucket's words and, with pairs, one for its part of the filter.
 
     A null text is empty and has only its end token; columns other than `text` are ignored.  No texts
     give no rows, a model that knows no word.  The table may be written and read again.
@@ -141,8 +144,8 @@ def learn(docs: DataFrame) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, *_ in token_blocks(batches):
-            for pair, ngrams in ((True, pairs_of(tokens)), (False, tokens)):
-                distinct, uses = np.unique(ngrams, return_counts=True)
+            for pair in (True, False) if pairs else (False,):
+                distinct, uses = np.unique(pairs_of(tokens) if pair else tokens, return_counts=True)
                 yield packed_ngrams(distinct, pair, buckets, uses)
 
     def count(group: pa.Table) -> pa.Table:
@@ -163,21 +166,25 @@ TEXT = np.dtype([("doc_id", "i8"), ("held_out", "?"), ("tokens", "i8")])
 OWN = ["words", "places", "texts"]
 
 
-def chunks_and_probes(texts: DataFrame, buckets: int) -> DataFrame:
-    """For each chunk of texts a row with its tokens, and rows with its distinct n-grams for their buckets."""
+def chunks_and_probes(texts: DataFrame, buckets: int, learning: bool) -> DataFrame:
+    """For each chunk of texts a row with its tokens, and rows with its distinct n-grams for their buckets.
+
+    When learning, pairs carry their uses in texts that are not held out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
-        names = ["bucket", "high", "low", "pair", "chunk", *OWN]
+        names = ["bucket", "high", "low", "pair", "chunk", "uses", *OWN]
         for tokens, owner, ids, held_out in token_blocks(batches):
             chunk += 1
             for pair, ngrams in ((True, pairs_of(tokens)), (False, tokens)):
                 distinct, place = np.unique(ngrams, return_inverse=True)
-                batch = packed_ngrams(distinct, pair, buckets)
+                uses = np.bincount(place, ~held_out[owner]) if learning and pair else None
+                batch = packed_ngrams(distinct, pair, buckets, uses)
                 batch = batch.append_column("chunk", pa.array(np.full(len(batch), chunk)))
-                for name in OWN:
+                for name in OWN if uses is not None else ["uses", *OWN]:
                     batch = batch.append_column(name, pa.nulls(len(batch), pa.binary()))
-                yield batch
+                yield batch.select(names)
             order = np.argsort(-np.bincount(place), kind="stable")
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order))
@@ -188,9 +195,9 @@ def chunks_and_probes(texts: DataFrame, buckets: int) -> DataFrame:
             home = int(mix(np.array([chunk], np.uint64))[0]) % buckets
             own = [pa.array([x], pa.binary()) for x in (words.tobytes(), pa.compress(places.tobytes(), "zstd", asbytes=True), about.tobytes())]
             none = pa.nulls(1, pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([home], pa.int32()), none, none, pa.array([False]), pa.array([chunk]), *own], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array([home], pa.int32()), none, none, pa.array([False]), pa.array([chunk]), none, *own], names=names)
 
-    return texts.mapInArrow(run, "bucket int, high binary, low binary, pair boolean, chunk long, words binary, places binary, texts binary")
+    return texts.mapInArrow(run, "bucket int, high binary, low binary, pair boolean, chunk long, uses binary, words binary, places binary, texts binary")
 
 
 def look_up(rows: pa.Table, model: pa.Table) -> pa.Table:
@@ -202,7 +209,11 @@ def look_up(rows: pa.Table, model: pa.Table) -> pa.Table:
         pair = sent["pair"][0].as_py()
         ngrams = unpacked_ngrams(sent, pair)
         if pair:
-            (part,) = unpacked(model, {"filter": np.uint8})
+            if sent["uses"].null_count:
+                (part,) = unpacked(model, {"filter": np.uint8})
+            else:
+                (uses,) = unpacked(sent, {"uses": np.uint32})
+                part = pair_filter(*summed(ngrams, uses.astype(np.int64)))
             values = steps_in_filter(ngrams, part) if len(part) else np.zeros(len(ngrams), np.uint8)
         else:
             words, counts = unpacked(model, {"words": np.uint64, "counts": np.int64})
@@ -216,14 +227,15 @@ def look_up(rows: pa.Table, model: pa.Table) -> pa.Table:
     return rows.select(["bucket", "pair", "chunk", *OWN]).append_column("found", found)
 
 
-def score(docs: DataFrame, model: DataFrame, held_out: Column | None = None) -> DataFrame:
+def score(docs: DataFrame, model: DataFrame, training: Column | None = None) -> DataFrame:
     """doc_id, held_out, token counts, the exact unigram score and the model's score of each text.
 
     model is a table from `learn`.  A null text is empty and has only its end token.  Rows without an
     id are left out, rows that repeat an id are scored each, other columns are ignored, and an empty
-    table gives no rows.  held_out is passed on, and true if not given.
+    table gives no rows.  With `training`, the rows that the model's words come from, the pair filter
+    is built on the way from these rows.
     """
-    held_out = F.lit(True) if held_out is None else F.coalesce(held_out, F.lit(True))
+    held_out = F.lit(True) if training is None else ~training
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
     learned = model.agg(F.sum("total"), F.sum("types"), F.max("buckets")).first()
     train_tokens, types, buckets = (int(n or 0) for n in learned)
@@ -258,7 +270,7 @@ def score(docs: DataFrame, model: DataFrame, held_out: Column | None = None) ->
             "n_known": np.bincount(owner[known], minlength=n), "base_score": base, "score": np.bincount(owner, mixed, n),
         })
 
-    sent = chunks_and_probes(texts, buckets).groupBy("bucket", "pair").cogroup(model.groupBy("bucket", "pair"))
+    sent = chunks_and_probes(texts, buckets, training is not None).groupBy("bucket", "pair").cogroup(model.groupBy("bucket", "pair"))
     answered = sent.applyInArrow(look_up, "bucket int, pair boolean, chunk long, words binary, places binary, texts binary, found binary")
     scored = answered.groupBy("chunk").applyInArrow(combine, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(train_tokens).cast("long"))
@@ -267,8 +279,8 @@ def score(docs: DataFrame, model: DataFrame, held_out: Column | None = None) ->
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score all texts by a model of those where `training` holds; see `score` for odd rows."""
     known = F.coalesce(training, F.lit(False))
-    model = materialize(learn(docs.where(F.col("doc_id").isNotNull() & known)))
-    return score(docs, model, ~known)
+    words = materialize(learn(docs.where(F.col("doc_id").isNotNull() & known), pairs=False))
+    return score(docs, words, known)
 
 
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
