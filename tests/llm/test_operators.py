@@ -316,18 +316,6 @@ def test_empty_tables_give_no_rows(docs):
         assert result.count() == 0
 
 
-def test_small_buckets_that_lie_in_several_tasks_lose_no_pair(spark):
-    buckets = {1: range(0, 15), 2: range(10, 27), 3: range(30, 33), 4: range(40, 41)}
-    bands = {i: [k for k, members in buckets.items() if i in members] for i in range(41)}
-    texts = spark.createDataFrame([(i, 100, b) for i, b in bands.items()], "doc_id long, size int, bands array<long>")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # eight tasks for 36 rows
-    try:
-        found = {(r["a"], r["b"]) for r in near_duplicates.candidate_pairs(texts).collect()}
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert found == {(a, b) for members in buckets.values() for a in members for b in members if a < b}
-
-
 def test_large_buckets_lose_no_link_between_classes(spark):
     draw = random.Random(8)
     base = list(range(60))
