@@ -330,3 +330,12 @@ def test_large_buckets_lose_no_link_between_classes(spark):
     assert all(r["a"] < r["b"] and similar(r["a"], r["b"]) for r in found)
     expected = {classes(a, b) for a in sets for b in range(a) if classes(a, b)[0] != classes(a, b)[1] and similar(a, b)}
     assert expected and {classes(r["a"], r["b"]) for r in found} == expected
+
+
+def test_long_chain_of_links_keeps_size_estimates_small(spark, capsys):
+    links = spark.range(300).selectExpr("id as a", "id + 1 as b")
+    classes = near_duplicates.linked_classes(links)
+    assert {tuple(r) for r in classes.collect()} == {(n, 0) for n in range(301)}
+    classes.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert sizes and all(re.fullmatch(r"[\d.]+ [KM]?i?B", size) for size in sizes)
