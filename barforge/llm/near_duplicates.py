@@ -199,15 +199,18 @@ def links_between_classes(texts: DataFrame, labels: DataFrame, sets: DataFrame)
 
 
 def linked_classes(links: DataFrame) -> DataFrame:
-    """doc_id and class_id, the smallest id that the links lead to, for every document with a link."""
+    """doc_id and class_id, the smallest id that the links lead to, for every document with a link.
+
+    All joins merge sorted sides, so no step brings a table to the driver to broadcast it.
+    """
     both = store_step(links.union(links.select("b", "a")).toDF("doc_id", "other").distinct())
     labels = store_step(both.groupBy("doc_id").agg(F.least("doc_id", F.min("other")).alias("class_id")))
     while True:
-        near = both.join(labels.select(F.col("doc_id").alias("other"), "class_id"), "other")
+        near = both.hint("merge").join(labels.select(F.col("doc_id").alias("other"), "class_id"), "other")
         least = near.groupBy("doc_id").agg(F.min("class_id").alias("near_id"))
-        least = labels.join(least, "doc_id").select("doc_id", F.col("class_id").alias("old_id"), F.least("class_id", "near_id").alias("step_id"))
+        least = labels.hint("merge").join(least, "doc_id").select("doc_id", F.col("class_id").alias("old_id"), F.least("class_id", "near_id").alias("step_id"))
         ahead = labels.select(F.col("doc_id").alias("step_id"), F.col("class_id").alias("ahead_id"))
-        new = store_step(least.join(ahead, "step_id").select("doc_id", F.col("ahead_id").alias("class_id"), (F.col("ahead_id") < F.col("old_id")).alias("moved")))
+        new = store_step(least.hint("merge").join(ahead, "step_id").select("doc_id", F.col("ahead_id").alias("class_id"), (F.col("ahead_id") < F.col("old_id")).alias("moved")))
         labels = new.drop("moved")
         if new.where("moved").isEmpty():
             return labels
