@@ -105,6 +105,11 @@ class GrowingTable:
             self._write_list(change, segments)
             level += 1
 
+    def rows_of_batch(self, batch: int) -> DataFrame:
+        """The rows that a batch added, as far as none has replaced them since; segments of earlier batches are not opened."""
+        later = [s for s in self._listed()[1] if s.retired is None and s.last_batch >= batch]
+        return self._newest_rows(self._rows_of(later)).where(F.col("batch") == batch)
+
     def read(self, parts: list | None = None) -> DataFrame:
         """The table as it is now; with `parts`, only rows from these folders, the others are not opened."""
         rows = self._rows_of([s for s in self._listed()[1] if s.retired is None])

@@ -38,7 +38,10 @@ def to_history(raw: DataFrame) -> DataFrame:
 
 
 def touched_days(rows: DataFrame) -> DataFrame:
-    """The distinct (ticker, date) of some bars, worked out once."""
+    """The distinct (ticker, date) of some bars, worked out once.
+
+    For a batch, pass its rows as the history holds them: only two columns are read, and no path is parsed again.
+    """
     return materialize(rows.select("ticker", "date").distinct())
 
 

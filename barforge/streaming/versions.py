@@ -28,34 +28,29 @@ def version_table(spark: SparkSession, path: str) -> GrowingTable:
 def kept_rows(rows: DataFrame) -> DataFrame:
     """Rows that were a minute's first in file order at some time, with the time from and to which they were.
 
-    A minute's row changes when a file lands that comes earlier in file order.  Copies of a row
-    land with the same file, so they are reduced to one before anything is shuffled twice.
+    A minute's row changes when a file lands that comes earlier in file order.  In the order of landing, then
+    of files, such a row comes before every row so far; copies and other rows that landed with it do not.
     """
-    place = F.struct("seq_file", "seq_row", *[F.col(c) for c in OHLCV_COLUMNS])
-    landed = rows.groupBy("ticker", "date", "ts", "landed_at").agg(F.min(place).alias("best"))
-    earlier = F.expr(
-        "min(struct(best.seq_file, best.seq_row)) over (partition by ticker, date, ts order by landed_at "
-        "rows between unbounded preceding and 1 preceding)"
-    )
-    first = landed.withColumn("_earlier", earlier).where("_earlier is null or struct(best.seq_file, best.seq_row) < _earlier")
-    until = F.expr("lead(landed_at) over (partition by ticker, date, ts order by landed_at)")
-    return first.select("ticker", "date", "ts", F.col("landed_at").alias("since"), until.alias("until"), *[f"best.{c}" for c in OHLCV_COLUMNS])
+    place, minute = "struct(seq_file, seq_row)", "partition by ticker, date, ts order by landed_at"
+    order = f"{minute}, seq_file, seq_row, {', '.join(OHLCV_COLUMNS)}"
+    earlier = F.expr(f"min({place}) over ({order} rows between unbounded preceding and 1 preceding)")
+    first = rows.withColumn("_earlier", earlier).where(f"_earlier is null or {place} < _earlier")
+    until = F.expr(f"lead(landed_at) over ({minute})")
+    return first.select("ticker", "date", "ts", F.col("landed_at").alias("since"), until.alias("until"), *OHLCV_COLUMNS)
 
 
 def bar_versions(rows: DataFrame) -> DataFrame:
     """Each version of the daily bars of some ticker-days, from all history rows of these days.
 
     A version begins when landing files change which rows count.  It holds the daily bar of the
-    rows that count from then on, also if the prices stay equal.
+    rows that count from then on, also if the prices stay equal.  All steps go by ticker and date first, so
+    the rows are shuffled and sorted once.
     """
-    kept = kept_rows(rows)
-    starts = kept.groupBy("ticker", "date").agg(F.sort_array(F.collect_set("since")).alias("starts"))
+    starts = F.expr("collect_set(since) over (partition by ticker, date)")
     lasting = F.filter("starts", lambda s: (s >= F.col("since")) & (F.col("until").isNull() | (s < F.col("until"))))
-    known = kept.join(starts, ["ticker", "date"]).withColumn("known_from", F.explode(lasting)).drop("starts", "since", "until")
-    # A version's bars get a ticker of their own for the rollup, which goes by ticker and date.
-    bars = daily_ohlcv(known.withColumn("ticker", F.struct("ticker", "known_from")))
+    known = kept_rows(rows).withColumn("starts", starts).withColumn("known_from", F.explode(lasting))
     to = F.expr("lead(known_from) over (partition by ticker, date order by known_from)")
-    return bars.select("ticker.*", "date", *OHLCV_COLUMNS).withColumn("known_to", to).select(*VERSION_COLUMNS)
+    return daily_ohlcv(known, by=("known_from",)).withColumn("known_to", to).select(*VERSION_COLUMNS)
 
 
 def known_at(versions: DataFrame, moment) -> DataFrame:
@@ -66,9 +61,9 @@ def known_at(versions: DataFrame, moment) -> DataFrame:
 
 def version_batch(spark: SparkSession, raw: DataFrame, batch_id: int, history_path: str, versions_path: str) -> int:
     """Process one micro-batch of raw rows; returns the number of ticker-days whose versions were worked out."""
-    history, rows = history_table(spark, history_path), to_history(raw)
-    history.add(rows, batch_id)
-    days = touched_days(rows)
+    history = history_table(spark, history_path)
+    history.add(to_history(raw), batch_id)
+    days = touched_days(history.rows_of_batch(batch_id))
     versions = bar_versions(rows_of_days(history, days)).withColumn("month", month_of())
     version_table(spark, versions_path).add(versions, batch_id)
     return days.count()

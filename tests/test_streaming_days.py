@@ -12,7 +12,7 @@ from barforge.operators import splits as split_ops
 from barforge.plans.adjust import DAILY_COLUMNS, adjust_minute_bars
 from barforge.sources.minute import scan_minute_bars
 from barforge.streaming import refresh, scanner, versions
-from barforge.streaming.arriving import RAW_MINUTE_SCHEMA
+from barforge.streaming.arriving import RAW_MINUTE_SCHEMA, to_history
 from tests.compare import assert_same_rows, spark_rows
 
 FIRST = dt.date(2024, 3, 12)
@@ -98,3 +98,9 @@ def test_versions_begin_when_the_kept_rows_change(spark, scratch):
     rows = sorted((r["known_from"], r["known_to"], r["close"], r["volume"]) for r in found.where("ticker = 'AAA'").collect())
     assert rows == [(h(1), h(3), 11.0, 5.0), (h(3), h(4), 13.0, 6.0), (h(4), h(5), 13.0, 7.0), (h(5), None, 13.0, 7.0)]
     assert [r["volume"] for r in versions.known_at(found, h(3)).collect()] == [6.0]
+
+
+def test_versions_shuffle_the_rows_once(spark, first_files):
+    rows = to_history(first_files).repartition("ticker", "date")
+    plan = versions.bar_versions(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
